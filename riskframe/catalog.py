@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import curate, kpis
+from riskframe.operators import curate, kpis, measure_views, model, quality
 from riskframe.session import run_as_of
 from riskframe.sources import raw
 
@@ -107,3 +107,145 @@ def kpi_regional_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.distinct_departments(curated_incidents(spark, source_dir))
+
+
+# Measures at the department-by-month grain ----------------------------------
+
+def measure_total_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.total_incidents(curated_incidents(spark, source_dir))
+
+
+def measure_sla_breach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.sla_breach_rate(curated_incidents(spark, source_dir))
+
+
+def measure_avg_compliance_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.avg_compliance_score(curated_compliance_checks(spark, source_dir))
+
+
+def measure_mttr_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.mttr_days(curated_incidents(spark, source_dir))
+
+
+def measure_escalation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.escalation_rate(curated_incidents(spark, source_dir))
+
+
+def measure_run_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.run_success_rate(curated_pipeline_runs(spark, source_dir))
+
+
+def measure_policy_violation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.policy_violation_rate(curated_compliance_checks(spark, source_dir))
+
+
+def measure_repeat_incident_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.repeat_incident_rate(curated_incidents(spark, source_dir))
+
+
+def measure_avg_resolution_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.avg_resolution_cost(curated_incidents(spark, source_dir))
+
+
+def measure_risk_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.risk_index(curated_incidents(spark, source_dir))
+
+
+def measure_mom_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measure_views.mom_change(curated_incidents(spark, source_dir))
+
+
+# Dashboard model -------------------------------------------------------------
+
+def relate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.relate_by_department(curated_incidents(spark, source_dir),
+                                      curated_compliance_checks(spark, source_dir))
+
+
+def relate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.relate_by_month(curated_incidents(spark, source_dir),
+                                 curated_compliance_checks(spark, source_dir))
+
+
+def cross_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.checks_of_departments_with(curated_incidents(spark, source_dir),
+                                            curated_compliance_checks(spark, source_dir))
+
+
+def slice_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.sliced_incidents(curated_incidents(spark, source_dir))
+
+
+def compliance_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.compliance_heatmap(curated_compliance_checks(spark, source_dir))
+
+
+def violation_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.violation_heatmap(curated_compliance_checks(spark, source_dir))
+
+
+def resolution_cost_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.resolution_cost_points(curated_incidents(spark, source_dir))
+
+
+def sla_status_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.sla_status_band(curated_incidents(spark, source_dir))
+
+
+def compliance_status_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.compliance_status_band(curated_compliance_checks(spark, source_dir))
+
+
+def page_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.page_risk_overview(curated_incidents(spark, source_dir))
+
+
+def page_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.page_compliance(curated_compliance_checks(spark, source_dir))
+
+
+def page_incident_tracker(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tracker's incident list of active incidents."""
+    return model.page_incident_tracker(curated_incidents(spark, source_dir))["incidents"]
+
+
+# Data quality ----------------------------------------------------------------
+
+def validate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_incidents(curated_incidents(spark, source_dir))
+
+
+def validate_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_compliance(curated_compliance_checks(spark, source_dir))
+
+
+def _ledgers(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {"incidents": validate_incidents(spark, source_dir),
+            "compliance_checks": validate_compliance(spark, source_dir)}
+
+
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_summary(_ledgers(spark, source_dir))
+
+
+def quality_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_overall(list(_ledgers(spark, source_dir).values()))
+
+
+def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.constraint_audit({
+        "incidents": curated_incidents(spark, source_dir),
+        "compliance_checks": curated_compliance_checks(spark, source_dir),
+        "pipeline_runs": curated_pipeline_runs(spark, source_dir)})
+
+
+def anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.all_anomaly_flags(curated_incidents(spark, source_dir),
+                                     curated_compliance_checks(spark, source_dir))
+
+
+def record_quality_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.record_quality_score({
+        "incidents": quality.incident_anomaly_flags(curated_incidents(spark, source_dir)),
+        "compliance_checks": quality.check_anomaly_flags(
+            curated_compliance_checks(spark, source_dir))})

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from riskframe.sources.schemas import DATE_FORMAT
 
-HUNDRED = F.lit(100.0)
-
-
 def rnd(x: Column, digits: int) -> Column:
     """Round half away from zero on the decimal value a report shows.
 
@@ -28,7 +25,7 @@ def rnd(x: Column, digits: int) -> Column:
 
 def ratio_pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as a double; null when the denominator is 0."""
-    return F.try_divide(HUNDRED * numerator, denominator)
+    return F.try_divide(F.lit(100.0) * numerator, denominator)
 
 
 def pct(numerator: Column, denominator: Column, digits: int = 2) -> Column:

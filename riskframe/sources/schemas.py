@@ -9,7 +9,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "boolean": BooleanType(), "int": IntegerType(),
+    "bigint": LongType(), "double": DoubleType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A nullable schema from ``"name type, name type, ..."`` with the simple types above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 # Value lists of the domain, in their documented order.
 SEVERITIES = ("Low", "Medium", "High", "Critical")
@@ -31,35 +49,35 @@ SEVERITY_SCORES = {"Low": 1, "Medium": 2, "High": 3, "Critical": 4}
 
 DATE_FORMAT = "yyyy-MM-dd"
 
-RAW_INCIDENTS = StructType.fromDDL(
+RAW_INCIDENTS = _schema(
     "incident_id string, created_date string, sla_deadline string, resolved_date string, "
     "incident_type string, severity string, status string, department string, region string, "
     "assigned_to string, escalated boolean, repeat_incident boolean, "
     "estimated_cost_usd double, description string")
 
-RAW_COMPLIANCE_CHECKS = StructType.fromDDL(
+RAW_COMPLIANCE_CHECKS = _schema(
     "check_id string, check_date string, department string, policy_area string, "
     "result string, score double, auditor string, findings_count int, repeat_finding boolean")
 
-RAW_PIPELINE_RUNS = StructType.fromDDL(
+RAW_PIPELINE_RUNS = _schema(
     "run_id string, run_date string, pipeline_name string, status string, "
     "records_processed bigint, duration_seconds double, error_message string")
 
-POLICY_WEIGHTS = StructType.fromDDL("policy_area string, weight double")
+POLICY_WEIGHTS = _schema("policy_area string, weight double")
 
-CURATED_INCIDENTS = StructType.fromDDL(
+CURATED_INCIDENTS = _schema(
     "incident_id string, created_date date, sla_deadline date, resolved_date date, "
     "incident_type string, severity string, status string, department string, region string, "
     "assigned_to string, escalated int, repeat_incident int, estimated_cost_usd double, "
     "description string, ingested_at timestamp_ntz, sla_breached int, days_to_resolve int, "
     "is_open int, month string, quarter string, severity_score int")
 
-CURATED_COMPLIANCE_CHECKS = StructType.fromDDL(
+CURATED_COMPLIANCE_CHECKS = _schema(
     "check_id string, check_date date, department string, policy_area string, result string, "
     "score double, auditor string, findings_count int, repeat_finding int, "
     "ingested_at timestamp_ntz, month string, passed int, normalized_score double")
 
-CURATED_PIPELINE_RUNS = StructType.fromDDL(
+CURATED_PIPELINE_RUNS = _schema(
     "run_id string, run_date date, pipeline_name string, status string, "
     "records_processed bigint, duration_seconds double, error_message string, "
     "ingested_at timestamp_ntz, month string, success int")
