@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import curate, kpis, measure_views, model, quality
+from riskframe.operators import curate, insights, kpis, measure_views, model, quality, reports
 from riskframe.session import run_as_of
 from riskframe.sources import raw
 
@@ -249,3 +249,77 @@ def record_quality_score(spark: SparkSession, source_dir: str) -> DataFrame:
         "incidents": quality.incident_anomaly_flags(curated_incidents(spark, source_dir)),
         "compliance_checks": quality.check_anomaly_flags(
             curated_compliance_checks(spark, source_dir))})
+
+
+# Report datasets -------------------------------------------------------------
+
+def report_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.scorecard(curated_incidents(spark, source_dir),
+                             curated_compliance_checks(spark, source_dir),
+                             curated_pipeline_runs(spark, source_dir))
+
+
+def report_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.kpi_summary(report_scorecard(spark, source_dir))
+
+
+def report_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_volume(curated_incidents(spark, source_dir))
+
+
+def report_severity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.severity_distribution(curated_incidents(spark, source_dir))
+
+
+def report_risk_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.risk_ranking(curated_incidents(spark, source_dir))
+
+
+def report_pass_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pass_rate_by_department(curated_compliance_checks(spark, source_dir))
+
+
+def report_top_incident_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_incident_types(curated_incidents(spark, source_dir))
+
+
+def report_breach_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.breach_rate_by_department(curated_incidents(spark, source_dir))
+
+
+def report_incident_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.incident_extract(curated_incidents(spark, source_dir))
+
+
+def report_compliance_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.compliance_extract(curated_compliance_checks(spark, source_dir))
+
+
+def report_department_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.department_risk(curated_incidents(spark, source_dir))
+
+
+def page_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen KPI cards of the executive page."""
+    return reports.executive_summary(curated_incidents(spark, source_dir),
+                                     curated_compliance_checks(spark, source_dir),
+                                     curated_pipeline_runs(spark, source_dir))["cards"]
+
+
+# Derived analyses ------------------------------------------------------------
+
+def recurrence_within_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.recurrence_within_days(curated_incidents(spark, source_dir))
+
+
+def weighted_compliance_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.weighted_compliance_score(curated_compliance_checks(spark, source_dir),
+                                              raw.read_policy_weights(spark, source_dir))
+
+
+def monthly_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.monthly_risk_trend(curated_incidents(spark, source_dir))
+
+
+def sla_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.sla_breach_alerts(curated_incidents(spark, source_dir), run_as_of(spark))
