@@ -13,11 +13,18 @@ under :func:`riskframe.session.work_root`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import curate, insights, kpis, measure_views, model, quality, reports
-from riskframe.session import run_as_of
-from riskframe.sources import raw
+from riskframe.plans import etl, publish
+from riskframe.plans import report as report_plan
+from riskframe.session import run_as_of, work_root
+from riskframe.sources import raw, tables
+from riskframe.sources.schemas import SOURCE_BY_NAME
+from riskframe.streaming import refresh
 
 
 def curated_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,3 +330,86 @@ def monthly_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sla_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.sla_breach_alerts(curated_incidents(spark, source_dir), run_as_of(spark))
+
+
+# Jobs that write -------------------------------------------------------------
+
+def job_paths(spark: SparkSession, job: str, source_dir: str) -> etl.JobPaths:
+    """The job's own folder for this source, so jobs and sources never share tables."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return etl.JobPaths(f"{work_root(spark)}/{job}/{key}")
+
+
+def _curate_one(spark: SparkSession, source_dir: str, source: str, job: str) -> DataFrame:
+    """Stage one export in the plan, curate it, replace the stored table, read it back."""
+    as_of = run_as_of(spark)
+    paths = job_paths(spark, job, source_dir)
+    staged = raw.read_source(spark, source_dir, source).withColumn(
+        "ingested_at", timestamp_ntz(as_of))
+    src = SOURCE_BY_NAME[source]
+    tables.write_counted(etl.CURATORS[source](staged, as_of, as_of), paths.curated(src.curated))
+    return tables.read_table(spark, paths.curated(src.curated), src.curated_schema)
+
+
+def curate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _curate_one(spark, source_dir, "incidents", "curate_incidents")
+
+
+def curate_compliance_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _curate_one(spark, source_dir, "compliance_checks", "curate_compliance_checks")
+
+
+def curate_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _curate_one(spark, source_dir, "pipeline_runs", "curate_run_log")
+
+
+def ingest_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.ingest_all(spark, source_dir, job_paths(spark, "ingest", source_dir),
+                          run_as_of(spark))
+
+
+def curate_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    as_of = run_as_of(spark)
+    paths = job_paths(spark, "curate_all", source_dir)
+    etl.ingest_all(spark, source_dir, paths, as_of)
+    return etl.curate_all(spark, paths, as_of, as_of)
+
+
+def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.etl_run(spark, source_dir, job_paths(spark, "etl", source_dir), run_as_of(spark))
+
+
+def report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    as_of = run_as_of(spark)
+    paths = job_paths(spark, "report", source_dir)
+    etl.ingest_all(spark, source_dir, paths, as_of)
+    etl.curate_all(spark, paths, as_of, as_of)
+    return report_plan.report_run(spark, paths)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_plan.full_refresh_run(spark, source_dir,
+                                        job_paths(spark, "full_refresh", source_dir),
+                                        run_as_of(spark))
+
+
+def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    curated = {"incidents": curated_incidents(spark, source_dir),
+               "compliance_checks": curated_compliance_checks(spark, source_dir),
+               "pipeline_runs": curated_pipeline_runs(spark, source_dir)}
+    return publish.table_layout(spark, curated, job_paths(spark, "layout", source_dir).root)
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    as_of = run_as_of(spark)
+    paths = job_paths(spark, "publish", source_dir)
+    etl.ingest_all(spark, source_dir, paths, as_of)
+    counts = etl.curate_all(spark, paths, as_of, as_of).collect()
+    return publish.publish_views(spark, {r["table_name"]: paths.curated(r["table_name"])
+                                         for r in counts})
+
+
+def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_measures(spark, source_dir,
+                                    job_paths(spark, "refresh_measures", source_dir).root,
+                                    run_as_of(spark))

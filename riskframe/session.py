@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 # year.  SLA breach flags depend on it, so a fixed value keeps reruns equal.
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
-AS_OF_CONF = "riskframe.asOf"
-ROOT_CONF = "riskframe.root"
+AS_OF_CONF = "spark.riskframe.asOf"
+ROOT_CONF = "spark.riskframe.root"
 
 
 def build_session(master: str | None = None, app_name: str = "riskframe",
@@ -53,7 +53,7 @@ def run_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None) -> _
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staging, curated and report outputs.
 
-    ``riskframe.root`` wins; otherwise a subfolder of the cluster's
+    ``spark.riskframe.root`` wins; otherwise a subfolder of the cluster's
     ``spark.checkpoint.dir``, which names storage every executor can reach.
     """
     root = spark.conf.get(ROOT_CONF, None)
@@ -62,5 +62,5 @@ def work_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
         raise ValueError(
-            "no output folder: set riskframe.root or spark.checkpoint.dir to a shared path")
+            "no output folder: set spark.riskframe.root or spark.checkpoint.dir to a shared path")
     return shared.rstrip("/") + "/riskframe"
