@@ -379,12 +379,16 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.etl_run(spark, source_dir, job_paths(spark, "etl", source_dir), run_as_of(spark))
 
 
+def _curated_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {"incidents": curated_incidents(spark, source_dir),
+            "compliance_checks": curated_compliance_checks(spark, source_dir),
+            "pipeline_runs": curated_pipeline_runs(spark, source_dir)}
+
+
 def report_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    as_of = run_as_of(spark)
     paths = job_paths(spark, "report", source_dir)
-    etl.ingest_all(spark, source_dir, paths, as_of)
-    etl.curate_all(spark, paths, as_of, as_of)
-    return report_plan.report_run(spark, paths)
+    return report_plan.report_run(spark, _curated_frames(spark, source_dir),
+                                  f"{paths.root}/reports")
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,17 +398,13 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
-    curated = {"incidents": curated_incidents(spark, source_dir),
-               "compliance_checks": curated_compliance_checks(spark, source_dir),
-               "pipeline_runs": curated_pipeline_runs(spark, source_dir)}
-    return publish.table_layout(spark, curated, job_paths(spark, "layout", source_dir).root)
+    return publish.table_layout(spark, _curated_frames(spark, source_dir),
+                                job_paths(spark, "layout", source_dir).root)
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    as_of = run_as_of(spark)
     paths = job_paths(spark, "publish", source_dir)
-    etl.ingest_all(spark, source_dir, paths, as_of)
-    counts = etl.curate_all(spark, paths, as_of, as_of).collect()
+    counts = etl.write_curated(spark, _curated_frames(spark, source_dir), paths).collect()
     return publish.publish_views(spark, {r["table_name"]: paths.curated(r["table_name"])
                                          for r in counts})
 

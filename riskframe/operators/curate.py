@@ -25,6 +25,11 @@ def _load_time(df: DataFrame, load_time: _dt.datetime) -> F.Column:
     return E.timestamp_ntz(load_time)
 
 
+def _typed(columns: dict[str, F.Column], schema) -> list[F.Column]:
+    """The columns of ``schema`` in order, each cast to its declared type."""
+    return [columns[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
 def curate_incidents(raw: DataFrame, as_of: _dt.datetime,
                      load_time: _dt.datetime | None = None,
                      date_format: str = DATE_FORMAT) -> DataFrame:
@@ -33,72 +38,64 @@ def curate_incidents(raw: DataFrame, as_of: _dt.datetime,
     ``sla_breached`` is 1 when a deadline exists and the resolution time (or
     ``as_of`` while unresolved) is later than the deadline's midnight: a row
     resolved on the deadline day is on time, one still open on that day at
-    ``as_of`` past midnight is late.
+    ``as_of`` past midnight is late.  The whole curation is one projection.
     """
     load_time = load_time or as_of
     created = E.parse_date_strict(F.col("created_date"), "created_date", date_format)
     deadline = E.parse_date_strict(F.col("sla_deadline"), "sla_deadline", date_format)
     resolved = E.parse_date_lenient(F.col("resolved_date"), date_format)
-    typed = raw.select(
-        F.col("incident_id"),
-        created.alias("created_date"),
-        deadline.alias("sla_deadline"),
-        resolved.alias("resolved_date"),
-        "incident_type", "severity", "status", "department", "region", "assigned_to",
-        E.flag(F.col("escalated")).alias("escalated"),
-        E.flag(F.col("repeat_incident")).alias("repeat_incident"),
-        E.nan_to_null(F.col("estimated_cost_usd")).alias("estimated_cost_usd"),
-        "description",
-        _load_time(raw, load_time).alias("ingested_at"),
-    )
-    finish = F.coalesce(F.col("resolved_date").cast("timestamp_ntz"), E.timestamp_ntz(as_of))
-    out = typed.withColumns({
-        "sla_breached": E.one_if(F.col("sla_deadline").isNotNull()
-                                 & (finish > F.col("sla_deadline").cast("timestamp_ntz"))),
-        "days_to_resolve": F.datediff("resolved_date", "created_date"),
+    finish = F.coalesce(resolved.cast("timestamp_ntz"), E.timestamp_ntz(as_of))
+    columns = {name: F.col(name) for name in raw.columns}
+    columns.update({
+        "created_date": created,
+        "sla_deadline": deadline,
+        "resolved_date": resolved,
+        "escalated": E.flag(F.col("escalated")),
+        "repeat_incident": E.flag(F.col("repeat_incident")),
+        "estimated_cost_usd": E.nan_to_null(F.col("estimated_cost_usd")),
+        "ingested_at": _load_time(raw, load_time),
+        "sla_breached": E.one_if(deadline.isNotNull()
+                                 & (finish > deadline.cast("timestamp_ntz"))),
+        "days_to_resolve": F.datediff(resolved, created),
         "is_open": E.one_if(E.in_set(F.col("status"), OPEN_STATUSES)),
-        "month": E.month_label(F.col("created_date")),
-        "quarter": E.quarter_label(F.col("created_date")),
-        "severity_score": E.lookup(F.col("severity"), SEVERITY_SCORES).cast("int"),
+        "month": E.month_label(created),
+        "quarter": E.quarter_label(created),
+        "severity_score": E.lookup(F.col("severity"), SEVERITY_SCORES),
     })
-    return out.select([F.col(f.name).cast(f.dataType) for f in CURATED_INCIDENTS.fields])
+    return raw.select(_typed(columns, CURATED_INCIDENTS))
 
 
 def curate_compliance_checks(raw: DataFrame, load_time: _dt.datetime,
                              date_format: str = DATE_FORMAT) -> DataFrame:
     """Typed compliance checks with month, passed (result exactly Pass) and normalized_score."""
+    checked = E.parse_date_strict(F.col("check_date"), "check_date", date_format)
     score = E.nan_to_null(F.col("score"))
-    out = raw.select(
-        "check_id",
-        E.parse_date_strict(F.col("check_date"), "check_date", date_format).alias("check_date"),
-        "department", "policy_area", "result",
-        score.alias("score"),
-        "auditor", "findings_count",
-        E.flag(F.col("repeat_finding")).alias("repeat_finding"),
-        _load_time(raw, load_time).alias("ingested_at"),
-    ).withColumns({
-        "month": E.month_label(F.col("check_date")),
+    columns = {name: F.col(name) for name in raw.columns}
+    columns.update({
+        "check_date": checked,
+        "score": score,
+        "repeat_finding": E.flag(F.col("repeat_finding")),
+        "ingested_at": _load_time(raw, load_time),
+        "month": E.month_label(checked),
         "passed": F.col("result").eqNullSafe("Pass").cast("int"),
-        "normalized_score": F.col("score") / 100,
+        "normalized_score": score / 100,
     })
-    return out.select([F.col(f.name).cast(f.dataType) for f in CURATED_COMPLIANCE_CHECKS.fields])
+    return raw.select(_typed(columns, CURATED_COMPLIANCE_CHECKS))
 
 
 def curate_pipeline_runs(raw: DataFrame, load_time: _dt.datetime,
                          date_format: str = DATE_FORMAT) -> DataFrame:
     """Typed pipeline runs with month and success (status exactly Success)."""
-    out = raw.select(
-        "run_id",
-        E.parse_date_strict(F.col("run_date"), "run_date", date_format).alias("run_date"),
-        "pipeline_name", "status", "records_processed",
-        E.nan_to_null(F.col("duration_seconds")).alias("duration_seconds"),
-        "error_message",
-        _load_time(raw, load_time).alias("ingested_at"),
-    ).withColumns({
-        "month": E.month_label(F.col("run_date")),
+    ran = E.parse_date_strict(F.col("run_date"), "run_date", date_format)
+    columns = {name: F.col(name) for name in raw.columns}
+    columns.update({
+        "run_date": ran,
+        "duration_seconds": E.nan_to_null(F.col("duration_seconds")),
+        "ingested_at": _load_time(raw, load_time),
+        "month": E.month_label(ran),
         "success": F.col("status").eqNullSafe("Success").cast("int"),
     })
-    return out.select([F.col(f.name).cast(f.dataType) for f in CURATED_PIPELINE_RUNS.fields])
+    return raw.select(_typed(columns, CURATED_PIPELINE_RUNS))
 
 
 # Reference SQL (DuckDB) for the curated tables over the raw tables

@@ -16,12 +16,14 @@ from __future__ import annotations
 import datetime as _dt
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import curate, quality
+from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import raw, tables
 from riskframe.sources.schemas import SOURCE_BY_NAME, SOURCES
 
@@ -54,15 +56,15 @@ def ingest_all(spark: SparkSession, source_dir: str, paths: JobPaths,
     A missing export is skipped and reported; the others still load.
     Returns the manifest: table_name, status (loaded/skipped), row_count.
     """
-    manifest = []
+    loads = {}
     for src in SOURCES:
         df = raw.try_read_source(spark, source_dir, src.source, fmt)
-        if df is None:
-            manifest.append((src.staging, "skipped", None))
-            continue
-        stamped = df.withColumn("ingested_at", timestamp_ntz(load_time))
-        count = tables.write_counted(stamped, paths.staging(src.staging))
-        manifest.append((src.staging, "loaded", count))
+        if df is not None:
+            stamped = df.withColumn("ingested_at", timestamp_ntz(load_time))
+            loads[src.staging] = partial(tables.write_counted, stamped, paths.staging(src.staging))
+    counts = run_concurrently(loads)
+    manifest = [(s.staging, "loaded", counts[s.staging]) if s.staging in counts
+                else (s.staging, "skipped", None) for s in SOURCES]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
@@ -86,11 +88,17 @@ def curated_frame(spark: SparkSession, paths: JobPaths, source: str, as_of: _dt.
 def curate_all(spark: SparkSession, paths: JobPaths, as_of: _dt.datetime,
                load_time: _dt.datetime) -> DataFrame:
     """Write the three curated tables from staging; returns rows written per table."""
-    counts = []
-    for src in SOURCES:
-        df = curated_frame(spark, paths, src.source, as_of, load_time)
-        counts.append((src.curated, tables.write_counted(df, paths.curated(src.curated))))
-    return spark.createDataFrame(counts, CURATED_COUNTS_SCHEMA)
+    return write_curated(spark, {src.curated: curated_frame(spark, paths, src.source, as_of,
+                                                            load_time) for src in SOURCES}, paths)
+
+
+def write_curated(spark: SparkSession, curated: dict[str, DataFrame], paths: JobPaths
+                  ) -> DataFrame:
+    """Replace the stored curated tables with ``curated``; returns rows written per table."""
+    counts = run_concurrently({name: partial(tables.write_counted, df, paths.curated(name))
+                               for name, df in curated.items()})
+    return spark.createDataFrame([(name, counts[name]) for name in curated],
+                                 CURATED_COUNTS_SCHEMA)
 
 
 def read_curated(spark: SparkSession, paths: JobPaths) -> dict[str, DataFrame]:

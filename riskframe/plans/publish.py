@@ -12,11 +12,13 @@ each task writes files for only the few months in its range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.curate import with_curated
+from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import tables
 
 LAYOUT_KEYS = {
@@ -49,12 +51,13 @@ def month_counts(spark: SparkSession, table_name: str, path: str) -> DataFrame:
 def table_layout(spark: SparkSession, curated: dict[str, DataFrame], root: str,
                  keys: dict[str, Sequence[str]] = LAYOUT_KEYS) -> DataFrame:
     """Write each curated table laid out by month; rows per (table, month) as stored."""
-    counts = []
-    for name, df in curated.items():
-        path = f"{root}/layout/{name}"
-        write_layout(df, path, keys[name])
-        counts += month_counts(spark, name, path).collect()
-    return spark.createDataFrame([tuple(r) for r in counts], LAYOUT_COUNTS_SCHEMA)
+    paths = {name: f"{root}/layout/{name}" for name in curated}
+    run_concurrently({name: partial(write_layout, df, paths[name], keys[name])
+                      for name, df in curated.items()})
+    counts = month_counts(spark, *next(iter(paths.items())))
+    for name, path in list(paths.items())[1:]:
+        counts = counts.unionByName(month_counts(spark, name, path))
+    return spark.createDataFrame([tuple(r) for r in counts.collect()], LAYOUT_COUNTS_SCHEMA)
 
 
 def publish_views(spark: SparkSession, stored: dict[str, str]) -> DataFrame:

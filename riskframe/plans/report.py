@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import reports
 from riskframe.plans.etl import JobPaths, etl_run, read_curated
+from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import tables
 
 BUNDLE_SCHEMA = "dataset string, row_count bigint"
@@ -51,24 +53,27 @@ def _new_folder(parent: str, stamp: str, first: DataFrame,
         n += 1
 
 
-def report_run(spark: SparkSession, paths: JobPaths,
+def report_run(spark: SparkSession, curated: dict[str, DataFrame], reports_root: str,
                run_time: _dt.datetime | None = None) -> DataFrame:
-    """Write the report bundle from the curated tables; one row per dataset written."""
+    """Write the report bundle from curated tables; one row per dataset written.
+
+    The first dataset claims a new folder; the rest of the bundle and the
+    chart datasets are then written as concurrent jobs.
+    """
     run_time = run_time or _dt.datetime.now()
     stamp = run_time.strftime("%Y%m%d_%H%M")
-    curated = read_curated(spark, paths)
     datasets = bundle_datasets(curated)
     names = list(datasets)
-    folder, first_count = _new_folder(f"{paths.root}/reports", stamp,
-                                      datasets[names[0]], names[0])
-    written = [(names[0], first_count)]
-    for name in names[1:]:
-        written.append((name, tables.write_counted(datasets[name], f"{folder}/{name}",
-                                                   mode="errorifexists")))
-    charts = reports.chart_datasets(curated["incidents"], curated["compliance_checks"])
+    folder, first_count = _new_folder(reports_root, stamp, datasets[names[0]], names[0])
     chart_folder = folder.replace("/risk_report_", "/risk_charts_")
-    for name, df in charts.items():
-        tables.write_counted(df.coalesce(1), f"{chart_folder}/{name}", mode="errorifexists")
+    writes = {name: partial(tables.write_counted, datasets[name], f"{folder}/{name}",
+                            "errorifexists") for name in names[1:]}
+    charts = reports.chart_datasets(curated["incidents"], curated["compliance_checks"])
+    writes.update({f"chart:{name}": partial(tables.write_counted, df.coalesce(1),
+                                            f"{chart_folder}/{name}", "errorifexists")
+                   for name, df in charts.items()})
+    counts = run_concurrently(writes)
+    written = [(names[0], first_count)] + [(name, counts[name]) for name in names[1:]]
     return spark.createDataFrame(written, BUNDLE_SCHEMA)
 
 
@@ -79,7 +84,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str, paths: JobPaths,
     etl = etl_run(spark, source_dir, paths, as_of, load_time).first()
     etl_seconds = time.perf_counter() - started
     started = time.perf_counter()
-    bundle = report_run(spark, paths).collect()
+    bundle = report_run(spark, read_curated(spark, paths), f"{paths.root}/reports").collect()
     report_seconds = time.perf_counter() - started
     return spark.createDataFrame(
         [(etl["rows_processed"], etl["quality_score"], len(bundle), float(etl_seconds),

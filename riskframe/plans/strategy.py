@@ -10,9 +10,15 @@ partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 # Rows a join side may hold to be broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 # Rows a lookup table may hold to be inlined into the plan as literals.
@@ -58,3 +64,18 @@ def small_lookup(df: DataFrame, key: str, value: str, max_rows: int = MAX_INLINE
     for row in head:
         pairs += [F.lit(row[0]), F.lit(row[1])]
     return F.create_map(*pairs)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs; results keyed like ``tasks``.
+
+    Independent writes (one per source or per dataset) then share the
+    cluster instead of queueing behind each other.  The first failure is
+    raised once all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        wait(list(futures.values()))
+        return {name: f.result() for name, f in futures.items()}
