@@ -7,6 +7,8 @@ text and cast by name, so a reordered header still binds correctly.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +25,49 @@ def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet source bound by column name to ``schema``; absent columns read as null."""
-    return spark.read.schema(schema).parquet(path)
+def conform(df: DataFrame, schema: StructType,
+            defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Bind ``df`` to ``schema`` by column name in one projection.
+
+    Present columns are cast to the declared type; an absent column takes
+    its declared default, or null when it has none.
+    """
+    present = set(df.columns)
+    defaults = defaults or {}
+    cols = []
+    for fld in schema.fields:
+        if fld.name in present:
+            value = F.col(f"`{fld.name}`")
+            if df.schema[fld.name].dataType != fld.dataType:
+                value = value.cast(fld.dataType)
+        else:
+            value = F.lit(defaults.get(fld.name)).cast(fld.dataType)
+        cols.append(value.alias(fld.name))
+    return df.select(cols)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType,
+                 defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """A Parquet source bound by column name to ``schema`` (see :func:`conform`)."""
+    return conform(spark.read.parquet(path), schema, defaults)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
+             null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
+             defaults: Mapping[str, object] | None = None) -> DataFrame:
     """A CSV export with a header, read as text and cast to ``schema`` by name.
 
     Flags accept True/False text; listed null tokens become null; a column
-    the file lacks is null.
+    the file lacks takes its declared default, or null when it has none.
     """
     text = spark.read.option("header", True).option("multiLine", True).option(
         "escape", '"').csv(path)
     present = set(text.columns)
+    defaults = defaults or {}
     cols = []
     for fld in schema.fields:
         if fld.name not in present:
-            cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
+            cols.append(F.lit(defaults.get(fld.name)).cast(fld.dataType).alias(fld.name))
             continue
         raw = F.col(f"`{fld.name}`")
         value = F.when(~raw.isin(list(null_tokens)), raw)
@@ -57,11 +83,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 fmt: str = "parquet") -> DataFrame:
     """Read raw export ``name`` (incidents, compliance_checks or pipeline_runs)."""
-    schema = SOURCE_BY_NAME[name].raw_schema
+    src = SOURCE_BY_NAME[name]
     path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
-    return read_parquet(spark, path, schema)
+        return read_csv(spark, path, src.raw_schema, defaults=src.defaults)
+    return read_parquet(spark, path, src.raw_schema, src.defaults)
 
 
 def try_read_source(spark: SparkSession, source_dir: str, name: str,

@@ -85,21 +85,28 @@ CURATED_PIPELINE_RUNS = _schema(
 
 @dataclass(frozen=True)
 class Source:
-    """One raw export and the staging and curated tables made from it."""
+    """One raw export and the staging and curated tables made from it.
+
+    ``defaults`` are the declared column defaults: they fill a column the
+    export does not have at all, never a null value in a column it has.
+    """
 
     source: str
     staging: str
     curated: str
     raw_schema: StructType
     curated_schema: StructType
+    defaults: dict[str, object] = field(default_factory=dict)
 
 
 SOURCES = (
-    Source("incidents", "raw_incidents", "incidents", RAW_INCIDENTS, CURATED_INCIDENTS),
+    Source("incidents", "raw_incidents", "incidents", RAW_INCIDENTS, CURATED_INCIDENTS,
+           {"escalated": False, "repeat_incident": False}),
     Source("compliance_checks", "raw_compliance", "compliance_checks",
-           RAW_COMPLIANCE_CHECKS, CURATED_COMPLIANCE_CHECKS),
+           RAW_COMPLIANCE_CHECKS, CURATED_COMPLIANCE_CHECKS,
+           {"findings_count": 0, "repeat_finding": False}),
     Source("pipeline_runs", "raw_pipeline_runs", "pipeline_runs",
-           RAW_PIPELINE_RUNS, CURATED_PIPELINE_RUNS),
+           RAW_PIPELINE_RUNS, CURATED_PIPELINE_RUNS, {"records_processed": 0}),
 )
 SOURCE_BY_NAME = {s.source: s for s in SOURCES}
 

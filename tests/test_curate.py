@@ -99,3 +99,39 @@ def test_checks_and_runs(raw_checks, raw_runs):
     assert [r["success"] for r in sorted(runs, key=lambda r: r["run_id"])] == [1, 0, 0]
     assert runs[2]["error_message"] == "Connection timeout\n  at line 3"
     assert runs[0]["month"] == "2024-01"
+
+
+def test_csv_export_binds_by_name(spark, scratch):
+    import os
+    import tempfile
+    from riskframe.sources import raw
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    # made-up export: columns reordered, text flags, NA tokens, no repeat_incident column
+    lines = [
+        "severity,incident_id,created_date,sla_deadline,resolved_date,incident_type,status,"
+        "department,region,assigned_to,escalated,estimated_cost_usd,description",
+        'High,INC-9,2024-01-02,2024-01-05,NA,Data Anomaly,Open,Risk,North,emp-1,True,12.5,'
+        '"two\nlines"',
+        "Low,INC-10,2024-01-03,2024-01-06,2024-01-04,Data Anomaly,Closed,Risk,,emp-2,False,NA,",
+    ]
+    with open(os.path.join(folder, "incidents.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = raw.read_source(spark, folder, "incidents", fmt="csv")
+    rows = {r["incident_id"]: r for r in curate_incidents(df, AS_OF).collect()}
+    assert rows["INC-9"]["escalated"] == 1 and rows["INC-10"]["escalated"] == 0
+    assert rows["INC-9"]["resolved_date"] is None
+    assert rows["INC-9"]["description"] == "two\nlines"
+    assert rows["INC-10"]["estimated_cost_usd"] is None
+    assert rows["INC-9"]["repeat_incident"] == 0
+    assert rows["INC-9"]["severity_score"] == 3
+
+
+def test_absent_parquet_column_takes_its_default(spark, scratch):
+    import tempfile
+    from riskframe.sources import raw
+    folder = tempfile.mkdtemp(prefix="pq-", dir=scratch)
+    spark.createDataFrame([("RUN-1", "2024-01-01", "incidents_etl", "Success")],
+                          "run_id string, run_date string, pipeline_name string, status string"
+                          ).write.parquet(f"{folder}/pipeline_runs.parquet")
+    row = raw.read_source(spark, folder, "pipeline_runs").first()
+    assert row["records_processed"] == 0 and row["duration_seconds"] is None
