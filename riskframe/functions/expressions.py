@@ -37,14 +37,23 @@ def rows() -> Column:
     return F.count(F.lit(1))
 
 
+def count_where(predicate: Column) -> Column:
+    """Rows where ``predicate`` is true (false and null are not counted).
+
+    Written as ``count(when(p, 1))`` so the predicate appears once: plans that
+    share a subquery then stay identical and Spark reuses its shuffle.
+    """
+    return F.count(F.when(predicate, F.lit(1)))
+
+
 def rate(predicate: Column) -> Column:
     """Measure rate: percent of the group's rows where ``predicate`` holds; 0 on no rows."""
-    return F.coalesce(ratio_pct(F.count_if(predicate), rows()), F.lit(0.0))
+    return F.coalesce(ratio_pct(count_where(predicate), rows()), F.lit(0.0))
 
 
 def violations(predicate: Column) -> Column:
     """Rows that break a rule; a null predicate counts as a violation."""
-    return F.count_if(~F.coalesce(predicate, F.lit(False)))
+    return count_where(~F.coalesce(predicate, F.lit(False)))
 
 
 def parse_date_strict(c: Column, name: str, fmt: str = DATE_FORMAT) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import pct, ratio_pct, rnd, rows
+from riskframe.functions.expressions import count_where, pct, ratio_pct, rnd, rows
 from riskframe.operators.curate import with_curated
 from riskframe.sources.schemas import RESOLVED_STATUSES
 
@@ -48,7 +48,7 @@ def risk_index(avg_severity: F.Column, breaches: F.Column, escalations: F.Column
 def sla_breach_rate(incidents: DataFrame) -> DataFrame:
     """Percent of all incidents that breached their SLA."""
     return incidents.agg(
-        pct(F.count_if(F.col("sla_breached") == 1), rows()).alias("sla_breach_rate_pct"))
+        pct(count_where(F.col("sla_breached") == 1), rows()).alias("sla_breach_rate_pct"))
 
 
 SLA_BREACH_RATE_SQL = with_curated(
@@ -71,7 +71,7 @@ def compliance_score(checks: DataFrame) -> DataFrame:
     """Unweighted mean score and percent of checks passed."""
     return checks.agg(
         rnd(F.avg("score"), 2).alias("overall_compliance_score"),
-        pct(F.count_if(F.col("passed") == 1), rows()).alias("pass_rate_pct"))
+        pct(count_where(F.col("passed") == 1), rows()).alias("pass_rate_pct"))
 
 
 COMPLIANCE_SCORE_SQL = with_curated(
@@ -81,7 +81,7 @@ COMPLIANCE_SCORE_SQL = with_curated(
 
 def run_success(runs: DataFrame) -> DataFrame:
     """Pipeline success rate; every run that is not exactly Success counts as failed."""
-    ok = F.count_if(F.col("success") == 1)
+    ok = count_where(F.col("success") == 1)
     return runs.agg(
         pct(ok, rows()).alias("pipeline_success_rate_pct"),
         rows().alias("total_runs"),
@@ -118,7 +118,7 @@ def high_risk_volume(incidents: DataFrame, severities: tuple[str, ...] = ("High"
     the counts are then turned into rows.
     """
     counts = incidents.agg(rows().alias("_total"), *[
-        F.count_if(F.col("severity") == s).alias(f"_n{i}") for i, s in enumerate(severities)])
+        count_where(F.col("severity") == s).alias(f"_n{i}") for i, s in enumerate(severities)])
     cells = F.inline(F.array(*[
         F.struct(F.lit(s).alias("severity"), F.col(f"_n{i}").alias("case_count"))
         for i, s in enumerate(severities)]))
@@ -136,7 +136,7 @@ HIGH_RISK_VOLUME_SQL = with_curated(
 
 def open_closed_ratio(incidents: DataFrame) -> DataFrame:
     """Open and closed counts; closed is every row that is not open."""
-    opened = F.count_if(F.col("is_open") == 1)
+    opened = count_where(F.col("is_open") == 1)
     closed = rows() - opened
     return incidents.agg(
         opened.alias("open_cases"), closed.alias("closed_cases"),
@@ -171,7 +171,7 @@ ESCALATION_RATE_SQL = with_curated(
 
 def policy_violation_rate(checks: DataFrame) -> DataFrame:
     """Percent of checks whose result is exactly Fail."""
-    failed = F.count_if(F.col("result") == "Fail")
+    failed = count_where(F.col("result") == "Fail")
     return checks.agg(pct(failed, rows()).alias("violation_rate_pct"),
                       rows().alias("total_checks"), failed.alias("violations"))
 
@@ -283,7 +283,7 @@ MONTHLY_TREND_SQL = with_curated(
 
 def compliance_by_department(checks: DataFrame) -> DataFrame:
     """Checks, passes, pass rate and mean score per department, lowest pass rate first."""
-    passed = F.count_if(F.col("result") == "Pass")
+    passed = count_where(F.col("result") == "Pass")
     return (checks.groupBy("department").agg(
         rows().alias("total_checks"), passed.alias("passed_checks"),
         pct(passed, rows()).alias("pass_rate_pct"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import measures as M
 from riskframe.functions.expressions import (
-    band_high_good, band_low_good, month_label, ratio_pct, rows)
+    band_high_good, band_low_good, count_where, month_label, ratio_pct, rows)
 from riskframe.operators.curate import with_curated
 from riskframe.operators.kpis import incident_type_breakdown
 from riskframe.sources.schemas import OPEN_STATUSES, POLICY_AREAS
@@ -190,8 +190,8 @@ def compliance_heatmap(checks: DataFrame, areas: Sequence[str] = POLICY_AREAS) -
 def violation_heatmap(checks: DataFrame, areas: Sequence[str] = POLICY_AREAS) -> DataFrame:
     """Checks and percent failed per department and policy area; null rate for an empty cell."""
     cells = _area_cells(checks, areas, [
-        ("checks", lambda in_area: F.count_if(in_area)),
-        ("_fails", lambda in_area: F.count_if(in_area & (F.col("result") == "Fail")))])
+        ("checks", lambda in_area: count_where(in_area)),
+        ("_fails", lambda in_area: count_where(in_area & (F.col("result") == "Fail")))])
     return cells.select("department", "policy_area", "checks",
                         ratio_pct(F.col("_fails"), F.col("checks")).alias("violation_rate"))
 
@@ -234,7 +234,7 @@ def sla_status_band(incidents: DataFrame, green_below: float = 10.0,
                     red_above: float = 20.0) -> DataFrame:
     """Traffic-light band of each department's unrounded SLA breach rate."""
     return (incidents.groupBy("department")
-            .agg(ratio_pct(F.count_if(F.col("sla_breached") == 1), rows()).alias("breach_rate"))
+            .agg(ratio_pct(count_where(F.col("sla_breached") == 1), rows()).alias("breach_rate"))
             .withColumn("band", band_low_good(F.col("breach_rate"), green_below, red_above)))
 
 
@@ -292,8 +292,8 @@ def page_risk_overview(incidents: DataFrame,
     sliced = slice_filter(incidents, {"department": departments}, "created_date", dates)
     fine = sliced.groupBy("month", "severity").agg(
         rows().alias("n"),
-        F.count_if(F.col("sla_breached") == 1).alias("breaches"),
-        F.count_if(F.col("escalated") == 1).alias("escalations"),
+        count_where(F.col("sla_breached") == 1).alias("breaches"),
+        count_where(F.col("escalated") == 1).alias("escalations"),
         F.sum("days_to_resolve").cast("bigint").alias("days_sum"),
         F.count("days_to_resolve").alias("days_n"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
@@ -341,8 +341,8 @@ def page_compliance(checks: DataFrame, months: tuple[str, str] = COMPLIANCE_PAGE
     fine = sliced.groupBy("department", "policy_area").agg(
         rows().alias("n"),
         F.sum("score").alias("score_sum"), F.count("score").alias("score_n"),
-        F.count_if(F.col("result") == "Fail").alias("fails"),
-        F.count_if(F.col("result") == "Pass").alias("passes"),
+        count_where(F.col("result") == "Fail").alias("fails"),
+        count_where(F.col("result") == "Pass").alias("passes"),
         F.sum("findings_count").cast("bigint").alias("findings"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     finish = [

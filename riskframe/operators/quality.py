@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import pct, rows, violations
+from riskframe.functions.expressions import count_where, pct, rows, violations
 from riskframe.operators.curate import with_curated
 from riskframe.sources.schemas import (
     DECLARED_RULES, OPEN_STATUSES, RESULTS, SEVERITIES, STATUSES, DeclaredRules)
@@ -153,8 +153,8 @@ def quality_score(passed: Column, total: Column) -> Column:
 
 
 def _tally(ledger: DataFrame) -> list[Column]:
-    passed = F.count_if(F.col("status") == "PASS").cast("int")
-    failed = F.count_if(F.col("status") == "FAIL").cast("int")
+    passed = count_where(F.col("status") == "PASS").cast("int")
+    failed = count_where(F.col("status") == "FAIL").cast("int")
     return [rows().cast("int").alias("total_checks"), passed.alias("passed"),
             failed.alias("failed")]
 
@@ -224,10 +224,10 @@ def constraint_audit(tables: dict[str, DataFrame],
         df = tables[spec.table]
         key = F.col(spec.primary_key)
         entries = [("pk", spec.primary_key, rows() - F.count_distinct(key))]
-        entries += [("not_null", c, F.count_if(F.col(c).isNull())) for c in spec.not_null]
-        entries += [("check", c, F.count_if(~F.col(c).isin(list(values))))
+        entries += [("not_null", c, count_where(F.col(c).isNull())) for c in spec.not_null]
+        entries += [("check", c, count_where(~F.col(c).isin(list(values))))
                     for c, values in spec.accepted.items()]
-        entries += [("check", c, F.count_if(~F.col(c).between(lo, hi)))
+        entries += [("check", c, count_where(~F.col(c).between(lo, hi)))
                     for c, (lo, hi) in spec.ranges.items()]
         counts = df.agg(*[e[2].cast("bigint").alias(f"_v{i}") for i, e in enumerate(entries)])
         structs = [F.struct(F.lit(spec.table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -312,7 +312,7 @@ def record_quality_score(flags: dict[str, DataFrame]) -> DataFrame:
     """Share of records that break no rule, per table (not the share of checks passed)."""
     parts = []
     for table, f in flags.items():
-        clean = F.count_if(F.size("failed_rules") == 0)
+        clean = count_where(F.size("failed_rules") == 0)
         parts.append(f.agg(F.lit(table).alias("table_name"), rows().alias("total_records"),
                            clean.alias("clean_records"),
                            pct(clean, rows()).alias("record_quality_pct")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import pct, rnd, rows
+from riskframe.functions.expressions import count_where, pct, rnd, rows
 from riskframe.operators import kpis, quality
 from riskframe.operators.curate import with_curated
 from riskframe.sources.schemas import (
@@ -40,7 +40,7 @@ def resolved_cost(resolved_statuses: Sequence[str] = RESOLVED_STATUSES) -> Colum
 def scorecard(incidents: DataFrame, checks: DataFrame, runs: DataFrame) -> DataFrame:
     """The nine headline KPI values of the report, as one row."""
     inc = incidents.agg(
-        pct(F.count_if(F.col("sla_breached") == 1), rows()).alias("sla_breach_rate_pct"),
+        pct(count_where(F.col("sla_breached") == 1), rows()).alias("sla_breach_rate_pct"),
         rows().alias("total_incidents"),
         rnd(F.avg("days_to_resolve"), 1).alias("mean_time_to_resolve_days"),
         pct(F.sum("escalated"), rows()).alias("escalation_rate_pct"),
@@ -48,9 +48,9 @@ def scorecard(incidents: DataFrame, checks: DataFrame, runs: DataFrame) -> DataF
         rnd(F.avg(resolved_cost()), 2).alias("avg_resolution_cost_usd"))
     chk = checks.agg(
         rnd(F.avg("score"), 2).alias("avg_compliance_score"),
-        pct(F.count_if(F.col("result") == "Fail"), rows()).alias("policy_violation_rate_pct"))
+        pct(count_where(F.col("result") == "Fail"), rows()).alias("policy_violation_rate_pct"))
     run = runs.agg(
-        pct(F.count_if(F.col("success") == 1), rows()).alias("pipeline_success_rate_pct"))
+        pct(count_where(F.col("success") == 1), rows()).alias("pipeline_success_rate_pct"))
     return stack_rows([inc, chk, run], SCORECARD_COLUMNS)
 
 
@@ -166,7 +166,7 @@ RISK_RANKING_SQL = with_curated(
 def pass_rate_by_department(checks: DataFrame) -> DataFrame:
     """Chart data: pass rate to 1 decimal from the counts, lowest first."""
     return (checks.groupBy("department")
-            .agg(pct(F.count_if(F.col("result") == "Pass"), rows(), 1).alias("pass_rate"))
+            .agg(pct(count_where(F.col("result") == "Pass"), rows(), 1).alias("pass_rate"))
             .orderBy(F.asc_nulls_first("pass_rate"), F.asc_nulls_first("department")))
 
 
@@ -202,7 +202,7 @@ TOP_INCIDENT_TYPES_SQL = with_curated(
 def breach_rate_by_department(incidents: DataFrame) -> DataFrame:
     """Chart data: SLA breach rate to 1 decimal, highest first."""
     return (incidents.groupBy("department")
-            .agg(pct(F.count_if(F.col("sla_breached") == 1), rows(), 1).alias("breach_rate"))
+            .agg(pct(count_where(F.col("sla_breached") == 1), rows(), 1).alias("breach_rate"))
             .orderBy(F.desc_nulls_last("breach_rate"), F.asc_nulls_first("department")))
 
 
@@ -264,60 +264,71 @@ def executive_summary(incidents: DataFrame, checks: DataFrame, runs: DataFrame
                       ) -> dict[str, DataFrame]:
     """Executive page: fifteen KPI cards, the monthly trend and the department ranking.
 
-    Incident cards come from one (department, month) aggregate that is
-    rolled up three ways (overall, per department, per month); Spark reuses
-    its shuffle for all three.
+    The incident cards come from a single scan: one grouping-sets aggregate
+    yields the overall, per-department and per-month totals, and one global
+    aggregate over those few rows finishes every card.  The latest
+    month-over-month change reads the last two entries of the sorted list
+    of monthly counts (one entry per month label).
     """
-    fine = incidents.groupBy("department", "month").agg(
+    g = incidents.groupingSets([[], ["department"], ["month"]], "department", "month").agg(
+        F.grouping_id().alias("gid"),
         rows().alias("n"),
-        F.count_if(F.col("sla_breached") == 1).alias("breaches"),
+        count_where(F.col("sla_breached") == 1).alias("breaches"),
         F.sum("days_to_resolve").cast("bigint").alias("days_sum"),
         F.count("days_to_resolve").alias("days_n"),
-        F.count_if(F.col("is_open") == 1).alias("opened"),
+        count_where(F.col("is_open") == 1).alias("opened"),
         F.sum("escalated").cast("bigint").alias("esc"),
         F.sum("repeat_incident").cast("bigint").alias("rep"),
         F.sum(resolved_cost()).alias("cost_sum"),
         F.count(resolved_cost()).alias("cost_n"),
-        F.count_if(F.col("severity").isin("High", "Critical")).alias("high"),
+        count_where(F.col("severity").isin("High", "Critical")).alias("high"),
         F.sum("severity_score").cast("bigint").alias("sev_sum"),
         F.count("severity_score").alias("sev_n"))
-    n = F.sum("n")
-    overall = fine.agg(
-        pct(F.sum("breaches"), n).alias("sla_breach_rate_pct"),
-        rnd(F.try_divide(F.sum("days_sum").cast("double"), F.sum("days_n")), 1)
+    overall, per_department, per_month = (F.col("gid") == 3), (F.col("gid") == 1), (F.col("gid") == 2)
+
+    def total(c: str) -> Column:
+        return F.max(F.when(overall, F.col(c)))
+
+    n = total("n")
+    risk = rnd(kpis.risk_index(F.try_divide(F.col("sev_sum").cast("double"), F.col("sev_n")),
+                               F.col("breaches"), F.col("esc"), F.col("n")), 2)
+    months = F.sort_array(F.collect_list(F.when(per_month, F.struct("month", "n"))))
+    cards = g.agg(
+        pct(total("breaches"), n).alias("sla_breach_rate_pct"),
+        rnd(F.try_divide(total("days_sum").cast("double"), total("days_n")), 1)
         .alias("mean_time_to_resolve_days"),
-        rnd(F.try_divide(F.sum("opened"), n - F.sum("opened")), 2).alias("open_closed_ratio"),
-        pct(F.sum("esc"), n).alias("escalation_rate_pct"),
-        pct(F.sum("rep"), n).alias("repeat_incident_rate_pct"),
-        rnd(F.try_divide(F.sum("cost_sum"), F.sum("cost_n")), 2).alias("avg_resolution_cost_usd"),
+        rnd(F.try_divide(total("opened"), n - total("opened")), 2).alias("open_closed_ratio"),
+        pct(total("esc"), n).alias("escalation_rate_pct"),
+        pct(total("rep"), n).alias("repeat_incident_rate_pct"),
+        rnd(F.try_divide(total("cost_sum"), total("cost_n")), 2).alias("avg_resolution_cost_usd"),
         F.coalesce(n, F.lit(0)).alias("total_incidents"),
-        F.coalesce(F.sum("high"), F.lit(0)).alias("high_risk_cases"))
-    by_dept = fine.groupBy("department").agg(
-        rnd(kpis.risk_index(F.try_divide(F.sum("sev_sum").cast("double"), F.sum("sev_n")),
-                            F.sum("breaches"), F.sum("esc"), n), 2).alias("_index"))
-    top = by_dept.agg(F.max("_index").alias("top_department_risk_index"))
-    by_month = fine.groupBy("month").agg(n.alias("incident_count"))
-    prev = F.lag("incident_count").over(Window.orderBy(F.asc_nulls_first("month")))
-    latest = (by_month.withColumn("_pct", pct(F.col("incident_count") - prev, prev, 1))
-              .where(F.col("month").isNotNull())
-              .agg(F.max_by("_pct", "month").alias("latest_mom_change_pct")))
+        F.coalesce(total("high"), F.lit(0)).alias("high_risk_cases"),
+        F.max(F.when(per_department, risk)).alias("top_department_risk_index"),
+        months.alias("_months"))
+    last = F.try_element_at(F.col("_months"), F.lit(-1))
+    before = F.try_element_at(F.col("_months"), F.lit(-2))
+    incident_cards = cards.withColumn(
+        "latest_mom_change_pct",
+        F.when(last["month"].isNotNull(), pct(last["n"] - before["n"], before["n"], 1))
+    ).drop("_months")
     chk = checks.agg(
         rnd(F.avg("score"), 2).alias("overall_compliance_score"),
-        pct(F.count_if(F.col("result") == "Fail"), rows()).alias("violation_rate_pct"),
+        pct(count_where(F.col("result") == "Fail"), rows()).alias("violation_rate_pct"),
         pct(F.sum("findings_count"), rows()).alias("findings_per_100_audits"))
     run = runs.agg(
-        pct(F.count_if(F.col("success") == 1), rows()).alias("pipeline_success_rate_pct"))
+        pct(count_where(F.col("success") == 1), rows()).alias("pipeline_success_rate_pct"))
     dq = quality.quality_overall([quality.validate_incidents(incidents),
                                   quality.validate_compliance(checks)]).select(
         F.col("overall_score").alias("data_quality_score"))
-    card = stack_rows([overall.select(*[F.col(c).cast("double") for c in overall.columns]),
-                       top, latest, chk, run, dq], EXECUTIVE_KPIS)
-    cards = card.select(F.inline(F.array(*[
+    card = stack_rows([incident_cards.select(*[F.col(c).cast("double")
+                                               for c in incident_cards.columns]),
+                       chk, run, dq], EXECUTIVE_KPIS)
+    card_rows = card.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value"))
         for k in EXECUTIVE_KPIS])))
     ranking = kpis.department_risk_index(incidents).withColumn(
         "rank", F.rank().over(Window.orderBy(F.desc_nulls_last("department_risk_index"))))
-    return {"cards": cards, "kpi_monthly_trend": kpis.monthly_trend(incidents),
+    return {"cards": card_rows, "kpi_monthly_trend": kpis.monthly_trend(incidents),
             "department_ranking": ranking}
 
 

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import ratio_pct, rows
+from riskframe.functions.expressions import count_where, ratio_pct, rows
 from riskframe.operators.curate import curate_incidents, with_curated
 from riskframe.sources import tables
 from riskframe.sources.schemas import RAW_INCIDENTS
@@ -30,8 +30,8 @@ def monthly_state(curated: DataFrame) -> DataFrame:
     """Additive monthly totals; works on a stream or a batch."""
     return curated.groupBy("month").agg(
         rows().alias("incident_count"),
-        F.count_if(F.col("sla_breached") == 1).alias("breached"),
-        F.count_if(F.col("escalated") == 1).alias("escalated"),
+        count_where(F.col("sla_breached") == 1).alias("breached"),
+        count_where(F.col("escalated") == 1).alias("escalated"),
         F.sum("days_to_resolve").cast("bigint").alias("days_sum"),
         F.count("days_to_resolve").alias("days_n"))
 

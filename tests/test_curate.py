@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import AS_OF, THREE, incident
+from builders import AS_OF, THREE, incident
 from riskframe.operators.curate import (
     curate_compliance_checks, curate_incidents, curate_pipeline_runs)
 from riskframe.sources.schemas import (
@@ -85,7 +85,7 @@ def test_every_row_kept(raw_incidents):
 
 
 def test_checks_and_runs(raw_checks, raw_runs):
-    from conftest import check, run
+    from builders import check, run
     checks = curate_compliance_checks(raw_checks([
         check("a", result="Pass", score=95.5), check("b", result="pass", score=None),
         check("c", result=None, score=float("nan"), repeat=None)]), AS_OF).collect()

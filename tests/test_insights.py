@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import AS_OF, check, incident
+from builders import AS_OF, check, incident
 from riskframe.operators import insights, kpis
 from riskframe.operators.curate import curate_compliance_checks, curate_incidents
 

@@ -1,4 +1,4 @@
-from conftest import AS_OF, THREE, incident
+from builders import AS_OF, THREE, incident
 from riskframe.operators import kpis, measure_views
 from riskframe.operators.curate import curate_incidents
 

@@ -1,4 +1,4 @@
-from conftest import AS_OF, check, incident
+from builders import AS_OF, check, incident
 from riskframe.functions.expressions import band_high_good, band_low_good
 from riskframe.operators import model
 from riskframe.operators.curate import curate_compliance_checks, curate_incidents

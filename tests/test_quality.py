@@ -1,4 +1,4 @@
-from conftest import AS_OF, THREE, check, incident
+from builders import AS_OF, THREE, check, incident
 from riskframe.operators import quality
 from riskframe.operators.curate import curate_compliance_checks, curate_incidents
 

@@ -1,11 +1,11 @@
-from conftest import AS_OF, THREE, incident, run
+from builders import AS_OF, THREE, incident, run
 from riskframe.operators import reports
 from riskframe.operators.curate import (
     curate_compliance_checks, curate_incidents, curate_pipeline_runs)
 
 
 def test_summary_formats(raw_incidents, raw_checks, raw_runs):
-    from conftest import check
+    from builders import check
     inc = curate_incidents(raw_incidents(THREE), AS_OF)
     chk = curate_compliance_checks(raw_checks([check("a", score=72.5),
                                                check("b", result="Fail", score=40.0)]), AS_OF)
