@@ -25,25 +25,34 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_INLINE_ROWS = 10_000
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at ``spark.checkpoint.dir`` when the context has none."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names, applied to the context; None if unset."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared:
-            raise ValueError("spark.checkpoint.dir is not set; checkpoints need a shared folder")
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
         sc.setCheckpointDir(shared)
+    return shared
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
+    if checkpoint_dir(df.sparkSession) is None:
+        raise ValueError("spark.checkpoint.dir is not set; checkpoints need a shared folder")
     return df.checkpoint(eager=True)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, with a broadcast hint only if it has at most ``max_rows`` rows."""
-    cut = materialize(df)
+    """``df`` materialised, with a broadcast hint only if it has at most ``max_rows`` rows.
+
+    Without a shared checkpoint folder the side is left as it is, and AQE
+    chooses the join strategy from the measured size at run time.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    cut = df.checkpoint(eager=True)
     if cut.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cut)
     return cut

@@ -54,13 +54,12 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for staging, curated and report outputs.
 
     ``spark.riskframe.root`` wins; otherwise a subfolder of the cluster's
-    ``spark.checkpoint.dir``, which names storage every executor can reach.
+    ``spark.checkpoint.dir``, which names storage every executor can reach,
+    and failing that of the session's table warehouse.
     """
     root = spark.conf.get(ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        raise ValueError(
-            "no output folder: set spark.riskframe.root or spark.checkpoint.dir to a shared path")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/riskframe"

@@ -36,3 +36,19 @@ def test_cross_filter_is_a_pushed_in_list(spark, data_dir):
     plan = _plan(catalog.cross_filter(spark, f"{data_dir}/sf0.001"))
     assert "Join" not in plan
     assert "In(department" in plan
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from riskframe.plans.strategy import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(bounded_broadcast(small, max_rows=10), "k")
+        beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(beyond)
+        assert within.count() == beyond.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
