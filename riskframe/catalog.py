@@ -18,7 +18,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.expressions import timestamp_ntz
-from riskframe.operators import curate, insights, kpis, measure_views, model, quality, reports
+from riskframe.operators import (
+    curate, insights, kpis, measure_views, model, quality, reports, workload)
 from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import run_as_of, work_root
@@ -413,3 +414,17 @@ def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_measures(spark, source_dir,
                                     job_paths(spark, "refresh_measures", source_dir).root,
                                     run_as_of(spark))
+
+
+# Workload and consistency -----------------------------------------------------
+
+def owner_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.owner_workload(curated_incidents(spark, source_dir))
+
+
+def auditor_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.auditor_consistency(curated_compliance_checks(spark, source_dir))
+
+
+def run_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.run_duration_profile(curated_pipeline_runs(spark, source_dir))
