@@ -266,6 +266,19 @@ CONSTRAINT_AUDIT_SQL = _audit_sql()
 
 # Per-row flags ---------------------------------------------------------------
 
+NULL_KEY_SPREAD = 1024
+
+
+def spread_null_key(key: F.Column, columns: Sequence[str]) -> dict[str, F.Column]:
+    """Join columns that keep null keys from piling into one shuffle partition.
+
+    ``_null`` marks a null key, which never matches; for those rows ``_k`` is
+    a deterministic hash of the row's values, so they spread over many
+    partitions and a retried task places them the same way.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SPREAD))
+    return {"_null": key.isNull(), "_k": F.coalesce(key, salt.cast("string"))}
+
 def anomaly_flags(df: DataFrame, rules: Sequence[Rule], table_name: str,
                   record_id: str) -> DataFrame:
     """Every row with the names of the rules it breaks, in rule order.
@@ -279,8 +292,11 @@ def anomaly_flags(df: DataFrame, rules: Sequence[Rule], table_name: str,
     for i, rule in enumerate(unique_rules):
         key = rule.unique_key
         repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(rows().alias("_n"))
-                    .where(F.col("_n") > 1).select(key, F.lit(True).alias(f"_dup{i}")))
-        flagged = flagged.join(repeated, on=key, how="left")
+                    .where(F.col("_n") > 1)
+                    .select(F.lit(False).alias("_null"), F.col(key).alias("_k"),
+                            F.lit(True).alias(f"_dup{i}")))
+        flagged = (flagged.withColumns(spread_null_key(F.col(key), df.columns))
+                   .join(repeated, on=["_null", "_k"], how="left").drop("_null", "_k"))
     names = []
     u = 0
     for rule in rules:

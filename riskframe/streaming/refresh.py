@@ -24,6 +24,10 @@ from riskframe.sources import tables
 from riskframe.sources.schemas import RAW_INCIDENTS
 
 MEASURE_COLUMNS = ("month", "incident_count", "sla_breach_rate", "escalation_rate", "mttr_days")
+# Version of the stream's state layout.  It names the checkpoint folder, so a
+# release that changes the state starts a new checkpoint instead of failing
+# to restore an incompatible one.
+STATE_VERSION = 1
 
 
 def monthly_state(curated: DataFrame) -> DataFrame:
@@ -60,6 +64,7 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
     ``root`` holds the stream's checkpoint and the measure table; use one
     root per source folder.  Returns the measure table as stored.
     """
+    root = f"{root}/v{STATE_VERSION}"
     reader = (spark.readStream.schema(RAW_INCIDENTS).option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
