@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import count_where, pct, rows, violations
 from riskframe.operators.curate import with_curated
+from riskframe.plans.strategy import bounded_broadcast
 from riskframe.sources.schemas import (
     DECLARED_RULES, OPEN_STATUSES, RESULTS, SEVERITIES, STATUSES, DeclaredRules)
 
@@ -285,7 +286,9 @@ def anomaly_flags(df: DataFrame, rules: Sequence[Rule], table_name: str,
 
     Every row of a repeated non-null key breaks the uniqueness rule.  Repeated
     keys are found by an aggregate over the key and joined back on it; the
-    joined side holds one row per repeated key, so no row is multiplied.
+    joined side holds one row per repeated key, so no row is multiplied.  It
+    is broadcast when its checked size allows, so the table is not shuffled;
+    otherwise null keys are spread and AQE splits hot ids.
     """
     flagged = df
     unique_rules = [r for r in rules if r.unique_key is not None]
@@ -296,7 +299,8 @@ def anomaly_flags(df: DataFrame, rules: Sequence[Rule], table_name: str,
                     .select(F.lit(False).alias("_null"), F.col(key).alias("_k"),
                             F.lit(True).alias(f"_dup{i}")))
         flagged = (flagged.withColumns(spread_null_key(F.col(key), df.columns))
-                   .join(repeated, on=["_null", "_k"], how="left").drop("_null", "_k"))
+                   .join(bounded_broadcast(repeated), on=["_null", "_k"], how="left")
+                   .drop("_null", "_k"))
     names = []
     u = 0
     for rule in rules:
