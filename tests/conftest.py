@@ -8,9 +8,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-from riskframe.sources.schemas import (  # noqa: E402
-    RAW_COMPLIANCE_CHECKS, RAW_INCIDENTS, RAW_PIPELINE_RUNS)
-
 
 @pytest.fixture(scope="session")
 def scratch():
@@ -28,8 +25,9 @@ def spark(scratch):
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.riskframe.root", scratch + "/work")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -42,14 +40,17 @@ def data_dir():
 
 @pytest.fixture
 def raw_incidents(spark):
+    from riskframe.sources.schemas import RAW_INCIDENTS
     return lambda rows: spark.createDataFrame(rows, RAW_INCIDENTS)
 
 
 @pytest.fixture
 def raw_checks(spark):
+    from riskframe.sources.schemas import RAW_COMPLIANCE_CHECKS
     return lambda rows: spark.createDataFrame(rows, RAW_COMPLIANCE_CHECKS)
 
 
 @pytest.fixture
 def raw_runs(spark):
+    from riskframe.sources.schemas import RAW_PIPELINE_RUNS
     return lambda rows: spark.createDataFrame(rows, RAW_PIPELINE_RUNS)
