@@ -196,26 +196,26 @@ def violation_heatmap(checks: DataFrame, areas: Sequence[str] = POLICY_AREAS) ->
                         ratio_pct(F.col("_fails"), F.col("checks")).alias("violation_rate"))
 
 
-_AREAS_SQL = ", ".join(f"('{a}')" for a in POLICY_AREAS)
+_AREA_LIST = "[" + ", ".join(f"'{a}'" for a in POLICY_AREAS) + "]"
 
 COMPLIANCE_HEATMAP_SQL = with_curated(
-    f", areas(policy_area) AS (VALUES {_AREAS_SQL}), "
-    "d AS (SELECT DISTINCT department FROM cc), "
+    f", grid AS (SELECT department, unnest({_AREA_LIST}) AS policy_area "
+    "FROM (SELECT DISTINCT department FROM cc)), "
     "cells AS (SELECT department, policy_area, avg(score) AS avg_score FROM cc "
     "GROUP BY department, policy_area) "
-    "SELECT d.department, areas.policy_area, cells.avg_score FROM d CROSS JOIN areas "
-    "LEFT JOIN cells ON cells.department IS NOT DISTINCT FROM d.department "
-    "AND cells.policy_area = areas.policy_area")
+    "SELECT grid.department, grid.policy_area, cells.avg_score FROM grid "
+    "LEFT JOIN cells ON cells.department IS NOT DISTINCT FROM grid.department "
+    "AND cells.policy_area = grid.policy_area")
 
 VIOLATION_HEATMAP_SQL = with_curated(
-    f", areas(policy_area) AS (VALUES {_AREAS_SQL}), "
-    "d AS (SELECT DISTINCT department FROM cc), "
+    f", grid AS (SELECT department, unnest({_AREA_LIST}) AS policy_area "
+    "FROM (SELECT DISTINCT department FROM cc)), "
     "cells AS (SELECT department, policy_area, count(*) AS n, "
     "count(*) FILTER (WHERE result = 'Fail') AS f FROM cc GROUP BY department, policy_area) "
-    "SELECT d.department, areas.policy_area, COALESCE(cells.n, 0) AS checks, "
-    "100.0 * cells.f / NULLIF(cells.n, 0) AS violation_rate FROM d CROSS JOIN areas "
-    "LEFT JOIN cells ON cells.department IS NOT DISTINCT FROM d.department "
-    "AND cells.policy_area = areas.policy_area")
+    "SELECT grid.department, grid.policy_area, COALESCE(cells.n, 0) AS checks, "
+    "100.0 * cells.f / NULLIF(cells.n, 0) AS violation_rate FROM grid "
+    "LEFT JOIN cells ON cells.department IS NOT DISTINCT FROM grid.department "
+    "AND cells.policy_area = grid.policy_area")
 
 
 def resolution_cost_points(incidents: DataFrame) -> DataFrame:

@@ -74,10 +74,12 @@ _SCORECARD_CTES = (
     "p AS (SELECT "
     + _sql_r("100.0 * count(*) FILTER (WHERE success = 1) / NULLIF(count(*), 0)", 2)
     + " AS pipeline_success_rate_pct FROM cp), "
-    "s AS (SELECT i.sla_breach_rate_pct, i.total_incidents, c.avg_compliance_score, "
-    "p.pipeline_success_rate_pct, i.mean_time_to_resolve_days, i.escalation_rate_pct, "
-    "c.policy_violation_rate_pct, i.repeat_incident_rate_pct, i.avg_resolution_cost_usd "
-    "FROM i, c, p) ")
+    "s AS (SELECT i.sla_breach_rate_pct, i.total_incidents, "
+    "(SELECT avg_compliance_score FROM c) AS avg_compliance_score, "
+    "(SELECT pipeline_success_rate_pct FROM p) AS pipeline_success_rate_pct, "
+    "i.mean_time_to_resolve_days, i.escalation_rate_pct, "
+    "(SELECT policy_violation_rate_pct FROM c) AS policy_violation_rate_pct, "
+    "i.repeat_incident_rate_pct, i.avg_resolution_cost_usd FROM i) ")
 
 SCORECARD_SQL = with_curated(_SCORECARD_CTES + "SELECT * FROM s")
 

@@ -66,12 +66,12 @@ def auditor_consistency(checks: DataFrame) -> DataFrame:
 AUDITOR_CONSISTENCY_SQL = with_curated(
     ", a AS (SELECT auditor, count(*) AS n, count(*) FILTER (WHERE result = 'Pass') AS p, "
     "avg(score) AS s FROM cc GROUP BY auditor), "
-    "t AS (SELECT 100.0 * sum(p) / sum(n) AS o FROM a) "
+    "t AS (SELECT a.*, (SELECT 100.0 * sum(p) / sum(n) FROM a) AS o FROM a) "
     "SELECT auditor, n AS total_checks, "
     "CAST(ROUND(CAST(100.0 * p / n AS DECIMAL(30,8)), 2) AS DOUBLE) AS pass_rate_pct, "
     "CAST(ROUND(CAST(o AS DECIMAL(30,8)), 2) AS DOUBLE) AS overall_pass_rate_pct, "
     "CAST(ROUND(CAST(100.0 * p / n - o AS DECIMAL(30,8)), 2) AS DOUBLE) AS deviation_pct, "
-    "CAST(ROUND(CAST(s AS DECIMAL(30,8)), 2) AS DOUBLE) AS avg_score FROM a, t "
+    "CAST(ROUND(CAST(s AS DECIMAL(30,8)), 2) AS DOUBLE) AS avg_score FROM t "
     "ORDER BY abs(deviation_pct) DESC, auditor ASC NULLS FIRST")
 
 

@@ -75,3 +75,35 @@ def test_group_counts_add_up(raw_incidents, data_dir, spark):
     by_dept = sum(r["total_incidents"] for r in catalog.kpi_department_risk_index(spark, src).collect())
     oc = catalog.kpi_open_closed_ratio(spark, src).first()
     assert total == by_month == by_dept == oc["open_cases"] + oc["closed_cases"]
+
+
+def test_measure_at_department_grain_rounds_to_the_kpi(spark, data_dir):
+    from riskframe import catalog
+    from riskframe.functions import measures as M
+    from riskframe.functions.expressions import rnd
+    src = f"{data_dir}/odd"
+    inc = catalog.curated_incidents(spark, src)
+    grain = M.evaluate(inc, {"risk_index": M.risk_index}, ["department"])
+    measured = {r["department"]: r["risk_index"] for r in grain.select(
+        "department", rnd(grain["risk_index"], 2).alias("risk_index")).collect()}
+    kpi = {r["department"]: r["department_risk_index"]
+           for r in kpis.department_risk_index(inc).collect()}
+    assert measured == kpi
+
+
+def test_repartitioning_changes_nothing(spark, data_dir):
+    from riskframe import catalog
+    from riskframe.operators import quality, reports
+    src = f"{data_dir}/odd"
+    inc = catalog.curated_incidents(spark, src)
+    chk = catalog.curated_compliance_checks(spark, src)
+    runs = catalog.curated_pipeline_runs(spark, src)
+    shuffled = (inc.repartition(13), chk.repartition(5, "auditor"), runs.repartition(3))
+
+    def results(i, c, r):
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (
+            reports.scorecard(i, c, r), kpis.department_risk_index(i),
+            kpis.incident_type_breakdown(i), quality.validate_incidents(i),
+            quality.validate_compliance(c), kpis.resolution_cost(i))]
+
+    assert results(inc, chk, runs) == results(*shuffled)
