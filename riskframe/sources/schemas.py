@@ -1,4 +1,4 @@
-"""Table contracts: raw export schemas, curated column orders and declared rules.
+"""Declared tables: raw export schemas, curated column orders, defaults and rules.
 
 Each fact exists in one place: the raw schemas drive reading, the curated
 schemas drive casting and the extracts, and the declared constraints drive

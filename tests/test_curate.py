@@ -29,7 +29,7 @@ def _types(schema):
     return [(f.name, f.dataType) for f in schema.fields]
 
 
-def test_schema_is_the_declared_contract(raw_incidents, raw_checks, raw_runs):
+def test_schema_is_the_declared_one(raw_incidents, raw_checks, raw_runs):
     assert _types(curate_incidents(raw_incidents(THREE), AS_OF).schema) == _types(CURATED_INCIDENTS)
     assert (_types(curate_compliance_checks(raw_checks([]), AS_OF).schema)
             == _types(CURATED_COMPLIANCE_CHECKS))
