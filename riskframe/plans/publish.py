@@ -3,10 +3,9 @@
 The layout partitions each table by ``month`` and orders rows within a
 month by the columns analysts filter on, so a month filter prunes whole
 folders and min/max statistics on the sort columns skip row groups.  Rows
-are range-partitioned on (month, sort columns, row hash) before writing:
-tasks stay balanced even when one month or one department holds most
-rows, because the row hash splits an oversized key across ranges, and
-each task writes files for only the few months in its range.
+are rebalanced by month before writing: AQE packs small months into one
+task and splits a large month over several, so tasks stay even when one
+month holds most rows, and each task writes files for one month only.
 """
 
 from __future__ import annotations
@@ -30,14 +29,15 @@ LAYOUT_COUNTS_SCHEMA = "table_name string, month string, row_count bigint"
 VIEW_SCHEMA = "view_name string, row_count bigint, column_count int"
 
 
-def write_layout(df: DataFrame, path: str, sort_keys: Sequence[str],
-                 partitions: int | None = None) -> int:
-    """Write ``df`` partitioned by month and sorted within each month; returns rows written."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    laid_out = (df.repartitionByRange(n, F.col("month"), *[F.col(k) for k in sort_keys], spread)
-                .sortWithinPartitions("month", *sort_keys))
+def write_layout(df: DataFrame, path: str, sort_keys: Sequence[str]) -> int:
+    """Write ``df`` partitioned by month and sorted within each month; returns rows written.
+
+    The rebalance hint shuffles rows by month and lets AQE size the tasks:
+    small months are packed together, and a month larger than the advisory
+    partition size is split over several tasks, so one dominant month never
+    lands in a single task.  Each task then writes files for one month.
+    """
+    laid_out = df.hint("rebalance", "month").sortWithinPartitions("month", *sort_keys)
     return tables.write_counted(laid_out, path, partition_by=["month"])
 
 
