@@ -121,3 +121,15 @@ def test_stream_equals_batch_across_restarts(spark, data_dir, scratch):
     batch = refresh.monthly_measures(curate.curate_incidents(source, DEFAULT_AS_OF))
     assert _sorted(result) == _sorted(batch)
     assert _sorted(again) == _sorted(batch)
+
+
+def test_command_line_runs_a_query_and_the_etl(spark, data_dir, scratch, capsys):
+    from riskframe.__main__ import main
+    src = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
+    assert main(["query", "kpi_regional_risk", "--source", src, "--output", f"{out}/q"]) == 0
+    assert _sorted(spark.read.parquet(f"{out}/q")) == _sorted(catalog.kpi_regional_risk(spark, src))
+    assert main(["etl", "--source", src, "--root", f"{out}/job"]) == 0
+    assert "rows_processed" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["report"])
