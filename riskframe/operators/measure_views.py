@@ -42,6 +42,7 @@ def mttr_days(incidents: DataFrame) -> DataFrame:
 
 
 def escalation_rate(incidents: DataFrame) -> DataFrame:
+    """Percent of rows with escalated = 1 per department and month, unrounded."""
     return _by_grain(incidents, "escalation_rate", M.escalation_rate)
 
 
@@ -52,10 +53,12 @@ def run_success_rate(runs: DataFrame) -> DataFrame:
 
 
 def policy_violation_rate(checks: DataFrame) -> DataFrame:
+    """Percent of checks with result exactly Fail per department and month, unrounded."""
     return _by_grain(checks, "policy_violation_rate", M.policy_violation_rate)
 
 
 def repeat_incident_rate(incidents: DataFrame) -> DataFrame:
+    """Percent of rows with repeat_incident = 1 per department and month, unrounded."""
     return _by_grain(incidents, "repeat_incident_rate", M.repeat_incident_rate)
 
 
@@ -65,6 +68,7 @@ def avg_resolution_cost(incidents: DataFrame) -> DataFrame:
 
 
 def risk_index(incidents: DataFrame) -> DataFrame:
+    """Risk index formula per department and month, unrounded; null without a severity score."""
     return _by_grain(incidents, "risk_index", M.risk_index)
 
 
