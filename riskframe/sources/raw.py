@@ -59,6 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 
     Flags accept True/False text; listed null tokens become null; a column
     the file lacks takes its declared default, or null when it has none.
+    Quoted fields may span lines, which makes Spark read each CSV file in one
+    task: land large exports as many files, or as Parquet.
     """
     text = spark.read.option("header", True).option("multiLine", True).option(
         "escape", '"').csv(path)
