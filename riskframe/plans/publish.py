@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.operators.curate import with_curated
 from riskframe.plans.strategy import run_concurrently
@@ -41,9 +42,13 @@ def write_layout(df: DataFrame, path: str, sort_keys: Sequence[str]) -> int:
     return tables.write_counted(laid_out, path, partition_by=["month"])
 
 
-def month_counts(spark: SparkSession, table_name: str, path: str) -> DataFrame:
-    """Rows per stored month partition, null month included, read back from the table."""
-    return (tables.read_table(spark, path).groupBy("month").count()
+def month_counts(spark: SparkSession, table_name: str, path: str,
+                 schema: StructType | None = None) -> DataFrame:
+    """Rows per stored month partition, null month included, read back from the table.
+
+    ``schema`` lets an empty table (no data files) read back as no rows.
+    """
+    return (tables.read_table(spark, path, schema).groupBy("month").count()
             .select(F.lit(table_name).alias("table_name"), "month",
                     F.col("count").alias("row_count")))
 
@@ -54,9 +59,10 @@ def table_layout(spark: SparkSession, curated: dict[str, DataFrame], root: str,
     paths = {name: f"{root}/layout/{name}" for name in curated}
     run_concurrently({name: partial(write_layout, df, paths[name], keys[name])
                       for name, df in curated.items()})
-    counts = month_counts(spark, *next(iter(paths.items())))
-    for name, path in list(paths.items())[1:]:
-        counts = counts.unionByName(month_counts(spark, name, path))
+    parts = [month_counts(spark, name, path, curated[name].schema) for name, path in paths.items()]
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
     return spark.createDataFrame([tuple(r) for r in counts.collect()], LAYOUT_COUNTS_SCHEMA)
 
 
