@@ -59,8 +59,8 @@ def weighted_compliance_score(checks: DataFrame, weights: DataFrame,
     """
     lookup = small_lookup(weights, "policy_area", "weight")
     if lookup is not None:
-        weighted = checks.withColumn("_w", F.coalesce(F.try_element_at(lookup, F.col("policy_area")),
-                                                      F.lit(default_weight)))
+        weight = F.try_element_at(lookup, F.col("policy_area"))
+        weighted = checks.withColumn("_w", F.coalesce(weight, F.lit(default_weight)))
     else:
         w = bounded_broadcast(weights.select("policy_area", F.col("weight").alias("_w")))
         weighted = checks.join(w, on="policy_area", how="left").withColumn(

@@ -271,10 +271,9 @@ def _levels(fine: DataFrame, levels: Sequence[tuple[str, Sequence[str]]], keys:
     for level, group in levels:
         aggs = [F.sum(c).alias(c) for c in sums]
         rolled = fine.groupBy(*group).agg(*aggs) if group else fine.agg(*aggs)
-        parts.append(rolled.select(F.lit(level).alias("level"),
-                                   *[(F.col(k) if k in group else F.lit(None).cast("string")).alias(k)
-                                     for k in keys],
-                                   *finish))
+        key_cols = [(F.col(k) if k in group else F.lit(None).cast("string")).alias(k)
+                    for k in keys]
+        parts.append(rolled.select(F.lit(level).alias("level"), *key_cols, *finish))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

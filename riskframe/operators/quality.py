@@ -352,8 +352,9 @@ def _flags_sql(table: str, name: str, rid: str, rules: Sequence[Rule]) -> str:
         else:
             cond = f"({r.sql_broken})"
         conds.append(f"CASE WHEN {cond} THEN '{r.name}' END")
-    return (f"SELECT '{name}' AS table_name, {rid} AS record_id, "
-            f"list_filter([{', '.join(conds)}], lambda x: x IS NOT NULL) AS failed_rules FROM {table}")
+    names = f"list_filter([{', '.join(conds)}], lambda x: x IS NOT NULL)"
+    return (f"SELECT '{name}' AS table_name, {rid} AS record_id, {names} AS failed_rules "
+            f"FROM {table}")
 
 
 ANOMALY_FLAGS_SQL = with_curated(

@@ -286,7 +286,8 @@ def executive_summary(incidents: DataFrame, checks: DataFrame, runs: DataFrame
         count_where(F.col("severity").isin("High", "Critical")).alias("high"),
         F.sum("severity_score").cast("bigint").alias("sev_sum"),
         F.count("severity_score").alias("sev_n"))
-    overall, per_department, per_month = (F.col("gid") == 3), (F.col("gid") == 1), (F.col("gid") == 2)
+    gid = F.col("gid")
+    overall, per_department, per_month = (gid == 3), (gid == 1), (gid == 2)
 
     def total(c: str) -> Column:
         return F.max(F.when(overall, F.col(c)))

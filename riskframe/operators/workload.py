@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def owner_workload(incidents: DataFrame) -> DataFrame:
-    """Per owner: incidents, open ones, open and breached ones, breach rate and mean days to resolve.
+    """Per owner: incidents, open ones, open and breached ones, breach rate, days to resolve.
 
     Busiest open queues first; a null owner is its own row.
     """

@@ -77,7 +77,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
             value = (F.when(value.isin(list(CSV_TRUE)), F.lit(True))
                      .when(value.isin(list(CSV_FALSE)), F.lit(False)))
         else:
-            value = value.try_cast(fld.dataType) if fld.dataType.simpleString() != "string" else value
+            if fld.dataType.simpleString() != "string":
+                value = value.try_cast(fld.dataType)
         cols.append(value.alias(fld.name))
     return text.select(cols)
 

@@ -27,7 +27,8 @@ def _copy_sources(data_dir, names):
 def test_missing_source_is_skipped_and_stale_staging_is_used(spark, data_dir, scratch):
     paths = etl.JobPaths(tempfile.mkdtemp(prefix="job-", dir=scratch))
     full = f"{data_dir}/sf0.001"
-    first = {r["table_name"]: r for r in etl.ingest_all(spark, full, paths, DEFAULT_AS_OF).collect()}
+    loaded = etl.ingest_all(spark, full, paths, DEFAULT_AS_OF).collect()
+    first = {r["table_name"]: r for r in loaded}
     assert [first[n]["status"] for n in ("raw_incidents", "raw_compliance",
                                          "raw_pipeline_runs")] == ["loaded"] * 3
     partial = _copy_sources(data_dir, ["incidents", "compliance_checks"])

@@ -72,7 +72,8 @@ def test_group_counts_add_up(raw_incidents, data_dir, spark):
     src = f"{data_dir}/sf0.001"
     total = catalog.kpi_escalation_rate(spark, src).first()["total_incidents"]
     by_month = sum(r["incident_count"] for r in catalog.kpi_monthly_incidents(spark, src).collect())
-    by_dept = sum(r["total_incidents"] for r in catalog.kpi_department_risk_index(spark, src).collect())
+    by_dept = sum(r["total_incidents"]
+                  for r in catalog.kpi_department_risk_index(spark, src).collect())
     oc = catalog.kpi_open_closed_ratio(spark, src).first()
     assert total == by_month == by_dept == oc["open_cases"] + oc["closed_cases"]
 
