@@ -92,16 +92,21 @@ RUN_MEASURES: Mapping[str, Measure] = {"pipeline_success_rate": run_success_rate
 
 
 def evaluate(df: DataFrame, measures: Mapping[str, Measure] | Sequence[str],
-             group_by: Sequence[str] = (), catalog: Mapping[str, Measure] | None = None
-             ) -> DataFrame:
+             group_by: Sequence[str] = (), catalog: Mapping[str, Measure] | None = None,
+             filters: Mapping[str, Sequence[object]] | None = None) -> DataFrame:
     """Evaluate measures per group (one row overall when ``group_by`` is empty).
 
     ``measures`` maps output names to measure builders, or names measures
-    of ``catalog``.  Null group keys form their own groups.
+    of ``catalog``.  ``filters`` keeps rows whose column equals one of the
+    listed values (OR within a column, AND across columns; an empty list
+    keeps everything).  Null group keys form their own groups.
     """
     if not isinstance(measures, Mapping):
         source = catalog or {**INCIDENT_MEASURES, **CHECK_MEASURES, **RUN_MEASURES}
         measures = {name: source[name] for name in measures}
+    for column, values in (filters or {}).items():
+        if values:
+            df = df.where(F.col(column).isin(list(values)))
     aggs = [build().alias(name) for name, build in measures.items()]
     if group_by:
         return df.groupBy(*group_by).agg(*aggs)

@@ -21,6 +21,7 @@ from riskframe.functions.expressions import (
     band_high_good, band_low_good, count_where, month_label, ratio_pct, rows)
 from riskframe.operators.curate import with_curated
 from riskframe.operators.kpis import incident_type_breakdown
+from riskframe.plans.strategy import bounded_broadcast
 from riskframe.sources.schemas import OPEN_STATUSES, POLICY_AREAS
 
 # Most distinct keys a cross filter inlines as a literal IN list.  Beyond
@@ -85,20 +86,26 @@ RELATE_BY_MONTH_SQL = with_curated(
     "ON i.month IS NOT DISTINCT FROM c.month")
 
 
-def cross_filter(target: DataFrame, source: DataFrame, key: str,
+def cross_filter(target: DataFrame, source: DataFrame, key: str | Sequence[str],
                  max_inline_keys: int = MAX_INLINE_KEYS) -> DataFrame:
-    """Rows of ``target`` whose ``key`` equals a key of some ``source`` row.
+    """Rows of ``target`` whose key equals the key of some ``source`` row.
 
-    The source is reduced to its distinct non-null keys.  When there are at
-    most ``max_inline_keys`` of them they become an IN filter, which Spark
-    pushes into the target's scan and which never shuffles the target;
-    otherwise a left semi join keeps each target row at most once.
+    The source is reduced to its distinct keys with no null part.  For one
+    key column and at most ``max_inline_keys`` values the keys become an IN
+    filter, which Spark pushes into the target's scan and which never
+    shuffles the target.  Otherwise a left semi join keeps each target row
+    at most once, with the key side broadcast when its checked size allows.
     """
-    keys = source.where(F.col(key).isNotNull()).select(key).distinct()
-    head = keys.limit(max_inline_keys + 1).collect()
-    if len(head) <= max_inline_keys:
-        return target.where(F.col(key).isin([r[0] for r in head]))
-    return target.join(keys, on=key, how="left_semi")
+    keys = [key] if isinstance(key, str) else list(key)
+    distinct = source.select(*keys)
+    for k in keys:
+        distinct = distinct.where(F.col(k).isNotNull())
+    distinct = distinct.distinct()
+    if len(keys) == 1:
+        head = distinct.limit(max_inline_keys + 1).collect()
+        if len(head) <= max_inline_keys:
+            return target.where(F.col(keys[0]).isin([r[0] for r in head]))
+    return target.join(bounded_broadcast(distinct), on=keys, how="left_semi")
 
 
 CROSS_FILTER_COLUMNS = ("check_id", "check_date", "department", "policy_area", "result", "score",

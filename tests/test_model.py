@@ -74,3 +74,28 @@ def test_slicers_match_exactly(raw_incidents):
          incident("null", created=None, department="Risk", region="North")]), AS_OF)
     assert sorted(r["incident_id"] for r in model.sliced_incidents(inc).collect()) == [
         "edge", "in"]
+
+
+def test_cross_filter_on_two_keys(raw_incidents, raw_checks):
+    inc = curate_incidents(raw_incidents(
+        [incident("1", severity="Critical", department="Risk", created="2024-01-05"),
+         incident("2", severity="Critical", department="HR", created="2024-02-05")]), AS_OF)
+    chk = curate_compliance_checks(raw_checks(
+        [check("a", department="Risk", date="2024-01-20"),
+         check("b", department="Risk", date="2024-02-20"),
+         check("c", department="HR", date="2024-02-01"),
+         check("d", department=None, date="2024-02-01")]), AS_OF)
+    out = model.cross_filter(chk, inc, ["department", "month"]).collect()
+    assert sorted(r["check_id"] for r in out) == ["a", "c"]
+
+
+def test_measures_under_filters(raw_incidents):
+    from riskframe.functions import measures as M
+    inc = curate_incidents(raw_incidents(
+        [incident("1", department="Risk", escalated=True), incident("2", department="Risk"),
+         incident("3", department="HR", escalated=True)]), AS_OF)
+    row = M.evaluate(inc, ["total_incidents", "escalation_rate"],
+                     filters={"department": ["Risk"]}).first()
+    assert (row["total_incidents"], row["escalation_rate"]) == (2, 50.0)
+    empty = M.evaluate(inc, ["escalation_rate"], filters={"department": ["Legal"]}).first()
+    assert empty["escalation_rate"] == 0.0
