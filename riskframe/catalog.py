@@ -509,3 +509,13 @@ def auditor_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pipeline and month: runs, failures, mean and approximate median and p95 duration."""
     return workload.run_duration_profile(curated_pipeline_runs(spark, source_dir))
+
+
+def sla_due_soon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open incidents not yet breached whose SLA deadline is within three days, soonest first."""
+    return insights.sla_due_soon(curated_incidents(spark, source_dir), run_as_of(spark))
+
+
+def repeat_finding_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per policy area, the share of checks with a repeat finding, highest first."""
+    return workload.repeat_finding_rate(curated_compliance_checks(spark, source_dir))

@@ -118,3 +118,28 @@ SLA_BREACH_ALERTS_SQL = with_curated(
     "CAST(DATE '2025-01-01' - sla_deadline AS INTEGER) AS days_overdue FROM ci "
     "WHERE is_open = 1 AND resolved_date IS NULL AND sla_breached = 1 "
     "ORDER BY days_overdue DESC, incident_id ASC NULLS FIRST")
+
+
+def sla_due_soon(incidents: DataFrame, as_of: _dt.datetime, within_days: int = 3) -> DataFrame:
+    """Open, unresolved incidents not yet breached whose deadline falls within ``within_days``.
+
+    ``days_left`` counts whole days from the ``as_of`` date to the deadline
+    (0 for a deadline today); soonest first.  The early-warning companion
+    of :func:`sla_breach_alerts`.
+    """
+    today = timestamp_ntz(as_of).cast("date")
+    days_left = F.datediff(F.col("sla_deadline"), today)
+    return (incidents.where((F.col("is_open") == 1) & F.col("resolved_date").isNull()
+                            & (F.col("sla_breached") == 0) & F.col("sla_deadline").isNotNull())
+            .select("incident_id", "department", "severity", "status", "assigned_to",
+                    "sla_deadline", days_left.alias("days_left"))
+            .where(F.col("days_left") <= within_days)
+            .orderBy(F.asc("days_left"), F.asc_nulls_first("incident_id")))
+
+
+SLA_DUE_SOON_SQL = with_curated(
+    "SELECT incident_id, department, severity, status, assigned_to, sla_deadline, "
+    "CAST(sla_deadline - DATE '2025-01-01' AS INTEGER) AS days_left FROM ci "
+    "WHERE is_open = 1 AND resolved_date IS NULL AND sla_breached = 0 "
+    "AND sla_deadline IS NOT NULL AND sla_deadline - DATE '2025-01-01' <= 3 "
+    "ORDER BY days_left ASC, incident_id ASC NULLS FIRST")

@@ -89,3 +89,24 @@ def run_duration_profile(runs: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         F.percentile_approx(d, 0.5, accuracy).alias("p50_seconds"),
         F.percentile_approx(d, 0.95, accuracy).alias("p95_seconds"))
         .orderBy(F.asc_nulls_first("pipeline_name"), F.asc_nulls_first("month")))
+
+
+def repeat_finding_rate(checks: DataFrame) -> DataFrame:
+    """Per policy area: checks, checks with a repeat finding, and their share, highest first.
+
+    A repeat finding is one seen in an earlier check, so a high share marks
+    controls that keep failing the same way.  Null flags count as not repeated.
+    """
+    repeated = count_where(F.col("repeat_finding") == 1)
+    return (checks.groupBy("policy_area").agg(
+        rows().alias("total_checks"), repeated.alias("repeat_findings"),
+        pct(repeated, rows()).alias("repeat_finding_rate_pct"))
+        .orderBy(F.desc_nulls_last("repeat_finding_rate_pct"), F.asc_nulls_first("policy_area")))
+
+
+REPEAT_FINDING_RATE_SQL = with_curated(
+    "SELECT policy_area, count(*) AS total_checks, "
+    "count(*) FILTER (WHERE repeat_finding = 1) AS repeat_findings, "
+    "CAST(ROUND(CAST(100.0 * count(*) FILTER (WHERE repeat_finding = 1) / count(*) "
+    "AS DECIMAL(30,8)), 2) AS DOUBLE) AS repeat_finding_rate_pct FROM cc GROUP BY policy_area "
+    "ORDER BY repeat_finding_rate_pct DESC NULLS LAST, policy_area ASC NULLS FIRST")

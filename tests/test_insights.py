@@ -75,3 +75,16 @@ def test_risk_trend_skips_null_month(raw_incidents):
     assert [r["month"] for r in out] == ["2024-01", "2024-02"]
     assert out[0]["mom_change"] is None
     assert out[1]["mom_change"] == round(out[1]["risk_index"] - out[0]["risk_index"], 2)
+
+
+def test_due_soon_window_edges(raw_incidents):
+    snapshot = dt.datetime(2025, 1, 1)
+    rows = [incident("today", created="2024-12-20", deadline="2025-01-01"),
+            incident("in3", created="2024-12-20", deadline="2025-01-04"),
+            incident("in4", created="2024-12-20", deadline="2025-01-05"),
+            incident("late", created="2024-12-20", deadline="2024-12-31"),
+            incident("done", created="2024-12-20", deadline="2025-01-02", status="Resolved",
+                     resolved="2024-12-30")]
+    inc = curate_incidents(raw_incidents(rows), snapshot)
+    assert [(r["incident_id"], r["days_left"])
+            for r in insights.sla_due_soon(inc, snapshot).collect()] == [("today", 0), ("in3", 3)]
