@@ -108,3 +108,11 @@ def test_repartitioning_changes_nothing(spark, data_dir):
             quality.validate_compliance(c), kpis.resolution_cost(i))]
 
     assert results(inc, chk, runs) == results(*shuffled)
+
+
+def test_null_status_is_closed_but_not_resolved(raw_incidents):
+    rows = [incident("open"), incident("nul", status=None, cost=100.0),
+            incident("res", status="Resolved", resolved="2024-01-20", cost=300.0)]
+    inc = _curated(raw_incidents, rows)
+    assert tuple(kpis.open_closed_ratio(inc).first()) == (1, 2, 0.5)
+    assert tuple(kpis.resolution_cost(inc).first()) == (300.0, 300.0, 1)
