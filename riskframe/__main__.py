@@ -1,8 +1,8 @@
 """Command line: run a job or a named query.
 
-    python -m riskframe etl      --source DIR --root DIR [--as-of TIME]
+    python -m riskframe etl      --source DIR --root DIR [--as-of TIME] [--format csv]
     python -m riskframe report   --root DIR
-    python -m riskframe refresh  --source DIR --root DIR [--as-of TIME]
+    python -m riskframe refresh  --source DIR --root DIR [--as-of TIME] [--format csv]
     python -m riskframe layout   --root DIR
     python -m riskframe stream   --source DIR --root DIR [--as-of TIME]
     python -m riskframe query NAME --source DIR [--output DIR]
@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", help="job folder for staging, curated and report tables")
     parser.add_argument("--as-of", help="snapshot time, e.g. 2025-01-01T00:00:00")
     parser.add_argument("--output", help="write a query result here as Parquet")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"],
+                        help="format of the raw exports for etl and refresh")
     parser.add_argument("--master", help="Spark master when not run under spark-submit")
     return parser
 
@@ -50,12 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("report", "layout") and paths is None:
         raise SystemExit(f"{args.command} needs --root")
     if args.command == "etl":
-        result = etl.etl_run(spark, args.source, paths, as_of)
+        result = etl.etl_run(spark, args.source, paths, as_of, fmt=args.format)
     elif args.command == "report":
         result = report_plan.report_run(spark, etl.read_curated(spark, paths),
                                         f"{paths.root}/reports")
     elif args.command == "refresh":
-        result = report_plan.full_refresh_run(spark, args.source, paths, as_of)
+        result = report_plan.full_refresh_run(spark, args.source, paths, as_of, fmt=args.format)
     elif args.command == "layout":
         result = publish.table_layout(spark, etl.read_curated(spark, paths), paths.root)
     elif args.command == "stream":

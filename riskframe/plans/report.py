@@ -78,10 +78,11 @@ def report_run(spark: SparkSession, curated: dict[str, DataFrame], reports_root:
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str, paths: JobPaths,
-                     as_of: _dt.datetime, load_time: _dt.datetime | None = None) -> DataFrame:
+                     as_of: _dt.datetime, load_time: _dt.datetime | None = None,
+                     fmt: str = "parquet") -> DataFrame:
     """ETL, then the report on its freshly curated tables; no report if the ETL fails."""
     started = time.perf_counter()
-    etl = etl_run(spark, source_dir, paths, as_of, load_time).first()
+    etl = etl_run(spark, source_dir, paths, as_of, load_time, fmt).first()
     etl_seconds = time.perf_counter() - started
     started = time.perf_counter()
     bundle = report_run(spark, read_curated(spark, paths), f"{paths.root}/reports").collect()

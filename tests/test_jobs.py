@@ -134,3 +134,23 @@ def test_command_line_runs_a_query_and_the_etl(spark, data_dir, scratch, capsys)
     assert "rows_processed" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["report"])
+
+
+def test_etl_from_csv_exports(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="csvsrc-", dir=scratch)
+    for name in ("incidents", "compliance_checks", "pipeline_runs"):
+        # one CSV file per export, written from the sample tables
+        written = tempfile.mkdtemp(prefix="csvpart-", dir=scratch) + "/out"
+        spark.read.parquet(f"{src}/{name}.parquet").coalesce(1).write.option(
+            "header", True).option("escape", '"').csv(written)
+        part = next(f for f in os.listdir(written) if f.endswith(".csv"))
+        shutil.move(f"{written}/{part}", f"{folder}/{name}.csv")
+    paths = etl.JobPaths(tempfile.mkdtemp(prefix="job-", dir=scratch))
+    out = etl.etl_run(spark, folder, paths, DEFAULT_AS_OF, fmt="csv").first()
+    from_parquet = etl.JobPaths(tempfile.mkdtemp(prefix="job-", dir=scratch))
+    expected = etl.etl_run(spark, src, from_parquet, DEFAULT_AS_OF).first()
+    assert (out["rows_processed"], out["quality_score"]) == (
+        expected["rows_processed"], expected["quality_score"])
+    assert (_sorted(etl.read_curated(spark, paths)["pipeline_runs"])
+            == _sorted(etl.read_curated(spark, from_parquet)["pipeline_runs"]))
