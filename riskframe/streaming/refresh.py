@@ -5,10 +5,10 @@ with the batch rules and one ``as_of``.  The stream keeps additive
 per-month state (rows, breached rows, escalated rows, and the sum and
 count of known durations), one row per month, so no watermark is needed
 and a late row simply updates its month.  After every micro-batch the
-complete state is turned into rates and written over the measure table;
-replaying a batch rewrites the same table, and the checkpoint records
-which files were consumed, so a restart neither loses nor double-counts
-rows.
+complete state is written over the monthly totals table; replaying a
+batch rewrites the same table, and the checkpoint records which files
+were consumed, so a restart neither loses nor double-counts rows.  Rates
+are finished from the totals when the table is read.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from riskframe.sources import tables
 from riskframe.sources.schemas import RAW_INCIDENTS
 
 MEASURE_COLUMNS = ("month", "incident_count", "sla_breach_rate", "escalation_rate", "mttr_days")
-# Version of the stream's state layout.  It names the checkpoint folder, so a
-# release that changes the state starts a new checkpoint instead of failing
-# to restore an incompatible one.
-STATE_VERSION = 1
+# Version of the stream's state layout (the monthly totals).  It names the
+# checkpoint folder, so a release that changes the totals starts a new
+# checkpoint instead of failing to restore an incompatible one.
+STATE_VERSION = 2
 
 
 def monthly_state(curated: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def monthly_measures(curated: DataFrame) -> DataFrame:
 def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt.datetime,
                      file_glob: str = "incidents*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every raw incident file not yet seen and rewrite the measure table.
+    """Consume every raw incident file not yet seen and return the monthly measures.
 
-    ``root`` holds the stream's checkpoint and the measure table; use one
-    root per source folder.  Returns the measure table as stored.
+    ``root`` holds the stream's checkpoint and the monthly totals table; use
+    one root per source folder.
     """
     root = f"{root}/v{STATE_VERSION}"
     reader = (spark.readStream.schema(RAW_INCIDENTS).option("pathGlobFilter", file_glob))
@@ -70,10 +70,10 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     state = monthly_state(curate_incidents(stream, as_of))
-    table_path = f"{root}/monthly_measures"
+    totals_path = f"{root}/monthly_totals"
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        tables.write_counted(finish_measures(batch).coalesce(1), table_path)
+        tables.write_counted(batch.coalesce(1), totals_path)
 
     query = (state.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -81,12 +81,11 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    stored = tables.try_read_table(spark, table_path)
+    stored = tables.try_read_table(spark, totals_path)
     if stored is None:
-        return spark.createDataFrame(
-            [], "month string, incident_count bigint, sla_breach_rate double, "
-                "escalation_rate double, mttr_days double")
-    return stored.select(*MEASURE_COLUMNS)
+        stored = spark.createDataFrame([], monthly_state(curate_incidents(
+            spark.createDataFrame([], RAW_INCIDENTS), as_of)).schema)
+    return finish_measures(stored).select(*MEASURE_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the measure table after all rows have arrived.
