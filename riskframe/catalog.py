@@ -210,13 +210,13 @@ def relate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compliance checks of departments that have an incident of ``severity``."""
+    """Compliance checks of departments that have at least one Critical incident."""
     return model.checks_of_departments_with(curated_incidents(spark, source_dir),
                                             curated_compliance_checks(spark, source_dir))
 
 
 def slice_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Incidents under department, region and created-date slicers."""
+    """Incidents of Finance or Risk in the North or East region created April to June 2024."""
     return model.sliced_incidents(curated_incidents(spark, source_dir))
 
 
@@ -246,12 +246,16 @@ def compliance_status_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Headline incident measures overall, per month and per severity under the slicers."""
+    """Incident measures overall, per month and per severity for Risk, Finance and Operations,
+    January to June 2024.
+    """
     return model.page_risk_overview(curated_incidents(spark, source_dir))
 
 
 def page_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compliance measures overall, per department and per department x area cell."""
+    """Compliance measures overall, per department and per cell for three policy areas, April
+    to September 2024.
+    """
     return model.page_compliance(curated_compliance_checks(spark, source_dir))
 
 
@@ -297,7 +301,7 @@ def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flags for every curated incident and compliance-check row."""
+    """The names of the quality rules each curated incident and compliance-check row breaks."""
     return quality.all_anomaly_flags(curated_incidents(spark, source_dir),
                                      curated_compliance_checks(spark, source_dir))
 
@@ -345,7 +349,7 @@ def report_pass_rate_by_department(spark: SparkSession, source_dir: str) -> Data
 
 
 def report_top_incident_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chart data: the ``k`` most frequent types and each one's share of those ``k``."""
+    """Chart data: the six most frequent incident types and each one's share of those six."""
     return reports.top_incident_types(curated_incidents(spark, source_dir))
 
 
@@ -379,12 +383,14 @@ def page_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # Derived analyses ------------------------------------------------------------
 
 def recurrence_within_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag rows with an incident of the same keys opened 1 to ``days`` days earlier."""
+    """Flag incidents with an incident of the same department and type opened 1 to 30 days
+    earlier.
+    """
     return insights.recurrence_within_days(curated_incidents(spark, source_dir))
 
 
 def weighted_compliance_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score per department weighted by policy area; unlisted areas weigh ``default_weight``."""
+    """Score per department weighted by policy area; areas without a weight weigh 1."""
     return insights.weighted_compliance_score(curated_compliance_checks(spark, source_dir),
                                               raw.read_policy_weights(spark, source_dir))
 
@@ -440,7 +446,7 @@ def ingest_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def curate_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load each raw export into its staging table stamped with one load time."""
+    """Stage the three raw exports, curate them, and report the rows written per table."""
     as_of = run_as_of(spark)
     paths = job_paths(spark, "curate_all", source_dir)
     etl.ingest_all(spark, source_dir, paths, as_of)
@@ -480,7 +486,7 @@ def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register each stored table as a temporary view named for it."""
+    """Store the curated tables and register them as SQL views; rows and columns per view."""
     paths = job_paths(spark, "publish", source_dir)
     counts = etl.write_curated(spark, _curated_frames(spark, source_dir), paths).collect()
     return publish.publish_views(spark, {r["table_name"]: paths.curated(r["table_name"])
@@ -488,7 +494,7 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consume every raw incident file not yet seen and rewrite the measure table."""
+    """Monthly incident measures kept current from raw incident files read as a stream."""
     return refresh.refresh_measures(spark, source_dir,
                                     job_paths(spark, "refresh_measures", source_dir).root,
                                     run_as_of(spark))
