@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -129,7 +128,3 @@ def band_high_good(value: Column, green_above: float = 80.0, red_below: float =
     return (F.when(value > green_above, "Green")
             .when(value >= red_below, "Yellow")
             .when(value < red_below, "Red"))
-
-
-def all_of(predicates: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a & b, predicates)

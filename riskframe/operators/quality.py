@@ -23,9 +23,6 @@ from riskframe.plans.strategy import bounded_broadcast
 from riskframe.sources.schemas import (
     DECLARED_RULES, OPEN_STATUSES, RESULTS, SEVERITIES, STATUSES, DeclaredRules)
 
-LEDGER_COLUMNS = ("position", "check", "status", "violations", "detail")
-
-
 @dataclass(frozen=True)
 class Rule:
     """A data-quality rule.
