@@ -1,11 +1,10 @@
 """Data-quality rules, check ledgers, scores, constraint audit and row flags.
 
-A suite evaluates all its rules in one aggregation over one scan and
-turns the counts into an ordered ledger.  The uniqueness rule counts rows
-beyond the first per key as ``rows - count(DISTINCT struct(key))``: the
-struct keeps a null key as a value, and the distinct count runs as a
-partial aggregate keyed by id, so repeated or hot ids collapse before the
-shuffle.  Per-row flags find repeated ids by aggregating the id counts and
+A suite evaluates its row rules in one aggregation and turns the counts
+into an ordered ledger.  The uniqueness rule counts rows beyond the first
+per key with a separate per-key count, a partial aggregate whose shuffle
+carries only each id and its count, so repeated or hot ids collapse
+before the shuffle and no other rule's counts travel with them.  Per-row flags find repeated ids by aggregating the id counts and
 joining back on the id; AQE splits a skewed id partition of that join.
 """
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import count_where, pct, rows, violations
 from riskframe.operators.curate import with_curated
-from riskframe.plans.strategy import bounded_broadcast
+from riskframe.plans.strategy import bounded_broadcast, stack_rows
 from riskframe.sources.schemas import (
     DECLARED_RULES, OPEN_STATUSES, RESULTS, SEVERITIES, STATUSES, DeclaredRules)
 
@@ -96,23 +95,37 @@ CHECK_RULES = (
 SUITES = {"incidents": INCIDENT_RULES, "compliance_checks": CHECK_RULES}
 
 
-def _violation_count(rule: Rule) -> Column:
-    if rule.unique_key is not None:
-        return rows() - F.count_distinct(F.struct(F.col(rule.unique_key)))
-    return violations(rule.ok())
+def repeated_rows(df: DataFrame, key: str, nulls_equal: bool = True) -> DataFrame:
+    """One row, ``_repeats``: rows beyond the first per key value.
+
+    Rows are counted per key in a partial aggregate, so the shuffle carries
+    only each key and its count, and a hot key collapses inside each task.
+    With ``nulls_equal`` null keys form one group; otherwise they are skipped.
+    """
+    keyed = df if nulls_equal else df.where(F.col(key).isNotNull())
+    per_key = keyed.groupBy(F.col(key).alias("_key")).agg(rows().alias("_n"))
+    return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
+                       .alias("_repeats"))
 
 
 def run_suite(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ordered check ledger: position, check, status (PASS/FAIL), violations, detail.
 
-    One aggregate computes every rule's violation count; an empty table
+    Row rules are counted in one aggregate over the scan; each uniqueness
+    rule counts its repeated keys in its own lean aggregate.  An empty table
     passes every check.
     """
-    counts = df.agg(*[_violation_count(r).cast("bigint").alias(f"_v{i}")
-                      for i, r in enumerate(rules)])
+    names = [f"_v{i}" for i in range(len(rules))]
+    parts = [df.agg(*[violations(r.ok()).cast("bigint").alias(names[i])
+                      for i, r in enumerate(rules) if r.unique_key is None])]
+    for i, rule in enumerate(rules):
+        if rule.unique_key is not None:
+            parts.append(repeated_rows(df, rule.unique_key)
+                         .select(F.col("_repeats").alias(names[i])))
+    counts = stack_rows(parts, names)
     entries = []
     for i, rule in enumerate(rules):
-        v = F.col(f"_v{i}")
+        v = F.col(names[i])
         detail = rule.detail(v) if rule.detail else F.lit("")
         entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(rule.label).alias("check"),
                                 F.when(v == 0, "PASS").otherwise("FAIL").alias("status"),
@@ -221,18 +234,23 @@ def constraint_audit(tables: dict[str, DataFrame],
     for spec in declared:
         df = tables[spec.table]
         key = F.col(spec.primary_key)
-        entries = [("pk", spec.primary_key, rows() - F.count_distinct(key))]
-        entries += [("not_null", c, count_where(F.col(c).isNull())) for c in spec.not_null]
+        entries = [("not_null", c, count_where(F.col(c).isNull())) for c in spec.not_null]
         entries += [("check", c, count_where(~F.col(c).isin(list(values))))
                     for c, values in spec.accepted.items()]
         entries += [("check", c, count_where(~F.col(c).between(lo, hi)))
                     for c, (lo, hi) in spec.ranges.items()]
-        counts = df.agg(*[e[2].cast("bigint").alias(f"_v{i}") for i, e in enumerate(entries)])
+        names = ["_pk"] + [f"_v{i}" for i in range(len(entries))]
+        plain = df.agg(count_where(key.isNull()).alias("_null_keys"),
+                       *[e[2].cast("bigint").alias(names[i + 1]) for i, e in enumerate(entries)])
+        counts = stack_rows([plain, repeated_rows(df, spec.primary_key, nulls_equal=False)],
+                            ["_null_keys", "_repeats", *names[1:]]).withColumn(
+            "_pk", (F.col("_null_keys") + F.col("_repeats")).cast("bigint"))
+        rules = [("pk", spec.primary_key)] + [(e[0], e[1]) for e in entries]
         structs = [F.struct(F.lit(spec.table).alias("table_name"), F.lit(rule).alias("rule"),
                             F.lit(column).alias("column_name"),
-                            F.col(f"_v{i}").alias("violations"),
-                            F.when(F.col(f"_v{i}") == 0, "PASS").otherwise("FAIL").alias("status"))
-                   for i, (rule, column, _) in enumerate(entries)]
+                            F.col(names[i]).alias("violations"),
+                            F.when(F.col(names[i]) == 0, "PASS").otherwise("FAIL").alias("status"))
+                   for i, (rule, column) in enumerate(rules)]
         parts.append(counts.select(F.inline(F.array(*structs))))
     out = parts[0]
     for part in parts[1:]:

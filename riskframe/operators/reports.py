@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import count_where, pct, rnd, rows
 from riskframe.operators import kpis, quality
 from riskframe.operators.curate import with_curated
+from riskframe.plans.strategy import stack_rows
 from riskframe.sources.schemas import (
     CURATED_COMPLIANCE_CHECKS, CURATED_INCIDENTS, RESOLVED_STATUSES)
 
@@ -24,14 +25,6 @@ SCORECARD_COLUMNS = ("sla_breach_rate_pct", "total_incidents", "avg_compliance_s
                      "repeat_incident_rate_pct", "avg_resolution_cost_usd")
 
 
-def stack_rows(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Collapse one-row frames with disjoint columns into a single row."""
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
-
-
 def resolved_cost(resolved_statuses: Sequence[str] = RESOLVED_STATUSES) -> Column:
     return F.when(F.col("status").isin(list(resolved_statuses)),
                   F.col("estimated_cost_usd")).cast(kpis.MONEY)

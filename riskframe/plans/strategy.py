@@ -10,7 +10,7 @@ partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
@@ -88,3 +88,14 @@ def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) ->
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         wait(list(futures.values()))
         return {name: f.result() for name, f in futures.items()}
+
+
+def stack_rows(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Collapse one-row frames with disjoint columns into a single row, without a join.
+
+    The frames are stacked and each column keeps its one non-null value.
+    """
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

@@ -27,9 +27,15 @@ def test_slicer_filters_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(department" in plan or "In(department" in plan
 
 
-def test_suite_is_one_scan(spark, data_dir):
+def test_suite_shuffles_only_ids_and_counts(spark, data_dir):
     plan = _plan(catalog.validate_incidents(spark, f"{data_dir}/sf0.001"))
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == 2
+    assert any(line.strip().startswith("+- FileScan parquet [incident_id#")
+               and line.split("[", 1)[1].split("]", 1)[0].count(",") == 0
+               for line in plan.split("\n"))
+    keyed = [line for line in plan.split("\n") if "HashAggregate(keys=[incident_id" in line]
+    assert keyed and all("functions=[partial_count(1)]" in line or "functions=[count(1)]" in line
+                         for line in keyed)
 
 
 def test_cross_filter_is_a_pushed_in_list(spark, data_dir):
