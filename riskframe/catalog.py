@@ -525,3 +525,9 @@ def sla_due_soon(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_finding_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per policy area, the share of checks with a repeat finding, highest first."""
     return workload.repeat_finding_rate(curated_compliance_checks(spark, source_dir))
+
+
+def quarterly_department_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department and quarter: incidents, breach rate, risk index, checks and pass rate."""
+    return model.quarterly_department_scorecard(curated_incidents(spark, source_dir),
+                                                curated_compliance_checks(spark, source_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import measures as M
 from riskframe.functions.expressions import (
-    band_high_good, band_low_good, count_where, month_label, ratio_pct, rows)
+    band_high_good, band_low_good, count_where, month_label, ratio_pct, rnd, rows)
 from riskframe.operators.curate import with_curated
 from riskframe.operators.kpis import incident_type_breakdown
 from riskframe.plans.strategy import bounded_broadcast
@@ -401,3 +401,59 @@ def page_incident_tracker(incidents: DataFrame, statuses: Sequence[str] = TRACKE
             "type_distribution": incident_type_breakdown(sliced),
             "cost_points": resolution_cost_points(sliced)}
 
+
+
+def quarter_of_month(month: Column) -> Column:
+    """Quarter label such as 2024Q1 from a yyyy-MM month label; null stays null."""
+    return F.concat(F.substring(month, 1, 4), F.lit("Q"),
+                    F.ceil(F.substring(month, 6, 2).cast("int") / 3).cast("string"))
+
+
+def quarterly_department_scorecard(incidents: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per department and quarter: incidents, breach rate, risk index, checks and pass rate.
+
+    Incidents fall in the quarter they were created, checks in the quarter
+    they were made.  Each side is aggregated to one row per (department,
+    quarter) before the two are full-joined on null-safe keys, so no row is
+    multiplied; a side with no rows for a pair leaves its columns null.
+    Rates are percentages rounded half away from zero to 2 decimals.
+    """
+    keys = ["department", "quarter"]
+    inc = incidents.groupBy(*keys).agg(
+        rows().alias("total_incidents"),
+        rnd(M.sla_breach_rate(), 2).alias("sla_breach_rate_pct"),
+        rnd(M.risk_index(), 2).alias("risk_index"))
+    chk = (checks.withColumn("quarter", quarter_of_month(F.col("month")))
+           .groupBy(*keys).agg(rows().alias("total_checks"),
+                               rnd(M.pass_rate(), 2).alias("pass_rate_pct"),
+                               rnd(F.avg("score"), 2).alias("avg_compliance_score")))
+    joined = inc.alias("l").join(
+        chk.alias("r"),
+        F.col("l.department").eqNullSafe(F.col("r.department"))
+        & F.col("l.quarter").eqNullSafe(F.col("r.quarter")), "full")
+    return (joined.select(*[F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys],
+                          "total_incidents", "sla_breach_rate_pct", "risk_index",
+                          "total_checks", "pass_rate_pct", "avg_compliance_score")
+            .orderBy(F.asc_nulls_first("quarter"), F.asc_nulls_first("department")))
+
+
+QUARTERLY_DEPARTMENT_SCORECARD_SQL = with_curated(
+    ", i AS (SELECT department, quarter, count(*) AS total_incidents, "
+    "CAST(ROUND(CAST(100.0 * count(*) FILTER (WHERE sla_breached = 1) / count(*) "
+    "AS DECIMAL(30,8)), 2) AS DOUBLE) AS sla_breach_rate_pct, "
+    "CAST(ROUND(CAST(0.4 * avg(severity_score) + 0.3 * (100.0 * count(*) FILTER "
+    "(WHERE sla_breached = 1) / count(*)) + 0.3 * (100.0 * count(*) FILTER "
+    "(WHERE escalated = 1) / count(*)) AS DECIMAL(30,8)), 2) AS DOUBLE) AS risk_index "
+    "FROM ci GROUP BY department, quarter), "
+    "c AS (SELECT department, substr(month, 1, 4) || 'Q' || "
+    "CAST(CAST(ceil(CAST(substr(month, 6, 2) AS INTEGER) / 3.0) AS INTEGER) AS VARCHAR) "
+    "AS quarter, count(*) AS total_checks, "
+    "CAST(ROUND(CAST(100.0 * count(*) FILTER (WHERE result = 'Pass') / count(*) "
+    "AS DECIMAL(30,8)), 2) AS DOUBLE) AS pass_rate_pct, "
+    "CAST(ROUND(CAST(avg(score) AS DECIMAL(30,8)), 2) AS DOUBLE) AS avg_compliance_score "
+    "FROM cc GROUP BY 1, 2) "
+    "SELECT COALESCE(i.department, c.department) AS department, "
+    "COALESCE(i.quarter, c.quarter) AS quarter, total_incidents, sla_breach_rate_pct, "
+    "risk_index, total_checks, pass_rate_pct, avg_compliance_score FROM i FULL OUTER JOIN c "
+    "ON i.department IS NOT DISTINCT FROM c.department AND i.quarter IS NOT DISTINCT FROM "
+    "c.quarter ORDER BY quarter ASC NULLS FIRST, department ASC NULLS FIRST")

@@ -99,3 +99,20 @@ def test_measures_under_filters(raw_incidents):
     assert (row["total_incidents"], row["escalation_rate"]) == (2, 50.0)
     empty = M.evaluate(inc, ["escalation_rate"], filters={"department": ["Legal"]}).first()
     assert empty["escalation_rate"] == 0.0
+
+
+def test_quarterly_scorecard_keeps_one_row_per_pair(raw_incidents, raw_checks):
+    inc = curate_incidents(raw_incidents(
+        [incident("1", department="Risk", created="2024-03-31"),
+         incident("2", department="Risk", created="2024-04-01", escalated=True)]), AS_OF)
+    chk = curate_compliance_checks(raw_checks(
+        [check("a", department="Risk", date="2024-02-10"),
+         check("b", department="HR", date="2024-12-31", result="Fail"),
+         check("c", department="HR", date=None)]), AS_OF)
+    rows = {(r["department"], r["quarter"]): r
+            for r in model.quarterly_department_scorecard(inc, chk).collect()}
+    assert set(rows) == {("Risk", "2024Q1"), ("Risk", "2024Q2"), ("HR", "2024Q4"), ("HR", None)}
+    assert (rows[("Risk", "2024Q1")]["total_incidents"], rows[("Risk", "2024Q1")]["total_checks"]) \
+        == (1, 1)
+    assert rows[("Risk", "2024Q2")]["total_checks"] is None
+    assert rows[("HR", "2024Q4")]["pass_rate_pct"] == 0.0
