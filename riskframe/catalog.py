@@ -500,7 +500,7 @@ def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
                                     run_as_of(spark))
 
 
-# Workload and consistency -----------------------------------------------------
+# Workload, consistency and quarterly views ----------------------------------
 
 def owner_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per owner: incidents, open ones, open and breached ones, breach rate and days to resolve."""
