@@ -4,8 +4,10 @@ A suite evaluates its row rules in one aggregation and turns the counts
 into an ordered ledger.  The uniqueness rule counts rows beyond the first
 per key with a separate per-key count, a partial aggregate whose shuffle
 carries only each id and its count, so repeated or hot ids collapse
-before the shuffle and no other rule's counts travel with them.  Per-row flags find repeated ids by aggregating the id counts and
-joining back on the id; AQE splits a skewed id partition of that join.
+before the shuffle and no other rule's counts travel with them.  Per-row
+flags find repeated ids by aggregating the id counts and joining them back
+on the id: broadcast when the repeated ids are few, otherwise a shuffle
+join where null ids are spread and AQE splits a skewed id partition.
 """
 
 from __future__ import annotations
