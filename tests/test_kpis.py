@@ -116,3 +116,12 @@ def test_null_status_is_closed_but_not_resolved(raw_incidents):
     inc = _curated(raw_incidents, rows)
     assert tuple(kpis.open_closed_ratio(inc).first()) == (1, 2, 0.5)
     assert tuple(kpis.resolution_cost(inc).first()) == (300.0, 300.0, 1)
+
+
+def test_one_in_sixteen_rounds_two_ways(spark):
+    from pyspark.sql import functions as F
+    from riskframe.functions.expressions import pct
+    from riskframe.operators.quality import quality_score
+    row = spark.range(1).select(pct(F.lit(1), F.lit(16), 1).alias("kpi"),
+                                quality_score(F.lit(1), F.lit(16)).alias("quality")).first()
+    assert (row["kpi"], row["quality"]) == (6.3, 6.2)
