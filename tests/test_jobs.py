@@ -154,3 +154,15 @@ def test_etl_from_csv_exports(spark, data_dir, scratch):
         expected["rows_processed"], expected["quality_score"])
     assert (_sorted(etl.read_curated(spark, paths)["pipeline_runs"])
             == _sorted(etl.read_curated(spark, from_parquet)["pipeline_runs"]))
+
+
+def test_command_line_stream_matches_batch(spark, data_dir, scratch, capsys):
+    from riskframe.__main__ import main
+    src = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
+    assert main(["stream", "--source", src, "--root", out]) == 0
+    assert "incident_count" in capsys.readouterr().out
+    stored = refresh.refresh_measures(spark, src, f"{out}/stream", DEFAULT_AS_OF)
+    batch = refresh.monthly_measures(curate.curate_incidents(
+        raw.read_source(spark, src, "incidents"), DEFAULT_AS_OF))
+    assert _sorted(stored) == _sorted(batch)
