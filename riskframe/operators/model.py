@@ -403,6 +403,12 @@ def page_incident_tracker(incidents: DataFrame, statuses: Sequence[str] = TRACKE
 
 
 
+PAGE_INCIDENT_TRACKER_SQL = with_curated(
+    "SELECT incident_id, created_date, incident_type, severity, status, department, region, "
+    "assigned_to, sla_deadline, sla_breached, days_to_resolve, estimated_cost_usd FROM ci "
+    "WHERE status IN ('Open', 'In Progress', 'Escalated')")
+
+
 def quarter_of_month(month: Column) -> Column:
     """Quarter label such as 2024Q1 from a yyyy-MM month label; null stays null."""
     return F.concat(F.substring(month, 1, 4), F.lit("Q"),
