@@ -10,6 +10,8 @@ partitions.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
@@ -25,22 +27,28 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_INLINE_ROWS = 10_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, applied to the context; None if unset."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names, applied to the context.
+
+    A local session without one gets a folder of its own; on a cluster the
+    setting is required, as executors don't share their disks.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        sc.setCheckpointDir(shared)
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir is not set; checkpoints need a shared folder")
+        shared = tempfile.mkdtemp(prefix="checkpoints-")
+    sc.setCheckpointDir(shared)
     return shared
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise ValueError("spark.checkpoint.dir is not set; checkpoints need a shared folder")
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
