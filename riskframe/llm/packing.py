@@ -31,26 +31,51 @@ REMEMBERED_WORDS = 400_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, with repeated words remembered.
+    """Token ids of texts for a tokenizer that ignores case and drops white space.
 
-    No token of such a vocabulary spans white space, so a text's ids are those
-    of its words in a row, and each distinct word is tokenised once.
+    No token of such a vocabulary spans white space or joins letters with
+    punctuation.  So a text's ids are those of its words in a row, each distinct
+    word is tokenised once, and a comma or full stop behind it apart.
     """
 
     def __init__(self, model: str):
         self.model, self.known = Tokenizer.from_str(model), {}
-
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
-            known = self.known
-            new = list({w for w in words if w not in known})
-            for w, e in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False),
-                            strict=True):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-            yield np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        vocabulary = self.model.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.points = {p: self._encode([p])[0] for p in ",."}
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case Latin words: tokenised as one text, cut after each last token."""
+        ids = np.array(self.model.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+        whole = ids.tobytes()
+        return [whole[4 * a:4 * b] for a, b in zip([0, *ends][:-1], ends, strict=True)]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+
+    def ids(self, text: str) -> np.ndarray:
+        # Lower case depends on the neighbours for these, and marks of special tokens have a case.
+        if not ("\u0130" in text or "\u03a3" in text or "<|" in text):
+            text = text.lower()
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        known = self.known
+        new = {w for w in words if w not in known}
+        if new:
+            pointed = [w for w in new if w[-1:] in self.points and w[-2:-1].isalpha()]
+            stems = {w[:-1] for w in pointed}
+            plain = [w for w in new.difference(pointed) | stems if w not in known]
+            latin = [w for w in plain if w.isalpha() and w.islower() and max(w) < "\u0250"]
+            known.update(zip(latin, self._encode_letters(latin), strict=True))
+            other = [w for w in plain if w not in known]
+            known.update(zip(other, self._encode(other), strict=True))
+            for w in pointed:
+                known[w] = known[w[:-1]] + self.points[w[-1]]
+        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
 
 def _pieces(model: str, window: int, end_id: int):
@@ -61,9 +86,8 @@ def _pieces(model: str, window: int, end_id: int):
         tokenizer = WordTokenizer(model)
         for batch in batches:
             out = []
-            texts = (t.as_py() or "" for t in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(texts), strict=True):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), window):
                     part = ids[start:start + window]
                     out.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids)))
