@@ -13,7 +13,7 @@ WINDOW_LINES = 3
 
 def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """(doc_id, pos, high, low): overlapping runs of lines as 128-bit hashes; blank lines don't count."""
-    lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda x: x != "")
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.trim(x)), lambda x: x != "")
     docs = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") >= size)
 
     def window(start):

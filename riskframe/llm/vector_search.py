@@ -198,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS,
     longest = longest or 1.0
     index = materialize(
         nodes.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
-        .groupBy("shard").applyInPandas(
+        .repartition(shards, "shard").groupBy("shard").applyInPandas(
             _index(longest), "shard int, start int, n int, vectors binary, rest binary, "
                              "graph binary, ends binary, ids binary"))
     queries = rows.where(is_query)
@@ -209,7 +209,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS,
                   _pack, "block int, query_ids binary, queries binary"))
     pairs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(
         packed, "block")
-    found = pairs.repartition("shard", "block").mapInArrow(
+    found = pairs.repartition(shards * blocks, "shard", "block").mapInArrow(
         _search(k, beam, longest), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
