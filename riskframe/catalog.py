@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import (
-    curate, insights, kpis, measure_views, model, quality, reports, workload)
+    curate, exports, insights, kpis, measure_views, model, quality, reports, workload)
 from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import run_as_of, work_root
@@ -260,8 +260,9 @@ def page_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_incident_tracker(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tracker's incident list of active incidents."""
-    return model.page_incident_tracker(curated_incidents(spark, source_dir))["incidents"]
+    """The tracker's incident list, type distribution and cost scatter, marked by level."""
+    return model.incident_tracker_rows(
+        model.page_incident_tracker(curated_incidents(spark, source_dir)))
 
 
 # Data quality ----------------------------------------------------------------
@@ -486,11 +487,8 @@ def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the curated tables and register them as SQL views; rows and columns per view."""
-    paths = job_paths(spark, "publish", source_dir)
-    counts = etl.write_curated(spark, _curated_frames(spark, source_dir), paths).collect()
-    return publish.publish_views(spark, {r["table_name"]: paths.curated(r["table_name"])
-                                         for r in counts})
+    """Register the curated tables as SQL views; rows and columns per view."""
+    return publish.publish_views(spark, _curated_frames(spark, source_dir))
 
 
 def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,6 +498,11 @@ def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
                                     run_as_of(spark))
 
 
+def stale_reexports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents exported again with another status, severity or cost: first and last version."""
+    return exports.stale_reexports(spark.read.parquet(f"{source_dir}/incident_exports.parquet"))
+
+
 # Workload, consistency and quarterly views ----------------------------------
 
 def owner_workload(spark: SparkSession, source_dir: str) -> DataFrame:

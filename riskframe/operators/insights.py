@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import measures as M
 from riskframe.functions.expressions import rnd, timestamp_ntz
 from riskframe.operators.curate import with_curated
-from riskframe.plans.strategy import bounded_broadcast, small_lookup
+from riskframe.plans.strategy import bounded_broadcast
 
 RECURRENCE_KEYS = ("department", "incident_type")
 
@@ -54,22 +54,19 @@ def weighted_compliance_score(checks: DataFrame, weights: DataFrame,
                               default_weight: float = 1.0) -> DataFrame:
     """Score per department weighted by policy area; unlisted areas weigh ``default_weight``.
 
-    The weights table is small and keyed by area, so it is inlined as a
-    literal map; a large one is joined instead.
+    Checks are summed up by department and area first, so only that small
+    result meets the weights.  An area listed more than once takes its
+    largest weight.
     """
-    lookup = small_lookup(weights, "policy_area", "weight")
-    if lookup is not None:
-        weight = F.try_element_at(lookup, F.col("policy_area"))
-        weighted = checks.withColumn("_w", F.coalesce(weight, F.lit(default_weight)))
-    else:
-        w = bounded_broadcast(weights.select("policy_area", F.col("weight").alias("_w")))
-        weighted = checks.join(w, on="policy_area", how="left").withColumn(
-            "_w", F.coalesce(F.col("_w"), F.lit(default_weight)))
-    scored = F.col("score").isNotNull()
-    return weighted.groupBy("department").agg(
-        F.count("score").alias("scored_checks"),
-        rnd(F.try_divide(F.sum(F.col("_w") * F.col("score")),
-                         F.sum(F.when(scored, F.col("_w")))), 2).alias("weighted_score"))
+    sums = checks.groupBy("department", "policy_area").agg(
+        F.count("score").alias("_n"), F.sum("score").alias("_sum"))
+    listed = weights.groupBy("policy_area").agg(F.max("weight").alias("_w"))
+    weight = F.coalesce(F.col("_w"), F.lit(default_weight))
+    return sums.join(listed, on="policy_area", how="left").groupBy("department").agg(
+        F.sum("_n").alias("scored_checks"),
+        rnd(F.try_divide(F.sum(weight * F.col("_sum")),
+                         F.sum(F.when(F.col("_n") > 0, weight * F.col("_n")))), 2)
+        .alias("weighted_score"))
 
 
 WEIGHTED_COMPLIANCE_SCORE_SQL = with_curated(

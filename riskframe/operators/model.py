@@ -24,10 +24,6 @@ from riskframe.operators.kpis import incident_type_breakdown
 from riskframe.plans.strategy import bounded_broadcast
 from riskframe.sources.schemas import OPEN_STATUSES, POLICY_AREAS
 
-# Most distinct keys a cross filter inlines as a literal IN list.  Beyond
-# this the filter runs as a semi join instead.
-MAX_INLINE_KEYS = 10_000
-
 
 def _full_join_on(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join of two per-key aggregates; null keys match each other."""
@@ -86,25 +82,15 @@ RELATE_BY_MONTH_SQL = with_curated(
     "ON i.month IS NOT DISTINCT FROM c.month")
 
 
-def cross_filter(target: DataFrame, source: DataFrame, key: str | Sequence[str],
-                 max_inline_keys: int = MAX_INLINE_KEYS) -> DataFrame:
+def cross_filter(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``target`` whose key equals the key of some ``source`` row.
 
-    The source is reduced to its distinct keys with no null part.  For one
-    key column and at most ``max_inline_keys`` values the keys become an IN
-    filter, which Spark pushes into the target's scan and which never
-    shuffles the target.  Otherwise a left semi join keeps each target row
-    at most once, with the key side broadcast when its checked size allows.
+    The source is reduced to its distinct keys with no null part.  A left semi
+    join keeps each target row at most once; the key side is broadcast when its
+    checked size allows, so the target is not shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    distinct = source.select(*keys)
-    for k in keys:
-        distinct = distinct.where(F.col(k).isNotNull())
-    distinct = distinct.distinct()
-    if len(keys) == 1:
-        head = distinct.limit(max_inline_keys + 1).collect()
-        if len(head) <= max_inline_keys:
-            return target.where(F.col(keys[0]).isin([r[0] for r in head]))
+    distinct = source.select(*keys).dropna().distinct()
     return target.join(bounded_broadcast(distinct), on=keys, how="left_semi")
 
 
@@ -380,17 +366,15 @@ PAGE_COMPLIANCE_SQL = _page_sql(
     "month BETWEEN '2024-04' AND '2024-09' AND policy_area IN ('Data Privacy', 'AML', 'KYC')",
     "cc")
 
-TRACKER_STATUSES = OPEN_STATUSES
-
 
-def page_incident_tracker(incidents: DataFrame, statuses: Sequence[str] = TRACKER_STATUSES,
+def page_incident_tracker(incidents: DataFrame, statuses: Sequence[str] = (),
                           regions: Sequence[str] = (), departments: Sequence[str] = ()
                           ) -> dict[str, DataFrame]:
     """Incident tracker datasets under status, region and department slicers.
 
     ``incidents`` is the incident list, ``type_distribution`` the count and
     share per incident type, and ``cost_points`` the resolution-time against
-    cost scatter.  By default the page tracks active (open) incidents.
+    cost scatter.  An empty slicer selects everything.
     """
     sliced = slice_filter(incidents, {"status": statuses, "region": regions,
                                       "department": departments})
@@ -402,11 +386,13 @@ def page_incident_tracker(incidents: DataFrame, statuses: Sequence[str] = TRACKE
             "cost_points": resolution_cost_points(sliced)}
 
 
-
-PAGE_INCIDENT_TRACKER_SQL = with_curated(
-    "SELECT incident_id, created_date, incident_type, severity, status, department, region, "
-    "assigned_to, sla_deadline, sla_breached, days_to_resolve, estimated_cost_usd FROM ci "
-    "WHERE status IN ('Open', 'In Progress', 'Escalated')")
+def incident_tracker_rows(page: dict[str, DataFrame]) -> DataFrame:
+    """The tracker's datasets as one table; ``level`` names the dataset, its columns are filled."""
+    parts = [df.select(F.lit(level).alias("level"), "*") for level, df in page.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def quarter_of_month(month: Column) -> Column:

@@ -285,6 +285,8 @@ CONSTRAINT_AUDIT_SQL = _audit_sql()
 # Per-row flags ---------------------------------------------------------------
 
 NULL_KEY_SPREAD = 1024
+# Columns that the rules read anyway and that differ between rows.
+SPREAD_COLUMNS = ("created_date", "estimated_cost_usd", "check_date", "score")
 
 
 def spread_null_key(key: F.Column, columns: Sequence[str]) -> dict[str, F.Column]:
@@ -315,7 +317,8 @@ def anomaly_flags(df: DataFrame, rules: Sequence[Rule], table_name: str,
                     .where(F.col("_n") > 1)
                     .select(F.lit(False).alias("_null"), F.col(key).alias("_k"),
                             F.lit(True).alias(f"_dup{i}")))
-        flagged = (flagged.withColumns(spread_null_key(F.col(key), df.columns))
+        flagged = (flagged.withColumns(spread_null_key(
+            F.col(key), [c for c in SPREAD_COLUMNS if c in df.columns] or df.columns))
                    .join(bounded_broadcast(repeated), on=["_null", "_k"], how="left")
                    .drop("_null", "_k"))
     names = []

@@ -66,14 +66,14 @@ def table_layout(spark: SparkSession, curated: dict[str, DataFrame], root: str,
     return spark.createDataFrame([tuple(r) for r in counts.collect()], LAYOUT_COUNTS_SCHEMA)
 
 
-def publish_views(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
-    """Register each stored table as a temporary view named for it.
+def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """Register each table as a temporary view; nothing is written, so a view never goes stale.
 
     Returns what each name answers: view_name, row_count and column_count.
     """
     report = []
-    for name, path in stored.items():
-        tables.read_table(spark, path).createOrReplaceTempView(name)
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
         published = spark.table(name)
         report.append((name, published.count(), len(published.columns)))
     return spark.createDataFrame(report, VIEW_SCHEMA)

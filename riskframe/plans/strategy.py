@@ -18,13 +18,12 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 T = TypeVar("T")
 
-# Rows a join side may hold to be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-# Rows a lookup table may hold to be inlined into the plan as literals.
-MAX_INLINE_ROWS = 10_000
+# Bytes a join side may hold to be broadcast to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -52,35 +51,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, with a broadcast hint only if it has at most ``max_rows`` rows.
-
-    Without a shared checkpoint folder the side is left as it is, and AQE
-    chooses the join strategy from the measured size at run time.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    cut = materialize(df)
-    if cut.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cut)
-    return cut
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes of the values of ``df``: texts by their length, anything else as eight bytes."""
+    width = F.lit(0)
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        width += (F.coalesce(F.octet_length(column), F.lit(0)) if isinstance(
+            field.dataType, (StringType, BinaryType)) else F.lit(0)) + F.lit(8)
+    return df.agg(F.sum(width.cast("long"))).first()[0] or 0
 
 
-def small_lookup(df: DataFrame, key: str, value: str, max_rows: int = MAX_INLINE_ROWS):
-    """A literal map column of ``key -> value`` when ``df`` has at most ``max_rows`` rows.
-
-    Returns ``None`` beyond the bound, so the caller joins instead.  The rows
-    are read once, through a bounded ``limit``.
-    """
-    head = df.select(key, value).limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        return None
-    if not head:
-        return F.create_map().cast(f"map<string,{df.schema[value].dataType.simpleString()}>")
-    pairs = []
-    for row in head:
-        pairs += [F.lit(row[0]), F.lit(row[1])]
-    return F.create_map(*pairs)
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` materialised, with a broadcast hint only if it holds at most ``max_bytes``."""
+    cut = materialize(df)
+    return F.broadcast(cut) if stored_bytes(cut) <= max_bytes else cut
 
 
 def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from riskframe.sources.schemas import POLICY_WEIGHTS, SOURCE_BY_NAME
 
@@ -57,8 +57,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
              defaults: Mapping[str, object] | None = None) -> DataFrame:
     """A CSV export with a header, read as text and cast to ``schema`` by name.
 
-    Flags accept True/False text; listed null tokens become null; a column
-    the file lacks takes its declared default, or null when it has none.
+    Text stays as it is, except that CSV cannot tell an empty text from a null:
+    both become null.  In other columns the listed null tokens become null, flags
+    accept True/False text, and a malformed number fails the job.  A column the file lacks takes its declared default, or null when it has none.
     Quoted fields may span lines, which makes Spark read each CSV file in one
     task: land large exports as many files, or as Parquet.
     """
@@ -72,13 +73,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
             cols.append(F.lit(defaults.get(fld.name)).cast(fld.dataType).alias(fld.name))
             continue
         raw = F.col(f"`{fld.name}`")
+        if isinstance(fld.dataType, StringType):
+            cols.append(raw)
+            continue
         value = F.when(~raw.isin(list(null_tokens)), raw)
         if isinstance(fld.dataType, BooleanType):
             value = (F.when(value.isin(list(CSV_TRUE)), F.lit(True))
                      .when(value.isin(list(CSV_FALSE)), F.lit(False)))
         else:
-            if fld.dataType.simpleString() != "string":
-                value = value.try_cast(fld.dataType)
+            value = value.cast(fld.dataType)
         cols.append(value.alias(fld.name))
     return text.select(cols)
 

@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.plans.strategy import materialize
+
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as Parquet at ``path`` and return the number of rows written."""
+    """Write ``df`` as Parquet at ``path`` and return the number of rows written.
+
+    Where a table is to be replaced, ``df`` is first computed in full into the
+    shared checkpoint folder: if that fails, the earlier table is still there.
+    """
+    if mode == "overwrite" and try_read_table(df.sparkSession, path, df.schema) is not None:
+        df = materialize(df)
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:

@@ -61,14 +61,15 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every raw incident file not yet seen and return the monthly measures.
 
-    ``root`` holds the stream's checkpoint and the monthly totals table; use
-    one root per source folder.
+    A match of ``file_glob`` in ``source_dir`` may be a file or a folder of part
+    files.  ``root`` holds the stream's checkpoint and the monthly totals, apart
+    for each ``as_of``; use one root per source folder.
     """
-    root = f"{root}/v{STATE_VERSION}"
-    reader = (spark.readStream.schema(RAW_INCIDENTS).option("pathGlobFilter", file_glob))
+    root = f"{root}/v{STATE_VERSION}/{as_of:%Y%m%dT%H%M%S}"
+    reader = spark.readStream.schema(RAW_INCIDENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(f"{source_dir}/{file_glob}")
     state = monthly_state(curate_incidents(stream, as_of))
     totals_path = f"{root}/monthly_totals"
 

@@ -36,9 +36,15 @@ def test_cross_filter_never_multiplies_rows(raw_incidents, raw_checks):
          check("y", department="risk"), check("z", department=None)]), AS_OF)
     out = model.checks_of_departments_with(inc, chk).collect()
     assert sorted(r["check_id"] for r in out) == ["x", "x"]
-    semi = model.cross_filter(chk, inc.where("severity = 'Critical'"), "department",
-                              max_inline_keys=0).collect()
-    assert sorted(r["check_id"] for r in semi) == ["x", "x"]
+
+
+def test_incident_tracker_delivers_its_three_datasets(raw_incidents):
+    inc = curate_incidents(raw_incidents(
+        [incident("1", status="Open"), incident("2", status="Closed", resolved="2024-03-09"),
+         incident("3", status="Open", department="HR")]), AS_OF)
+    page = model.incident_tracker_rows(model.page_incident_tracker(inc, departments=["Risk"]))
+    levels = [r["level"] for r in page.collect()]
+    assert sorted(levels) == ["cost_points", "incidents", "incidents", "type_distribution"]
 
 
 def test_pages_keep_their_total_row_when_nothing_passes(raw_incidents, raw_checks):

@@ -38,10 +38,14 @@ def test_suite_shuffles_only_ids_and_counts(spark, data_dir):
                          for line in keyed)
 
 
-def test_cross_filter_is_a_pushed_in_list(spark, data_dir):
+def test_cross_filter_does_not_shuffle_the_target(spark, data_dir):
     plan = _plan(catalog.cross_filter(spark, f"{data_dir}/sf0.001"))
-    assert "Join" not in plan
-    assert "In(department" in plan
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_anomaly_flags_do_not_read_descriptions(spark, data_dir):
+    assert "description" not in _plan(catalog.anomaly_flags(spark, f"{data_dir}/sf0.001"))
 
 
 def test_broadcast_only_within_the_checked_bound(spark):
@@ -51,8 +55,8 @@ def test_broadcast_only_within_the_checked_bound(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        within = big.join(bounded_broadcast(small, max_rows=10), "k")
-        beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
+        within = big.join(bounded_broadcast(small, max_bytes=80), "k")
+        beyond = big.join(bounded_broadcast(small, max_bytes=79), "k")
         assert "BroadcastHashJoin" in _plan(within)
         assert "BroadcastHashJoin" not in _plan(beyond)
         assert within.count() == beyond.count() == 10

@@ -29,7 +29,6 @@ PAIRS = {
     "violation_heatmap": model.VIOLATION_HEATMAP_SQL,
     "page_risk_overview": model.PAGE_RISK_OVERVIEW_SQL,
     "page_compliance": model.PAGE_COMPLIANCE_SQL,
-    "page_incident_tracker": model.PAGE_INCIDENT_TRACKER_SQL,
     "validate_incidents": quality.VALIDATE_INCIDENTS_SQL,
     "validate_compliance": quality.VALIDATE_COMPLIANCE_SQL,
     "quality_summary": quality.QUALITY_SUMMARY_SQL,
