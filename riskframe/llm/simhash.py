@@ -169,6 +169,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest doc_id stays."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The documents without near copies: of each group the one with the smallest doc_id stays.
+
+    Rows with the same doc_id stay or go together: they go if each of them has
+    a near copy with a smaller doc_id.  A row without a doc_id has no place in
+    the order and stays.
+    """
+    later = (near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id")
+             .agg(F.max("component_id").alias("first")).where("first < doc_id"))
+    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -97,6 +97,14 @@ def test_leaks_survive_new_numbers_and_names(spark):
     assert got == {(2, 7): 0, (3, 7): 3}
 
 
+def test_first_of_near_copies_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame(
+        [(4, text), (9, text), (9, text), (7, "something else altogether here"), (None, text)],
+        "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in simhash.keep_first(docs).collect()) == ["4", "7", "None"]
+
+
 @pytest.mark.parametrize("operator", [
     substring_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines,
     simhash.near_duplicates, simhash.keep_first])
