@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.words import WHITE_SPACE, RunHash, WordHash, split_words, text_blocks
+from riskframe.plans.strategy import materialize
 
 WINDOW = 8
 # Share of an item's windows that a document must hold.
@@ -106,8 +107,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     for row in items.groupBy(byte.alias("at")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
         bits[row["at"]] = row["bits"]
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
-    found = (docs.select(F.col("doc_id").cast("long"), "text")
-             .mapInArrow(_windows(window, wanted), shape).withColumnRenamed("id", "doc_id"))
+    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _windows(window, wanted), shape).withColumnRenamed("id", "doc_id"))
     pairs = found.join(items, "template")
     held = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_pos").alias("n_held"))
     total = items.groupBy("item_id").agg(F.count("*").alias("n_windows"))
