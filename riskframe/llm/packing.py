@@ -10,14 +10,15 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from riskframe.llm.ranks import gapless_ranks
 from riskframe.plans.strategy import materialize
@@ -28,6 +29,8 @@ END_ID = 2
 UNIT = 16
 # Distinct words that a task remembers with their ids.
 REMEMBERED_WORDS = 400_000
+# Characters of the texts whose new words are tokenised together.
+GROUP_CHARACTERS = 1 << 20
 
 
 class WordTokenizer:
@@ -35,19 +38,27 @@ class WordTokenizer:
 
     No token of such a vocabulary spans white space or joins letters with
     punctuation.  So a text's ids are those of its words in a row, each distinct
-    word is tokenised once, and a comma or full stop behind it apart.
+    word is tokenised once, and punctuation behind it apart.
     """
 
     def __init__(self, model: str):
         self.model, self.known = Tokenizer.from_str(model), {}
+        self.whole = self.model.normalizer, self.model.pre_tokenizer
+        # Lower-case letters need no normalising and are cut at white space alone.
+        self.letters = None, pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.model.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.points = {p: self._encode([p])[0] for p in ",."}
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of lower-case Latin words: tokenised as one text, cut after each last token."""
-        ids = np.array(self.model.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        """Ids of lower-case Latin words: tokenised in long rows, cut after each last token."""
+        rows = [" ".join(words[at:at + 500]) for at in range(0, len(words), 500)]
+        self.model.normalizer, self.model.pre_tokenizer = self.letters
+        encoded = self.model.encode_batch_fast(rows, add_special_tokens=False)
+        self.model.normalizer, self.model.pre_tokenizer = self.whole
+        ids = np.array([i for row in encoded for i in row.ids], "<u4")
         ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
         whole = ids.tobytes()
         return [whole[4 * a:4 * b] for a, b in zip([0, *ends][:-1], ends, strict=True)]
@@ -56,26 +67,43 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
 
-    def ids(self, text: str) -> np.ndarray:
+    def _learn(self, new: set[str]) -> None:
+        known, latin = self.known, {}
+        for word in new:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha() and stem.islower() and max(stem) < "\u0250":
+                latin[word] = stem
+        tails = {word[len(stem):] for word, stem in latin.items()}
+        other = list(new.difference(latin).union(tails).difference(known))
+        known.update(zip(other, self._encode(other), strict=True))
+        stems = list(set(latin.values()).difference(known))
+        known.update(zip(stems, self._encode_letters(stems), strict=True))
+        for word, stem in latin.items():
+            if word != stem:
+                known[word] = known[stem] + known[word[len(stem):]]
+
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; new words of all of them are tokenised together."""
         # Lower case depends on the neighbours for these, and marks of special tokens have a case.
-        if not ("\u0130" in text or "\u03a3" in text or "<|" in text):
-            text = text.lower()
-        words = text.replace("\n", " ").split(" ")
+        texts = [t if "\u0130" in t or "\u03a3" in t or "<|" in t else t.lower() for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        known = self.known
-        new = {w for w in words if w not in known}
-        if new:
-            pointed = [w for w in new if w[-1:] in self.points and w[-2:-1].isalpha()]
-            stems = {w[:-1] for w in pointed}
-            plain = [w for w in new.difference(pointed) | stems if w not in known]
-            latin = [w for w in plain if w.isalpha() and w.islower() and max(w) < "\u0250"]
-            known.update(zip(latin, self._encode_letters(latin), strict=True))
-            other = [w for w in plain if w not in known]
-            known.update(zip(other, self._encode(other), strict=True))
-            for w in pointed:
-                known[w] = known[w[:-1]] + self.points[w[-1]]
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        self._learn(set().union(*split).difference(self.known))
+        for words in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+
+
+def text_groups(texts: Iterable[str], characters: int = GROUP_CHARACTERS) -> Iterator[list[str]]:
+    """Cut a list into runs of about so many characters; a longer text ends its run."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def _pieces(model: str, window: int, end_id: int):
@@ -86,8 +114,10 @@ def _pieces(model: str, window: int, end_id: int):
         tokenizer = WordTokenizer(model)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+            texts = (text.as_py() or "" for text in batch.column(1))
+            encoded = (ids for group in text_groups(texts) for ids in tokenizer.ids(group))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), window):
                     part = ids[start:start + window]
                     out.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids)))

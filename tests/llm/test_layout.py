@@ -40,6 +40,16 @@ def test_ranks_have_no_gaps_across_bins(spark):
     assert {g: sorted(n) == list(range(len(n))) for g, n in got.items()} == {True: True, False: True}
 
 
+def test_word_tokenizer_gives_the_ids_of_whole_texts(tokenizer_file):
+    model = Tokenizer.from_file(tokenizer_file)
+    # Made up: case, accents, contractions, runs of punctuation, special tokens, other scripts.
+    texts = ["", " ", "Don't, I'VE... (x) a,b. end!%", "\u0130, \u0f52, \ufb01x. e\u0301.", "\u01c5 \xdf \xaa.",
+             "a<|endoftext|> b<|endoftext|", "\u65e5\u672c, x\u3002", "3.5km 12% snake_case_ --", "a\tb\n\nc\xa0d"]
+    words = packing.WordTokenizer(open(tokenizer_file, encoding="utf-8").read())
+    for text, ids in zip(texts, words.ids(texts), strict=True):
+        assert ids.tolist() == model.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_round_trip(spark, tokenizer_file):
     model = Tokenizer.from_file(tokenizer_file)
     texts = [None, "", "Don't stop, it's 3.5 km.", "İx ΑΣ <|endoftext|> 日本。", "word " * 9000,
