@@ -14,6 +14,7 @@ under :func:`riskframe.session.work_root`.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from riskframe.operators import (
     curate, exports, insights, kpis, measure_views, model, quality, reports, workload)
 from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
+from riskframe.plans.strategy import run_concurrently
 from riskframe.session import run_as_of, work_root
 from riskframe.sources import raw, tables
 from riskframe.sources.schemas import SOURCE_BY_NAME
@@ -375,10 +377,18 @@ def report_department_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fifteen KPI cards of the executive page."""
-    return reports.executive_summary(curated_incidents(spark, source_dir),
+    """The fifteen KPI cards of the executive page.
+
+    The page's other two datasets are stored beside them, as the tables
+    kpi_monthly_trend and department_ranking in the job's folder.
+    """
+    page = reports.executive_summary(curated_incidents(spark, source_dir),
                                      curated_compliance_checks(spark, source_dir),
-                                     curated_pipeline_runs(spark, source_dir))["cards"]
+                                     curated_pipeline_runs(spark, source_dir))
+    root = job_paths(spark, "executive_page", source_dir).root
+    run_concurrently({name: partial(tables.write_counted, page[name], f"{root}/{name}")
+                      for name in ("kpi_monthly_trend", "department_ranking")})
+    return page["cards"]
 
 
 # Derived analyses ------------------------------------------------------------

@@ -1,4 +1,5 @@
 from builders import AS_OF, THREE, incident, run
+from riskframe import catalog
 from riskframe.operators import reports
 from riskframe.operators.curate import (
     curate_compliance_checks, curate_incidents, curate_pipeline_runs)
@@ -42,3 +43,18 @@ def test_extracts_keep_every_row_and_column(raw_incidents):
     inc = curate_incidents(raw_incidents(rows), AS_OF)
     out = reports.incident_extract(inc)
     assert out.count() == 6 and len(out.columns) == 21
+
+
+def test_executive_page_stores_trend_and_ranking(spark, raw_incidents, raw_checks, raw_runs,
+                                                 tmp_path):
+    rows = [incident(incident_id=f"i{n}", department=d, severity=s)
+            for n, (d, s) in enumerate([("HR", "High"), ("Legal", "High"), ("Risk", "Low")])]
+    for name, table in (("incidents", raw_incidents(rows)), ("compliance_checks", raw_checks([])),
+                        ("pipeline_runs", raw_runs([run("r1")]))):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert catalog.page_executive_summary(spark, str(tmp_path)).count() == 15
+    root = catalog.job_paths(spark, "executive_page", str(tmp_path)).root
+    ranking = spark.read.parquet(f"{root}/department_ranking")
+    assert {r.department: r["rank"] for r in ranking.collect()} == {"HR": 1, "Legal": 1, "Risk": 3}
+    trend = spark.read.parquet(f"{root}/kpi_monthly_trend")
+    assert trend.collect() == catalog.kpi_monthly_trend(spark, str(tmp_path)).collect()
