@@ -1,9 +1,9 @@
 """Find benchmark questions in a corpus, also when their numbers and names were changed.
 
 Numbers, names and units become typed placeholders, so a re-parameterised
-question keeps its template.  Windows of the templates are joined by hash, and
-a match counts only if every value of the question turned into one value
-throughout the document's version.
+question keeps its template.  Windows of the templates, and of the words
+themselves without case, are joined by hash, and a match counts only if every
+value of the question turned into one value throughout the document's version.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import WHITE_SPACE, RunHash, WordHash, split_words, text_blocks
+from riskframe.llm.words import (
+    WHITE_SPACE, RunHash, WordHash, Words, split_words, text_blocks)
 from riskframe.plans.strategy import materialize
 
 WINDOW = 8
@@ -35,51 +36,81 @@ _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _SEPARATOR = WHITE_SPACE | ((_BYTES < 128) & ~_LETTER & ~_DIGIT & (_BYTES != 46) & (_BYTES != 44))
 _FOLD = np.where(_LETTER, _BYTES | 32, np.where((_BYTES == 46) | (_BYTES == 44), 0, _BYTES))
 NUMBER, NAME, UNIT = 1, 2, 3
+# Keeps hashes of the words themselves apart from those of templates.
+EXACT = np.uint64(0x9E3779B97F4A7C15)
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray, window: int
-                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, position, hash, slot marks, slot values) of windows that are at least half plain words."""
-    hasher, runs = WordHash(23, _FOLD), RunHash(29)
-    words = split_words(data, offsets, _SEPARATOR)
-    values = hasher.words(data, words)
+def split_text(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words without punctuation; points and commas count only within a number."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    number = np.zeros(len(data), bool)
+    number[1:-1] = _DIGIT[data[:-2]] & _DIGIT[data[2:]]
+    blank = ((data == 46) | (data == 44)) & ~(number & ~edge[:-1] & ~edge[1:])
+    # Signs of Latin-1 but for the letters among them, then curly quotes, dashes and the like.
+    at = np.flatnonzero(data[:-1] == 0xC2)
+    at = at[~np.isin(data[at + 1], [0xAA, 0xB5, 0xBA])]
+    blank[at] = blank[at + 1] = True
+    at = np.flatnonzero(data[:-2] == 0xE2)
+    at = at[data[at + 1] == 0x80]
+    blank[at] = blank[at + 1] = blank[at + 2] = True
+    return split_words(np.where(blank, np.uint8(32), data), offsets, _SEPARATOR)
+
+
+def _word_kinds(data: np.ndarray, words: Words, values: np.ndarray, units: np.ndarray
+                ) -> np.ndarray:
+    """NUMBER, UNIT or NAME for words that may change, 0 for plain ones."""
     first = data[words.starts]
-    units = "\n".join(UNITS).encode()
-    unit_bytes = np.frombuffer(units, np.uint8)
-    units = hasher.words(unit_bytes, split_words(unit_bytes, np.array([0, len(units)]), _SEPARATOR))
     # A capital starts a name; so do the two-byte capitals of Latin-1.
     second = data[np.minimum(words.starts + 1, len(data) - 1)] if len(data) else first
     capital = (_LETTER[first] & (first < 97)) | ((first == 0xC3) & (second < 0x9F))
-    kind = np.select([_DIGIT[first], np.isin(values, units), capital], [NUMBER, UNIT, NAME], 0)
-    template = np.where(kind > 0, kind.astype(np.uint64), values)
-    starts = words.windows(window)
-    slots = np.concatenate([[0], np.cumsum(kind > 0)])
-    starts = starts[2 * (slots[starts + window] - slots[starts]) <= window]
-    rows = words.rows()[starts]
-    spans = starts[:, None] + np.arange(window)
-    return (rows, starts - words.first[rows], runs.runs(template, starts, starts + window),
-            kind[spans] > 0, values[spans])
+    return np.select([_DIGIT[first], np.isin(values, units), capital], [NUMBER, UNIT, NAME], 0)
 
 
 def _windows(window: int, wanted=None):
-    """Template windows of a batch; ``wanted`` is a bit set of the hashes worth keeping."""
+    """Windows of a batch of (id, text, text in lower case), as they are and as templates.
+
+    ``exact`` marks windows of the words themselves, ``typed`` the places that
+    have a template too.  ``wanted`` is a bit set of the hashes worth keeping.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, runs = WordHash(23, _FOLD), RunHash(29)
+        names = np.frombuffer("\n".join(UNITS).encode(), np.uint8)
+        units = hasher.words(names, split_text(names, np.array([0, len(names)])))
         for batch in batches:
             ids = batch.column(0)
             for row, data, offsets in text_blocks(batch.column(1), 1 << 18):
-                rows, pos, hashes, marks, values = template_windows(data, offsets, window)
+                _, lower, lower_offsets = next(text_blocks(
+                    batch.column(2).slice(row, len(offsets) - 1), 1 << 62))
+                words = split_text(lower, lower_offsets)
+                values = hasher.words(lower, words)
+                kind = _word_kinds(data, split_text(data, offsets), values, units)
+                starts = words.windows(window)
+                slots = np.concatenate([[0], np.cumsum(kind > 0)])
+                typed = 2 * (slots[starts + window] - slots[starts]) <= window
+                template = np.where(kind > 0, kind.astype(np.uint64), values)
+                hashes = np.concatenate([
+                    runs.runs(values, starts, starts + window) ^ EXACT,
+                    runs.runs(template, starts[typed], starts[typed] + window)])
+                exact = np.arange(len(hashes)) < len(starts)
+                starts = np.concatenate([starts, starts[typed]])
+                typed = np.concatenate([typed, np.ones(len(starts) - len(typed), bool)])
                 if wanted is not None:
                     at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                     keep = np.flatnonzero((wanted.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
-                    rows, pos, hashes = rows[keep], pos[keep], hashes[keep]
-                    marks, values = marks[keep], values[keep]
+                    starts, hashes = starts[keep], hashes[keep]
+                    exact, typed = exact[keep], typed[keep]
+                rows = words.rows()[starts]
+                spans = starts[:, None] + np.arange(window)
+                marks = kind[spans] > 0
                 slots = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(marks.sum(1))]).astype(np.int32),
-                    pa.array(values[marks].view(np.int64), pa.int64()))
+                    pa.array(values[spans][marks].view(np.int64), pa.int64()))
                 yield pa.record_batch([ids.take(pa.array(row + rows)),
-                                       pa.array(pos.astype(np.int32), pa.int32()),
-                                       pa.array(hashes.view(np.int64), pa.int64()), slots],
-                                      ["id", "pos", "template", "slots"])
+                                       pa.array((starts - words.first[rows]).astype(np.int32)),
+                                       pa.array(hashes.view(np.int64)), pa.array(exact),
+                                       pa.array(typed), slots],
+                                      ["id", "pos", "hash", "exact", "typed", "slots"])
     return find
 
 
@@ -87,41 +118,51 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: doc_id, item_id, coverage, n_changed.
 
-    Texts are compared word by word without case and punctuation; words that
-    start with a digit or a capital, and units of measurement, are slots.  A
-    document holds an item if it has at least ``coverage`` of the item's
-    windows of ``window`` words, at one place or several, and each slot value of
-    the item became a single value there; ``n_changed`` counts the values that
-    differ.  Windows with more slots than plain words say too little and don't
-    count, and an item without any window is never found.  Null and empty texts
-    match nothing.  Other columns are ignored.
+    Texts are compared word by word without case and punctuation.  Words that
+    start with a digit or a capital, and units of measurement, are slots: they
+    may also have changed, if the document writes names with a capital as the
+    item does.  A document holds an item if it has at least ``coverage`` of the
+    item's windows of ``window`` words, at one place or several, and each slot
+    value of the item became a single value there; ``n_changed`` counts the
+    values that differ.  Windows with more slots than plain words say too little
+    once their slots change, so they count only word for word.  The coverage is
+    the larger share of all windows held word for word and of the others held
+    either way.  An item of fewer words than a window is never found.  Null and
+    empty texts match nothing.  Other columns are ignored.
     """
-    shape = "id long, pos int, template long, slots array<long>"
-    items = (benchmark.select(F.col("item_id").cast("long"), "text")
-             .mapInArrow(_windows(window), shape)
-             .select(F.col("id").alias("item_id"), F.col("pos").alias("item_pos"), "template",
-                     F.col("slots").alias("item_slots")))
+    shape = "id long, pos int, hash long, exact boolean, typed boolean, slots array<long>"
+    items = materialize(
+        benchmark.select(F.col("item_id").cast("long"), "text", F.lower("text").alias("lower"))
+        .mapInArrow(_windows(window), shape)
+        .withColumnsRenamed({"id": "item_id", "pos": "item_pos", "slots": "item_slots"}))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    byte = F.shiftright(F.col("template").bitwiseAND(FILTER_BITS - 1), 3)
-    bit = F.call_function("shiftleft", F.lit(1), F.col("template").bitwiseAND(7).cast("int"))
+    byte = F.shiftright(F.col("hash").bitwiseAND(FILTER_BITS - 1), 3)
+    bit = F.call_function("shiftleft", F.lit(1), F.col("hash").bitwiseAND(7).cast("int"))
     for row in items.groupBy(byte.alias("at")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
         bits[row["at"]] = row["bits"]
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
-    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _windows(window, wanted), shape).withColumnRenamed("id", "doc_id"))
-    pairs = found.join(items, "template")
-    held = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_pos").alias("n_held"))
-    total = items.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-    held = held.join(total, "item_id").withColumn("coverage", F.col("n_held") / F.col("n_windows"))
+    found = materialize(
+        docs.select(F.col("doc_id").cast("long"), "text", F.lower("text").alias("lower"))
+        .mapInArrow(_windows(window, wanted), shape)
+        .select(F.col("id").alias("doc_id"), "pos", "hash", "slots"))
+    pairs = found.join(items, "hash").withColumn(
+        "slots", F.when(F.col("exact"), F.col("item_slots")).otherwise(F.col("slots")))
+    place = ["doc_id", "item_id"]
+    held = (pairs.groupBy(*place, "item_pos")
+            .agg(F.bool_or("exact").alias("exact"), F.bool_or("typed").alias("typed"))
+            .groupBy(*place)
+            .agg(F.count_if("exact").alias("exact"), F.count_if("typed").alias("typed")))
+    total = items.groupBy("item_id").agg(F.count_if("exact").alias("n_exact"),
+                                         F.count_if(~F.col("exact")).alias("n_typed"))
+    held = held.join(total, "item_id").withColumn("coverage", F.greatest(
+        F.try_divide("exact", "n_exact"), F.try_divide("typed", "n_typed")))
     held = held.where(F.col("coverage") >= coverage)
-    values = (pairs.select("doc_id", "item_id",
-                           F.inline(F.arrays_zip(F.col("item_slots").alias("was"),
-                                                 F.col("slots").alias("now"))))
-              .groupBy("doc_id", "item_id", "was")
+    values = (pairs.select(*place, F.inline(F.arrays_zip(F.col("item_slots").alias("was"),
+                                                         F.col("slots").alias("now"))))
+              .groupBy(*place, "was")
               .agg(F.min("now").alias("low"), F.max("now").alias("high"))
-              .groupBy("doc_id", "item_id")
+              .groupBy(*place)
               .agg(F.max(F.col("low") != F.col("high")).alias("mixed"),
                    F.count_if((F.col("low") != F.col("was"))).alias("n_changed")))
-    return held.join(values, ["doc_id", "item_id"], "left").where(
-        "NOT coalesce(mixed, false)").select(
+    return held.join(values, place, "left").where("NOT coalesce(mixed, false)").select(
         "doc_id", "item_id", "coverage", F.coalesce("n_changed", F.lit(0)).alias("n_changed"))

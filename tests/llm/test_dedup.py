@@ -97,6 +97,17 @@ def test_leaks_survive_new_numbers_and_names(spark):
     assert got == {(2, 7): 0, (3, 7): 3}
 
 
+def test_leaks_in_another_letter_case(spark):
+    question = ("When Émile meets Anna in Rome, the two of them walk to the river and count "
+                "12 boats, then Anna asks how many boats Émile saw.")
+    names = "Anna Berta Carl Dora Emil Frida Gustav Hanna Ida"
+    docs = _docs(spark, [question.upper(), f"so: {question.lower()}", f"“{names.lower()}”", "Anna"])
+    items = spark.createDataFrame([(1, question), (2, names)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, r.n_changed)
+           for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {(0, 1): (1, 0), (1, 1): (1, 0), (2, 2): (1, 0)}
+
+
 def test_first_of_near_copies_stays(spark):
     text = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
