@@ -3,7 +3,7 @@
 Numbers, names and units become typed placeholders, so a re-parameterised
 question keeps its template.  Windows of the templates, and of the words
 themselves without case, are joined by hash, and a match counts only if every
-value of the question turned into one value throughout the document's version.
+value of the question turned into one value throughout one version of it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.words import (
@@ -114,6 +114,26 @@ def _windows(window: int, wanted=None):
     return find
 
 
+def _places(window: int) -> Column:
+    """The places in a document that a matching window may belong to, as (kind, number).
+
+    Windows of one occurrence share the distance between their positions in the
+    document and in the item.  Words put in or left out shift it, so half
+    overlapping bands of distances, half as wide as the item is long, count as
+    places too; the next copy of the item lies further off.  The last two places
+    are the whole document, with all windows and with those of templates.
+    """
+    shift = F.col("pos") - F.col("item_pos")
+    half = F.ceil((F.col("n_exact") + window - 1) / 4)
+    band = F.floor(shift / half)
+    places = [(0, shift), (1, band - F.pmod(band, F.lit(2))),
+              (1, band - F.pmod(band + 1, F.lit(2))), (2, F.lit(0)),
+              (3, F.when(~F.col("exact"), 0))]
+    return F.filter(
+        F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+                  for kind, number in places)), lambda p: p["number"].isNotNull())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: doc_id, item_id, coverage, n_changed.
@@ -122,9 +142,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     start with a digit or a capital, and units of measurement, are slots: they
     may also have changed, if the document writes names with a capital as the
     item does.  A document holds an item if it has at least ``coverage`` of the
-    item's windows of ``window`` words, at one place or several, and each slot
-    value of the item became a single value there; ``n_changed`` counts the
-    values that differ.  Windows with more slots than plain words say too little
+    item's windows of ``window`` words, and each slot value of the item became a
+    single value there; ``n_changed`` counts the values that differ.  This is
+    judged for every occurrence, also with some words more or fewer in between,
+    and for the whole document, which may hold an item in pieces; the one with
+    the largest coverage and then the fewest changes is returned.  Windows with more slots than plain words say too little
     once their slots change, so they count only word for word.  The coverage is
     the larger share of all windows held word for word and of the others held
     either way.  An item of fewer words than a window is never found.  Null and
@@ -145,15 +167,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         docs.select(F.col("doc_id").cast("long"), "text", F.lower("text").alias("lower"))
         .mapInArrow(_windows(window, wanted), shape)
         .select(F.col("id").alias("doc_id"), "pos", "hash", "slots"))
-    pairs = found.join(items, "hash").withColumn(
+    total = items.groupBy("item_id").agg(F.count_if("exact").alias("n_exact"),
+                                         F.count_if(~F.col("exact")).alias("n_typed"))
+    pairs = found.join(items, "hash").join(total, "item_id").withColumn(
         "slots", F.when(F.col("exact"), F.col("item_slots")).otherwise(F.col("slots")))
-    place = ["doc_id", "item_id"]
+    pairs = pairs.withColumn("place", F.explode(_places(window)))
+    place = ["doc_id", "item_id", "place"]
     held = (pairs.groupBy(*place, "item_pos")
             .agg(F.bool_or("exact").alias("exact"), F.bool_or("typed").alias("typed"))
             .groupBy(*place)
             .agg(F.count_if("exact").alias("exact"), F.count_if("typed").alias("typed")))
-    total = items.groupBy("item_id").agg(F.count_if("exact").alias("n_exact"),
-                                         F.count_if(~F.col("exact")).alias("n_typed"))
     held = held.join(total, "item_id").withColumn("coverage", F.greatest(
         F.try_divide("exact", "n_exact"), F.try_divide("typed", "n_typed")))
     held = held.where(F.col("coverage") >= coverage)
@@ -164,5 +187,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
               .groupBy(*place)
               .agg(F.max(F.col("low") != F.col("high")).alias("mixed"),
                    F.count_if((F.col("low") != F.col("was"))).alias("n_changed")))
-    return held.join(values, place, "left").where("NOT coalesce(mixed, false)").select(
-        "doc_id", "item_id", "coverage", F.coalesce("n_changed", F.lit(0)).alias("n_changed"))
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"),
+                          F.coalesce("n_changed", F.lit(0)).alias("n_changed")))
+    return (held.join(values, place, "left").where("NOT coalesce(mixed, false)")
+            .groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.rank")).alias("coverage"), "best.n_changed"))

@@ -108,6 +108,23 @@ def test_leaks_in_another_letter_case(spark):
     assert got == {(0, 1): (1, 0), (1, 1): (1, 0), (2, 2): (1, 0)}
 
 
+def test_leaks_among_other_versions(spark):
+    question = ("if Anna buys 12 apples at the market and gives 5 of them to her brother Tom how many "
+                "apples does Anna still have when she comes home")
+    asked = [question.replace("Anna", a).replace("12", str(n)).replace("5", str(n - 9))
+             for n, a in enumerate(["Maria", "Ida", "Eva"], 21)]
+    longer = [q.replace("market and", "market in the old town and") for q in asked]
+    half = question.replace("Anna", "Maria", 1)
+    docs = _docs(spark, [" ".join([asked[0], question, asked[1]]), " ".join(asked),
+                         " ".join(longer), " ".join([half, half])])
+    items = spark.createDataFrame([(i, q) for i, q in enumerate([question, *asked])],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_changed
+           for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {(0, 0): 0, (0, 1): 0, (0, 2): 0, (0, 3): 3,
+                   **{(doc, i): 3 * (i == 0) for doc in (1, 2) for i in range(4)}}
+
+
 def test_first_of_near_copies_stays(spark):
     text = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
