@@ -8,7 +8,7 @@ value of the question turned into one value throughout one version of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +67,13 @@ def _word_kinds(data: np.ndarray, words: Words, values: np.ndarray, units: np.nd
     return np.select([_DIGIT[first], np.isin(values, units), capital], [NUMBER, UNIT, NAME], 0)
 
 
-def _windows(window: int, wanted=None):
+def _windows(window: int, wanted=None, lengths: Sequence[int] = ()):
     """Windows of a batch of (id, text, text in lower case), as they are and as templates.
 
     ``exact`` marks windows of the words themselves, ``typed`` the places that
-    have a template too.  ``wanted`` is a bit set of the hashes worth keeping.
+    have a template too.  Without ``wanted``, a bit set of the hashes worth
+    keeping, a text shorter than a window is a window of its own; with it, so are
+    runs of as many words as ``lengths`` names, once for each text.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, runs = WordHash(23, _FOLD), RunHash(29)
@@ -89,28 +91,47 @@ def _windows(window: int, wanted=None):
                 slots = np.concatenate([[0], np.cumsum(kind > 0)])
                 typed = 2 * (slots[starts + window] - slots[starts]) <= window
                 template = np.where(kind > 0, kind.astype(np.uint64), values)
+                if wanted is None:
+                    size = np.diff(words.first)
+                    short = words.first[:-1][(size > 0) & (size < window)]
+                    sizes = size[(size > 0) & (size < window)]
+                else:
+                    parts = [words.windows(n) for n in lengths]
+                    short = np.concatenate([starts[:0], *parts])
+                    sizes = np.repeat(np.array(lengths, np.int64), [len(part) for part in parts])
                 hashes = np.concatenate([
+                    runs.runs(template, starts[typed], starts[typed] + window),
                     runs.runs(values, starts, starts + window) ^ EXACT,
-                    runs.runs(template, starts[typed], starts[typed] + window)])
-                exact = np.arange(len(hashes)) < len(starts)
-                starts = np.concatenate([starts, starts[typed]])
-                typed = np.concatenate([typed, np.ones(len(starts) - len(typed), bool)])
+                    runs.runs(values, short, short + sizes) ^ EXACT])
+                exact = np.arange(len(hashes)) >= typed.sum()
+                whole = np.arange(len(hashes)) >= typed.sum() + len(starts)
+                starts, typed = (np.concatenate([starts[typed], starts, short]),
+                                 np.concatenate([typed[typed], typed, np.zeros(len(short), bool)]))
                 if wanted is not None:
                     at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                     keep = np.flatnonzero((wanted.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
+                    order = np.lexsort((hashes[keep], words.rows()[starts[keep]], whole[keep]))
+                    keep = keep[order]
+                    rows = words.rows()[starts[keep]]
+                    again = np.zeros(len(keep), bool)
+                    again[1:] = (whole[keep][1:] & whole[keep][:-1] & (rows[1:] == rows[:-1])
+                                 & (hashes[keep][1:] == hashes[keep][:-1]))
+                    keep = keep[~again]
                     starts, hashes = starts[keep], hashes[keep]
-                    exact, typed = exact[keep], typed[keep]
+                    exact, typed, whole = exact[keep], typed[keep], whole[keep]
                 rows = words.rows()[starts]
-                spans = starts[:, None] + np.arange(window)
-                marks = kind[spans] > 0
+                # Texts held as a whole have no changed values to compare.
+                spans = np.where(whole[:, None], 0, starts[:, None] + np.arange(window))
+                marks = (kind[spans] > 0) & ~whole[:, None]
                 slots = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(marks.sum(1))]).astype(np.int32),
                     pa.array(values[spans][marks].view(np.int64), pa.int64()))
                 yield pa.record_batch([ids.take(pa.array(row + rows)),
                                        pa.array((starts - words.first[rows]).astype(np.int32)),
                                        pa.array(hashes.view(np.int64)), pa.array(exact),
-                                       pa.array(typed), slots],
-                                      ["id", "pos", "hash", "exact", "typed", "slots"])
+                                       pa.array(typed), slots,
+                                       pa.array(np.diff(words.first)[rows].astype(np.int32))],
+                                      ["id", "pos", "hash", "exact", "typed", "slots", "n_words"])
     return find
 
 
@@ -146,13 +167,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     single value there; ``n_changed`` counts the values that differ.  This is
     judged for every occurrence, also with some words more or fewer in between,
     and for the whole document, which may hold an item in pieces; the one with
-    the largest coverage and then the fewest changes is returned.  Windows with more slots than plain words say too little
-    once their slots change, so they count only word for word.  The coverage is
-    the larger share of all windows held word for word and of the others held
-    either way.  An item of fewer words than a window is never found.  Null and
-    empty texts match nothing.  Other columns are ignored.
+    the largest coverage and then the fewest changes is returned.
+
+    Windows with more slots than plain words say too little once their slots
+    change, so they count only word for word.  The coverage is the larger share
+    of all windows held word for word and of the others held either way.  An item
+    of fewer words than a window is held where all its words stand in order, even
+    if it is a single word.  Null and empty texts match nothing.  Other columns
+    are ignored.
     """
-    shape = "id long, pos int, hash long, exact boolean, typed boolean, slots array<long>"
+    shape = ("id long, pos int, hash long, exact boolean, typed boolean, slots array<long>, "
+             "n_words int")
     items = materialize(
         benchmark.select(F.col("item_id").cast("long"), "text", F.lower("text").alias("lower"))
         .mapInArrow(_windows(window), shape)
@@ -162,10 +187,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     bit = F.call_function("shiftleft", F.lit(1), F.col("hash").bitwiseAND(7).cast("int"))
     for row in items.groupBy(byte.alias("at")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
         bits[row["at"]] = row["bits"]
+    lengths = [row["n_words"] for row in
+               items.where(F.col("n_words") < window).select("n_words").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
     found = materialize(
         docs.select(F.col("doc_id").cast("long"), "text", F.lower("text").alias("lower"))
-        .mapInArrow(_windows(window, wanted), shape)
+        .mapInArrow(_windows(window, wanted, lengths), shape)
         .select(F.col("id").alias("doc_id"), "pos", "hash", "slots"))
     total = items.groupBy("item_id").agg(F.count_if("exact").alias("n_exact"),
                                          F.count_if(~F.col("exact")).alias("n_typed"))

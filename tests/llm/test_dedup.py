@@ -125,6 +125,18 @@ def test_leaks_among_other_versions(spark):
                    **{(doc, i): 3 * (i == 0) for doc in (1, 2) for i in range(4)}}
 
 
+def test_leaks_of_short_items(spark):
+    items = spark.createDataFrame(
+        [(1, "Who wrote Hamlet?"), (2, "What is 12 + 30 - 7?"), (3, "Rome"), (4, " ... "),
+         (5, "12 + 30 + 41 + 55 + 16 + 27 + 38 + 49 + 50 = 318")], "item_id long, text string")
+    docs = _docs(spark, ["He asked: “who wrote Hamlet”, and again: who wrote hamlet. Rome, Rome!",
+                         "what is 12 + 30 - 7", "What is 13 + 30 - 7? Who also wrote Hamlet?",
+                         "so 12 + 30 + 41 + 55 + 16 + 27 + 38 + 49 + 50 = 318.", "Romeo", "", None])
+    got = sorted((r.doc_id, r.item_id, r.coverage, r.n_changed)
+                 for r in decontaminate.find_leaks(docs, items).collect())
+    assert got == [(0, 1, 1, 0), (0, 3, 1, 0), (1, 2, 1, 0), (3, 5, 1, 0)]
+
+
 def test_first_of_near_copies_stays(spark):
     text = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
