@@ -1,6 +1,7 @@
 """Quality selection, licence scan, page text and vector search on rows invented for the tests."""
 
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -43,6 +44,19 @@ def test_license_notices(spark):
         (1, 1, "MIT"), (5, 0, "GPL-2.0")}
 
 
+def test_license_texts_over_lines(spark):
+    texts = {name: text for name, text in license_scan.TEXTS}
+    rows = [(name, "Copyright 2020 Some Body\n\n" + "\n".join(textwrap.wrap(text, 72)))
+            for name, text in texts.items()]
+    rows += [("one line", "Some Tool. Released under the MIT License. It draws maps of rivers and "
+                          "towns, and was licensed under the Apache License, Version 2.0 before."),
+             ("prose", "the software and the license of the driver, to the extent of the law " * 40)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"))
+    got = sorted((r.doc_id, r.line, r.license) for r in found.collect())
+    assert got == sorted([(name, 2, name) for name in texts]
+                         + [("one line", 0, "MIT"), ("one line", 0, "Apache-2.0")])
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body>
 <nav><ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul></nav>
 <article><h1>Tea &amp; cake</h1><p>First <b>part</b>
