@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (
-    decontaminate, html_text, license_scan, line_dedup, packing, quality, sharding, simhash,
-    substring_dedup, vector_search)
+    decontaminate, fill_in_middle, html_text, license_scan, line_dedup, packing, quality, sharding,
+    simhash, substring_dedup, url_filter, vector_codes, vector_search)
+from riskframe.plans.strategy import bounded_broadcast
 
 SHARDS = 40
+# Hosts, or sections of hosts, that are allowed or blocked with all their subdomains.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -82,3 +87,29 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_read(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its address or the links of its host."""
+    return url_filter.judge_urls(_read(spark, source_dir, "pages"), URL_RULES)
+
+
+def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight-byte code of every vector, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.compress_vectors(_read(spark, source_dir, "embeddings"))
+    by_label = bounded_broadcast(codes.groupBy(F.col("label").alias("of_label")).agg(
+        F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def middles_moved(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document rewritten for fill-in-the-middle training, and of its way back."""
+    moved = fill_in_middle.move_middles(_read(spark, source_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256)
+        .alias("restored_sha256"))
