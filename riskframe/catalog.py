@@ -14,16 +14,14 @@ under :func:`riskframe.session.work_root`.
 from __future__ import annotations
 
 import hashlib
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import (
-    curate, exports, insights, kpis, measure_views, model, quality, reports, workload)
-from riskframe.plans import etl, publish
+    curate, exports, history, insights, kpis, measure_views, model, quality, reports, workload)
+from riskframe.plans import clean, etl, merge, publish
 from riskframe.plans import report as report_plan
-from riskframe.plans.strategy import run_concurrently
 from riskframe.session import run_as_of, work_root
 from riskframe.sources import raw, tables
 from riskframe.sources.schemas import SOURCE_BY_NAME
@@ -386,8 +384,8 @@ def page_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                                      curated_compliance_checks(spark, source_dir),
                                      curated_pipeline_runs(spark, source_dir))
     root = job_paths(spark, "executive_page", source_dir).root
-    run_concurrently({name: partial(tables.write_counted, page[name], f"{root}/{name}")
-                      for name in ("kpi_monthly_trend", "department_ranking")})
+    tables.TableStore(spark, root).commit({
+        name: page[name] for name in ("kpi_monthly_trend", "department_ranking")})
     return page["cards"]
 
 
@@ -430,9 +428,9 @@ def _curate_one(spark: SparkSession, source_dir: str, source: str, job: str) ->
     paths = job_paths(spark, job, source_dir)
     staged = raw.read_source(spark, source_dir, source).withColumn(
         "ingested_at", timestamp_ntz(as_of))
-    src = SOURCE_BY_NAME[source]
-    tables.write_counted(etl.CURATORS[source](staged, as_of, as_of), paths.curated(src.curated))
-    return tables.read_table(spark, paths.curated(src.curated), src.curated_schema)
+    curated = SOURCE_BY_NAME[source].curated
+    paths.store(spark).commit({curated: etl.CURATORS[source](staged, as_of, as_of)})
+    return paths.store(spark).read(curated)
 
 
 def curate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -508,9 +506,43 @@ def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
                                     run_as_of(spark))
 
 
+def clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load tidied rows into clean tables, set rejected ones aside, and account for every row."""
+    return clean.clean_load(job_paths(spark, "clean_load", source_dir).store(spark), {
+        name: raw.read_source(spark, source_dir, name) for name in SOURCE_BY_NAME})
+
+
+# The nightly export log --------------------------------------------------------
+
+def incident_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw log of every incident version that was exported."""
+    return raw.read_incident_exports(spark, source_dir)
+
+
+def merge_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the exports not seen by an earlier run into the stored table of current incidents."""
+    return merge.merge_exports(job_paths(spark, "merge_exports", source_dir).store(spark),
+                               incident_exports(spark, source_dir))
+
+
 def stale_reexports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents exported again with another status, severity or cost: first and last version."""
-    return exports.stale_reexports(spark.read.parquet(f"{source_dir}/incident_exports.parquet"))
+    return exports.stale_reexports(incident_exports(spark, source_dir))
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often incidents change from one status to another, and how long they stayed before."""
+    return history.status_transitions(incident_exports(spark, source_dir))
+
+
+def month_end_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open incidents per department as they stood at each month end, and their mean age."""
+    return history.month_end_backlog(incident_exports(spark, source_dir))
+
+
+def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's incidents, high risks and cost at its own close, against the latest exports."""
+    return history.restated_months(incident_exports(spark, source_dir))
 
 
 # Workload, consistency and quarterly views ----------------------------------

@@ -259,11 +259,13 @@ DEPARTMENT_RISK_INDEX_SQL = with_curated(
 def monthly_trend(incidents: DataFrame) -> DataFrame:
     """Monthly counts with the change from the preceding listed month.
 
+    Undated incidents have a row of their own, which no change is measured
+    against or on.
     ``lag`` runs over the aggregated months (one row per label), so the
     single window partition holds a handful of rows at any data size.
     """
-    w = Window.orderBy(F.asc_nulls_first("month"))
-    prev = F.lag("incident_count").over(w)
+    dated = F.col("month").isNotNull()
+    prev = F.lag("incident_count").over(Window.partitionBy(dated).orderBy("month"))
     return (incidents.groupBy("month").agg(rows().alias("incident_count"))
             .withColumn("_prev", prev)
             .select("month", "incident_count",
@@ -276,7 +278,7 @@ def monthly_trend(incidents: DataFrame) -> DataFrame:
 MONTHLY_TREND_SQL = with_curated(
     "SELECT month, incident_count, incident_count - prev AS mom_change, "
     f"{_sql_pct('incident_count - prev', 'prev', 1)} AS mom_change_pct FROM ("
-    "SELECT month, incident_count, lag(incident_count) OVER (ORDER BY month ASC NULLS FIRST) "
+    "SELECT month, incident_count, lag(incident_count) OVER (PARTITION BY month IS NULL ORDER BY month) "
     "AS prev FROM (SELECT month, count(*) AS incident_count FROM ci GROUP BY month)) "
     "ORDER BY month ASC NULLS FIRST")
 

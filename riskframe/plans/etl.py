@@ -1,14 +1,14 @@
 """The ETL job: load raw exports to staging, curate them, validate the result.
 
-Storage under a job root::
+Tables in the store of a job::
 
-    <root>/staging/<raw_incidents|raw_compliance|raw_pipeline_runs>
-    <root>/curated/<incidents|compliance_checks|pipeline_runs>
-    <root>/quality/check_ledger
+    staging/<raw_incidents|raw_compliance|raw_pipeline_runs>
+    curated/<incidents|compliance_checks|pipeline_runs>
+    quality/check_ledger
 
-Each stage reads one folder and writes another, so no table is read while
-it is overwritten, and a rerun on the same input writes identical tables.
-A failed quality check is recorded in the ledger and never stops the run.
+Each stage switches its tables at once, so a job that fails or is killed
+leaves those of the run before, and a rerun on the same input writes
+identical tables.  A failed quality check is recorded in the ledger and never stops the run.
 """
 
 from __future__ import annotations
@@ -16,14 +16,12 @@ from __future__ import annotations
 import datetime as _dt
 import time
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import curate, quality
-from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import raw, tables
 from riskframe.sources.schemas import SOURCE_BY_NAME, SOURCES
 
@@ -34,19 +32,23 @@ ETL_RESULT_SCHEMA = "rows_processed bigint, quality_score double, duration_secon
 
 @dataclass(frozen=True)
 class JobPaths:
-    """Folders of one job root."""
+    """The folder of one job and the tables stored there."""
 
     root: str
 
-    def staging(self, staging_name: str) -> str:
-        return f"{self.root}/staging/{staging_name}"
+    def store(self, spark: SparkSession) -> tables.TableStore:
+        return tables.TableStore(spark, self.root)
 
-    def curated(self, curated_name: str) -> str:
-        return f"{self.root}/curated/{curated_name}"
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.root}/quality/check_ledger"
+LEDGER = "quality/check_ledger"
+
+
+def staging(name: str) -> str:
+    return f"staging/{name}"
+
+
+def curated(name: str) -> str:
+    return f"curated/{name}"
 
 
 def ingest_all(spark: SparkSession, source_dir: str, paths: JobPaths,
@@ -60,10 +62,9 @@ def ingest_all(spark: SparkSession, source_dir: str, paths: JobPaths,
     for src in SOURCES:
         df = raw.try_read_source(spark, source_dir, src.source, fmt)
         if df is not None:
-            stamped = df.withColumn("ingested_at", timestamp_ntz(load_time))
-            loads[src.staging] = partial(tables.write_counted, stamped, paths.staging(src.staging))
-    counts = run_concurrently(loads)
-    manifest = [(s.staging, "loaded", counts[s.staging]) if s.staging in counts
+            loads[staging(src.staging)] = df.withColumn("ingested_at", timestamp_ntz(load_time))
+    counts = paths.store(spark).commit(loads) if loads else {}
+    manifest = [(s.staging, "loaded", counts[staging(s.staging)]) if staging(s.staging) in counts
                 else (s.staging, "skipped", None) for s in SOURCES]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
@@ -79,10 +80,7 @@ def curated_frame(spark: SparkSession, paths: JobPaths, source: str, as_of: _dt.
                   load_time: _dt.datetime) -> DataFrame:
     """Curation of one staging table, as a plan; fails if the staging table is absent."""
     src = SOURCE_BY_NAME[source]
-    staged = tables.try_read_table(spark, paths.staging(src.staging))
-    if staged is None:
-        raise FileNotFoundError(f"no staging table {src.staging} under {paths.root}")
-    return CURATORS[source](staged, as_of, load_time)
+    return CURATORS[source](paths.store(spark).read(staging(src.staging)), as_of, load_time)
 
 
 def curate_all(spark: SparkSession, paths: JobPaths, as_of: _dt.datetime,
@@ -92,29 +90,30 @@ def curate_all(spark: SparkSession, paths: JobPaths, as_of: _dt.datetime,
                                                             load_time) for src in SOURCES}, paths)
 
 
-def write_curated(spark: SparkSession, curated: dict[str, DataFrame], paths: JobPaths
+def write_curated(spark: SparkSession, frames: dict[str, DataFrame], paths: JobPaths
                   ) -> DataFrame:
-    """Replace the stored curated tables with ``curated``; returns rows written per table."""
-    counts = run_concurrently({name: partial(tables.write_counted, df, paths.curated(name))
-                               for name, df in curated.items()})
-    return spark.createDataFrame([(name, counts[name]) for name in curated],
+    """Replace the stored curated tables, all at once; returns rows written per table."""
+    counts = paths.store(spark).commit({curated(name): df for name, df in frames.items()})
+    return spark.createDataFrame([(name, counts[curated(name)]) for name in frames],
                                  CURATED_COUNTS_SCHEMA)
 
 
 def read_curated(spark: SparkSession, paths: JobPaths) -> dict[str, DataFrame]:
-    return {src.curated: tables.read_table(spark, paths.curated(src.curated),
-                                           src.curated_schema) for src in SOURCES}
+    """The stored curated tables, all of the same commit; those never written are left out."""
+    stored = paths.store(spark).read_all([curated(src.curated) for src in SOURCES])
+    return {src.curated: stored[curated(src.curated)] for src in SOURCES
+            if curated(src.curated) in stored}
 
 
 def validate_curated(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Run both suites over the stored curated tables and store the check ledger."""
-    curated = read_curated(spark, paths)
-    ledger = (quality.validate_incidents(curated["incidents"])
+    frames = read_curated(spark, paths)
+    ledger = (quality.validate_incidents(frames["incidents"])
               .select(F.lit("incidents").alias("suite"), "*")
-              .unionByName(quality.validate_compliance(curated["compliance_checks"])
+              .unionByName(quality.validate_compliance(frames["compliance_checks"])
                            .select(F.lit("compliance_checks").alias("suite"), "*")))
-    tables.write_counted(ledger.coalesce(1), paths.ledger)
-    return tables.read_table(spark, paths.ledger)
+    paths.store(spark).commit({LEDGER: ledger.coalesce(1)})
+    return paths.store(spark).read(LEDGER)
 
 
 def etl_run(spark: SparkSession, source_dir: str, paths: JobPaths, as_of: _dt.datetime,

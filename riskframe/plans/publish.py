@@ -11,14 +11,11 @@ month holds most rows, and each task writes files for one month only.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskframe.operators.curate import with_curated
-from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import tables
 
 LAYOUT_KEYS = {
@@ -30,25 +27,20 @@ LAYOUT_COUNTS_SCHEMA = "table_name string, month string, row_count bigint"
 VIEW_SCHEMA = "view_name string, row_count bigint, column_count int"
 
 
-def write_layout(df: DataFrame, path: str, sort_keys: Sequence[str]) -> int:
-    """Write ``df`` partitioned by month and sorted within each month; returns rows written.
+def laid_out(df: DataFrame, sort_keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt to tasks by month and sorted within each month, to be written by month.
 
     The rebalance hint shuffles rows by month and lets AQE size the tasks:
     small months are packed together, and a month larger than the advisory
     partition size is split over several tasks, so one dominant month never
     lands in a single task.  Each task then writes files for one month.
     """
-    laid_out = df.hint("rebalance", "month").sortWithinPartitions("month", *sort_keys)
-    return tables.write_counted(laid_out, path, partition_by=["month"])
+    return df.hint("rebalance", "month").sortWithinPartitions("month", *sort_keys)
 
 
-def month_counts(spark: SparkSession, table_name: str, path: str,
-                 schema: StructType | None = None) -> DataFrame:
-    """Rows per stored month partition, null month included, read back from the table.
-
-    ``schema`` lets an empty table (no data files) read back as no rows.
-    """
-    return (tables.read_table(spark, path, schema).groupBy("month").count()
+def month_counts(table_name: str, stored: DataFrame) -> DataFrame:
+    """Rows per month of a stored table, null month included."""
+    return (stored.groupBy("month").count()
             .select(F.lit(table_name).alias("table_name"), "month",
                     F.col("count").alias("row_count")))
 
@@ -56,10 +48,10 @@ def month_counts(spark: SparkSession, table_name: str, path: str,
 def table_layout(spark: SparkSession, curated: dict[str, DataFrame], root: str,
                  keys: dict[str, Sequence[str]] = LAYOUT_KEYS) -> DataFrame:
     """Write each curated table laid out by month; rows per (table, month) as stored."""
-    paths = {name: f"{root}/layout/{name}" for name in curated}
-    run_concurrently({name: partial(write_layout, df, paths[name], keys[name])
-                      for name, df in curated.items()})
-    parts = [month_counts(spark, name, path, curated[name].schema) for name, path in paths.items()]
+    store = tables.TableStore(spark, f"{root}/layout")
+    store.commit({name: laid_out(df, keys[name]) for name, df in curated.items()},
+                 partition_by=["month"])
+    parts = [month_counts(name, stored) for name, stored in store.read_all(list(curated)).items()]
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)

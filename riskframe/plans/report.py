@@ -45,8 +45,7 @@ def _new_folder(parent: str, stamp: str, first: DataFrame,
     while True:
         folder = f"{parent}/risk_report_{stamp}" + ("" if n == 1 else f"_{n}")
         try:
-            return folder, tables.write_counted(first, f"{folder}/{first_name}",
-                                                mode="errorifexists")
+            return folder, tables.write_counted(first, f"{folder}/{first_name}")
         except AnalysisException as exc:
             if not tables.already_exists(exc):
                 raise
@@ -66,11 +65,11 @@ def report_run(spark: SparkSession, curated: dict[str, DataFrame], reports_root:
     names = list(datasets)
     folder, first_count = _new_folder(reports_root, stamp, datasets[names[0]], names[0])
     chart_folder = folder.replace("/risk_report_", "/risk_charts_")
-    writes = {name: partial(tables.write_counted, datasets[name], f"{folder}/{name}",
-                            "errorifexists") for name in names[1:]}
+    writes = {name: partial(tables.write_counted, datasets[name], f"{folder}/{name}")
+              for name in names[1:]}
     charts = reports.chart_datasets(curated["incidents"], curated["compliance_checks"])
     writes.update({f"chart:{name}": partial(tables.write_counted, df.coalesce(1),
-                                            f"{chart_folder}/{name}", "errorifexists")
+                                            f"{chart_folder}/{name}")
                    for name, df in charts.items()})
     counts = run_concurrently(writes)
     written = [(names[0], first_count)] + [(name, counts[name]) for name in names[1:]]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from riskframe.sources.schemas import POLICY_WEIGHTS, SOURCE_BY_NAME
+from riskframe.sources.schemas import INCIDENT_EXPORTS, POLICY_WEIGHTS, SOURCE_BY_NAME
 
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 CSV_TRUE = ("True", "true", "TRUE", "1")
@@ -107,5 +107,9 @@ def try_read_source(spark: SparkSession, source_dir: str, name: str,
         raise
 
 
+def read_incident_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_parquet(spark, source_path(source_dir, "incident_exports"), INCIDENT_EXPORTS)
+
+
 def read_policy_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, source_path(source_dir, "policy_weights"), POLICY_WEIGHTS)

@@ -5,8 +5,8 @@ with the batch rules and one ``as_of``.  The stream keeps additive
 per-month state (rows, breached rows, escalated rows, and the sum and
 count of known durations), one row per month, so no watermark is needed
 and a late row simply updates its month.  After every micro-batch the
-complete state is written over the monthly totals table; replaying a
-batch rewrites the same table, and the checkpoint records which files
+complete state replaces the monthly totals table; replaying a
+batch writes the same table again, and the checkpoint records which files
 were consumed, so a restart neither loses nor double-counts rows.  Rates
 are finished from the totals when the table is read.
 """
@@ -71,10 +71,10 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(f"{source_dir}/{file_glob}")
     state = monthly_state(curate_incidents(stream, as_of))
-    totals_path = f"{root}/monthly_totals"
+    store = tables.TableStore(spark, f"{root}/tables")
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        tables.write_counted(batch.coalesce(1), totals_path)
+        store.commit({"monthly_totals": batch.coalesce(1)})
 
     query = (state.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -82,7 +82,7 @@ def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    stored = tables.try_read_table(spark, totals_path)
+    stored = store.try_read("monthly_totals")
     if stored is None:
         stored = spark.createDataFrame([], monthly_state(curate_incidents(
             spark.createDataFrame([], RAW_INCIDENTS), as_of)).schema)

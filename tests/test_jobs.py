@@ -10,6 +10,7 @@ from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import DEFAULT_AS_OF
 from riskframe.sources import raw
+from riskframe.sources.tables import TableStore
 from riskframe.streaming import refresh
 
 
@@ -59,7 +60,7 @@ def test_rerun_writes_identical_tables(spark, data_dir, scratch):
     assert before == after
     assert (first["rows_processed"], first["quality_score"]) == (
         second["rows_processed"], second["quality_score"])
-    ledger = spark.read.parquet(paths.ledger)
+    ledger = paths.store(spark).read(etl.LEDGER)
     assert ledger.count() == 12
 
 
@@ -90,7 +91,7 @@ def test_layout_prunes_months_and_reads_back(spark, data_dir, scratch):
     counts = publish.table_layout(spark, curated, root, {"incidents": ("department",)})
     assert sum(r["row_count"] for r in counts.collect()) == curated["incidents"].count()
     assert None in {r["month"] for r in counts.collect()}
-    stored = spark.read.parquet(f"{root}/layout/incidents")
+    stored = TableStore(spark, f"{root}/layout").read("incidents")
     assert _sorted(stored.select(*curated["incidents"].columns)) == _sorted(curated["incidents"])
     plan = stored.where("month = '2024-03'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan

@@ -125,3 +125,11 @@ def test_one_in_sixteen_rounds_two_ways(spark):
     row = spark.range(1).select(pct(F.lit(1), F.lit(16), 1).alias("kpi"),
                                 quality_score(F.lit(1), F.lit(16)).alias("quality")).first()
     assert (row["kpi"], row["quality"]) == (6.3, 6.2)
+
+
+def test_undated_incidents_are_no_previous_month(raw_incidents):
+    rows = [incident(created=None), incident(created="2024-01-02"), incident(created="2024-01-03"),
+            incident(created="2024-03-01")]
+    trend = kpis.monthly_trend(curate_incidents(raw_incidents(rows), AS_OF)).collect()
+    assert [tuple(r) for r in trend] == [
+        (None, 1, None, None), ("2024-01", 2, None, None), ("2024-03", 1, -1, -50.0)]

@@ -7,8 +7,8 @@ import duckdb
 import pytest
 
 from riskframe import catalog
-from riskframe.operators import curate, insights, kpis, measure_views, model, quality, reports
-from riskframe.plans import publish
+from riskframe.operators import curate, history, insights, kpis, measure_views, model, quality, reports
+from riskframe.plans import merge, publish
 from riskframe.streaming import refresh
 
 PAIRS = {
@@ -45,8 +45,12 @@ PAIRS = {
     "curated_incidents": curate.CURATED_INCIDENTS_SQL,
     "table_layout": publish.TABLE_LAYOUT_SQL,
     "refresh_measures": refresh.MONTHLY_MEASURES_SQL,
+    "merge_exports": merge.MERGED_EXPORTS_SQL,
+    "status_transitions": history.STATUS_TRANSITIONS_SQL,
+    "month_end_backlog": history.MONTH_END_BACKLOG_SQL,
+    "restated_months": history.RESTATED_MONTHS_SQL,
 }
-TABLES = ("incidents", "compliance_checks", "pipeline_runs", "policy_weights")
+TABLES = ("incidents", "incident_exports", "compliance_checks", "pipeline_runs", "policy_weights")
 
 
 def _norm(rows):

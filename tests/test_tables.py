@@ -11,14 +11,46 @@ from riskframe.sources import raw, tables
 from riskframe.streaming.refresh import monthly_measures, refresh_measures
 
 
-def test_failed_write_leaves_the_earlier_table(spark, tmp_path):
-    path = str(tmp_path / "t")
-    assert tables.write_counted(spark.range(5), path) == 5
+def test_failed_write_leaves_all_earlier_tables(spark, tmp_path):
+    store = tables.TableStore(spark, str(tmp_path / "store"))
+    assert store.try_read("a") is None
+    assert store.commit({"a": spark.range(5), "b": spark.range(3)}) == {"a": 5, "b": 3}
+    held = store.read("a")
+    bad = spark.range(9).where(
+        F.when(F.col("id") == 8, F.raise_error(F.lit("bad row"))).otherwise(True))
     with pytest.raises(Exception, match="bad row"):
-        tables.write_counted(spark.range(9).where(
-            F.when(F.col("id") == 8, F.raise_error(F.lit("bad row"))).otherwise(True)), path)
-    assert spark.read.parquet(path).count() == 5
-    assert tables.write_counted(spark.read.parquet(path).where("id > 2"), path) == 2
+        store.commit({"a": spark.range(1), "b": bad})
+    assert (store.read("a").count(), store.read("b").count()) == (5, 3)
+    assert store.commit({"a": store.read("a").where("id > 2")}) == {"a": 2}
+    assert (store.read("a").count(), held.count()) == (2, 5)
+
+
+def test_a_job_killed_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    store = tables.TableStore(spark, str(tmp_path / "store"))
+    store.commit({"a": spark.range(5)})
+    write = tables.write_counted
+
+    def killed(df, path, partition_by=()):
+        write(df, path, partition_by)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "write_counted", killed)
+    with pytest.raises(KeyboardInterrupt):
+        store.commit({"a": spark.range(1)}, {"b": spark.range(1)})
+    monkeypatch.undo()
+    assert (store.read("a").count(), store.try_read("b")) == (5, None)
+    assert store.commit(append={"a": spark.range(2)}) == {"a": 2}
+    assert store.read("a").count() == 7
+    assert len(store.folders()["a"]) == 2
+
+
+def test_store_keeps_the_schema_of_empty_and_partitioned_tables(spark, tmp_path):
+    store = tables.TableStore(spark, str(tmp_path / "store"))
+    rows = spark.createDataFrame([("2024-01", 1), (None, 2)], "month string, n int")
+    store.commit({"t": rows, "none": rows.limit(0)}, partition_by=["month"])
+    assert store.read("t").schema == rows.schema == store.read("none").schema
+    assert sorted(store.read("t").collect(), key=lambda r: r.n) == rows.collect()
+    assert store.read("none").count() == 0
 
 
 def test_csv_loads_the_values_of_parquet(spark, data_dir, tmp_path):
