@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import (
     curate, exports, history, insights, kpis, measure_views, model, quality, reports, workload)
-from riskframe.plans import clean, etl, merge, publish
+from riskframe.plans import clean, dashboard, etl, merge, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import run_as_of, work_root
 from riskframe.sources import raw, tables
 from riskframe.sources.schemas import SOURCE_BY_NAME
-from riskframe.streaming import refresh
+from riskframe.streaming import controls, refresh
 
 
 def curated_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -481,6 +481,12 @@ def report_run(spark: SparkSession, source_dir: str) -> DataFrame:
                                   f"{paths.root}/reports")
 
 
+def dashboard_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the datasets of all dashboard pages; one row per page, visual and mark."""
+    return dashboard.dashboard_run(job_paths(spark, "dashboard", source_dir).store(spark),
+                                   _curated_frames(spark, source_dir))
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """ETL, then the report on its freshly curated tables; no report if the ETL fails."""
     return report_plan.full_refresh_run(spark, source_dir,
@@ -506,6 +512,13 @@ def refresh_measures(spark: SparkSession, source_dir: str) -> DataFrame:
                                     run_as_of(spark))
 
 
+def refresh_control_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly compliance and data-job measures kept current from raw files read as two streams."""
+    return controls.refresh_control_measures(
+        spark, source_dir, job_paths(spark, "refresh_control_measures", source_dir).root,
+        run_as_of(spark))
+
+
 def clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load tidied rows into clean tables, set rejected ones aside, and account for every row."""
     return clean.clean_load(job_paths(spark, "clean_load", source_dir).store(spark), {
@@ -567,6 +580,11 @@ def sla_due_soon(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.sla_due_soon(curated_incidents(spark, source_dir), run_as_of(spark))
 
 
+def run_failure_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed runs per pipeline and error cause, with their share, days and records handled."""
+    return workload.run_failure_causes(curated_pipeline_runs(spark, source_dir))
+
+
 def repeat_finding_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per policy area, the share of checks with a repeat finding, highest first."""
     return workload.repeat_finding_rate(curated_compliance_checks(spark, source_dir))

@@ -231,11 +231,17 @@ def department_risk_index(incidents: DataFrame,
     """
     breaches = F.sum("sla_breached").cast("bigint")
     escalations = F.sum("escalated").cast("bigint")
-    return (incidents.groupBy("department").agg(
+    return risk_table(incidents.groupBy("department").agg(
         rows().alias("total_incidents"),
         F.avg("severity_score").alias("_sev"),
         breaches.alias("sla_breaches"),
-        escalations.alias("escalations"))
+        escalations.alias("escalations")), weights)
+
+
+def risk_table(departments: DataFrame,
+               weights: tuple[float, float, float] = (0.4, 0.3, 0.3)) -> DataFrame:
+    """The risk index from each department's counts and its mean severity ``_sev``."""
+    return (departments
         .select("department", "total_incidents",
                 rnd(F.col("_sev"), 2).alias("avg_severity_score"),
                 "sla_breaches", "escalations",
@@ -264,10 +270,14 @@ def monthly_trend(incidents: DataFrame) -> DataFrame:
     ``lag`` runs over the aggregated months (one row per label), so the
     single window partition holds a handful of rows at any data size.
     """
+    return month_changes(incidents.groupBy("month").agg(rows().alias("incident_count")))
+
+
+def month_changes(monthly: DataFrame) -> DataFrame:
+    """Each month's incident_count with its change from the dated month before it."""
     dated = F.col("month").isNotNull()
     prev = F.lag("incident_count").over(Window.partitionBy(dated).orderBy("month"))
-    return (incidents.groupBy("month").agg(rows().alias("incident_count"))
-            .withColumn("_prev", prev)
+    return (monthly.withColumn("_prev", prev)
             .select("month", "incident_count",
                     (F.col("incident_count") - F.col("_prev")).alias("mom_change"),
                     pct(F.col("incident_count") - F.col("_prev"), F.col("_prev"), 1)

@@ -110,24 +110,36 @@ def repeated_rows(df: DataFrame, key: str, nulls_equal: bool = True) -> DataFram
                        .alias("_repeats"))
 
 
+def count_names(rules: Sequence[Rule]) -> list[str]:
+    """Column names for the violation counts of a suite."""
+    return [f"_v{i}" for i in range(len(rules))]
+
+
 def run_suite(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ordered check ledger: position, check, status (PASS/FAIL), violations, detail.
+    """The :func:`check_ledger` of a table.
 
     Row rules are counted in one aggregate over the scan; each uniqueness
     rule counts its repeated keys in its own lean aggregate.  An empty table
     passes every check.
     """
-    names = [f"_v{i}" for i in range(len(rules))]
+    names = count_names(rules)
     parts = [df.agg(*[violations(r.ok()).cast("bigint").alias(names[i])
                       for i, r in enumerate(rules) if r.unique_key is None])]
     for i, rule in enumerate(rules):
         if rule.unique_key is not None:
             parts.append(repeated_rows(df, rule.unique_key)
                          .select(F.col("_repeats").alias(names[i])))
-    counts = stack_rows(parts, names)
+    return check_ledger(stack_rows(parts, names), rules)
+
+
+def check_ledger(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Ordered check ledger: position, check, status (PASS/FAIL), violations, detail.
+
+    ``counts`` is one row with the violations of each rule, as :func:`count_names` names them.
+    """
     entries = []
-    for i, rule in enumerate(rules):
-        v = F.col(names[i])
+    for i, (name, rule) in enumerate(zip(count_names(rules), rules, strict=True)):
+        v = F.col(name)
         detail = rule.detail(v) if rule.detail else F.lit("")
         entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(rule.label).alias("check"),
                                 F.when(v == 0, "PASS").otherwise("FAIL").alias("status"),

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import count_where, pct, rnd, rows
-from riskframe.operators import kpis, quality
+from riskframe.operators import kpis, quality, totals
 from riskframe.operators.curate import with_curated
+from riskframe.operators.totals import SharedTotals
 from riskframe.plans.strategy import stack_rows
 from riskframe.sources.schemas import (
     CURATED_COMPLIANCE_CHECKS, CURATED_INCIDENTS, RESOLVED_STATUSES)
@@ -178,9 +179,12 @@ def top_incident_types(incidents: DataFrame, k: int = 6) -> DataFrame:
     Ties go to the type that sorts first, null last.  The share is taken on
     the ``k`` kept rows.
     """
+    return top_of_types(incidents.groupBy("incident_type").agg(rows().alias("count")), k)
+
+
+def top_of_types(types: DataFrame, k: int = 6) -> DataFrame:
     order = [F.desc("count"), F.asc_nulls_last("incident_type")]
-    top = (incidents.groupBy("incident_type").agg(rows().alias("count"))
-           .orderBy(*order).limit(k))
+    top = types.orderBy(*order).limit(k)
     kept = F.sum("count").over(Window.partitionBy())
     return top.select("incident_type", "count",
                       pct(F.col("count"), kept, 1).alias("slice_pct")).orderBy(*order)
@@ -226,7 +230,11 @@ COMPLIANCE_EXTRACT_SQL = with_curated("SELECT * FROM cc")
 
 def department_risk(incidents: DataFrame) -> DataFrame:
     """Report dataset: the department risk table with report column names."""
-    return kpis.department_risk_index(incidents).withColumnsRenamed(
+    return renamed_risk(kpis.department_risk_index(incidents))
+
+
+def renamed_risk(table: DataFrame) -> DataFrame:
+    return table.withColumnsRenamed(
         {"avg_severity_score": "avg_severity", "department_risk_index": "risk_index"})
 
 
@@ -236,14 +244,20 @@ DEPARTMENT_RISK_SQL = kpis.DEPARTMENT_RISK_INDEX_SQL.replace(
     "ORDER BY department_risk_index", "ORDER BY risk_index")
 
 
-def chart_datasets(incidents: DataFrame, checks: DataFrame) -> dict[str, DataFrame]:
+def chart_datasets(shared: SharedTotals) -> dict[str, DataFrame]:
     """The six chart datasets of the report."""
-    return {"monthly_volume": monthly_volume(incidents),
-            "severity_distribution": severity_distribution(incidents),
-            "risk_ranking": risk_ranking(incidents),
-            "pass_rate_by_department": pass_rate_by_department(checks),
-            "top_incident_types": top_incident_types(incidents),
-            "breach_rate_by_department": breach_rate_by_department(incidents)}
+    incidents = shared.incidents
+    ranking = totals.department_risk(incidents).select(
+        "department", F.col("department_risk_index").alias("risk_index"))
+    return {"monthly_volume": totals.sums(incidents, "month").select(
+                "month", F.col("n").alias("count")).orderBy(F.asc_nulls_first("month")),
+            "severity_distribution": totals.sums(incidents, "severity").select(
+                "severity", F.col("n").alias("count")),
+            "risk_ranking": ranking,
+            "pass_rate_by_department": totals.pass_rates(shared.checks),
+            "top_incident_types": top_of_types(totals.sums(incidents, "incident_type").select(
+                "incident_type", F.col("n").alias("count"))),
+            "breach_rate_by_department": totals.breach_rates(incidents)}
 
 
 # Executive summary page ------------------------------------------------------
@@ -255,77 +269,28 @@ EXECUTIVE_KPIS = ("sla_breach_rate_pct", "overall_compliance_score", "pipeline_s
                   "high_risk_cases", "top_department_risk_index", "latest_mom_change_pct")
 
 
-def executive_summary(incidents: DataFrame, checks: DataFrame, runs: DataFrame
-                      ) -> dict[str, DataFrame]:
+def executive_summary(incidents: DataFrame, checks: DataFrame, runs: DataFrame,
+                      shared: SharedTotals | None = None) -> dict[str, DataFrame]:
     """Executive page: fifteen KPI cards, the monthly trend and the department ranking.
 
-    The incident cards come from a single scan: one grouping-sets aggregate
-    yields the overall, per-department and per-month totals, and one global
-    aggregate over those few rows finishes every card.  The latest
-    month-over-month change reads the last two entries of the sorted list
-    of monthly counts (one entry per month label).
+    All but the count of repeated ids comes from ``shared`` totals, computed
+    here when none are given.
     """
-    g = incidents.groupingSets([[], ["department"], ["month"]], "department", "month").agg(
-        F.grouping_id().alias("gid"),
-        rows().alias("n"),
-        count_where(F.col("sla_breached") == 1).alias("breaches"),
-        F.sum("days_to_resolve").cast("bigint").alias("days_sum"),
-        F.count("days_to_resolve").alias("days_n"),
-        count_where(F.col("is_open") == 1).alias("opened"),
-        F.sum("escalated").cast("bigint").alias("esc"),
-        F.sum("repeat_incident").cast("bigint").alias("rep"),
-        F.sum(resolved_cost()).alias("cost_sum"),
-        F.count(resolved_cost()).alias("cost_n"),
-        count_where(F.col("severity").isin("High", "Critical")).alias("high"),
-        F.sum("severity_score").cast("bigint").alias("sev_sum"),
-        F.count("severity_score").alias("sev_n"))
-    gid = F.col("gid")
-    overall, per_department, per_month = (gid == 3), (gid == 1), (gid == 2)
-
-    def total(c: str) -> Column:
-        return F.max(F.when(overall, F.col(c)))
-
-    n = total("n")
-    risk = rnd(kpis.risk_index(F.try_divide(F.col("sev_sum").cast("double"), F.col("sev_n")),
-                               F.col("breaches"), F.col("esc"), F.col("n")), 2)
-    months = F.sort_array(F.collect_list(F.when(per_month, F.struct("month", "n"))))
-    cards = g.agg(
-        pct(total("breaches"), n).alias("sla_breach_rate_pct"),
-        rnd(F.try_divide(total("days_sum").cast("double"), total("days_n")), 1)
-        .alias("mean_time_to_resolve_days"),
-        rnd(F.try_divide(total("opened"), n - total("opened")), 2).alias("open_closed_ratio"),
-        pct(total("esc"), n).alias("escalation_rate_pct"),
-        pct(total("rep"), n).alias("repeat_incident_rate_pct"),
-        rnd(F.try_divide(total("cost_sum"), total("cost_n")), 2).alias("avg_resolution_cost_usd"),
-        F.coalesce(n, F.lit(0)).alias("total_incidents"),
-        F.coalesce(total("high"), F.lit(0)).alias("high_risk_cases"),
-        F.max(F.when(per_department, risk)).alias("top_department_risk_index"),
-        months.alias("_months"))
-    last = F.try_element_at(F.col("_months"), F.lit(-1))
-    before = F.try_element_at(F.col("_months"), F.lit(-2))
-    incident_cards = cards.withColumn(
-        "latest_mom_change_pct",
-        F.when(last["month"].isNotNull(), pct(last["n"] - before["n"], before["n"], 1))
-    ).drop("_months")
-    chk = checks.agg(
-        rnd(F.avg("score"), 2).alias("overall_compliance_score"),
-        pct(count_where(F.col("result") == "Fail"), rows()).alias("violation_rate_pct"),
-        pct(F.sum("findings_count"), rows()).alias("findings_per_100_audits"))
-    run = runs.agg(
-        pct(count_where(F.col("success") == 1), rows()).alias("pipeline_success_rate_pct"))
-    dq = quality.quality_overall([quality.validate_incidents(incidents),
-                                  quality.validate_compliance(checks)]).select(
-        F.col("overall_score").alias("data_quality_score"))
-    card = stack_rows([incident_cards.select(*[F.col(c).cast("double")
-                                               for c in incident_cards.columns]),
-                       chk, run, dq], EXECUTIVE_KPIS)
+    shared = shared or SharedTotals.of(incidents, checks, runs)
+    trend, ranking = (make(shared.incidents) for make in (
+        totals.monthly_trend, totals.department_ranking))
+    latest = trend.where("month IS NOT NULL").agg(
+        F.max_by("mom_change_pct", "month").alias("latest_mom_change_pct"))
+    top = ranking.agg(F.max("department_risk_index").alias("top_department_risk_index"))
+    headline = totals.headline_values(shared).withColumnsRenamed({
+        "avg_compliance_score": "overall_compliance_score",
+        "policy_violation_rate_pct": "violation_rate_pct"})
+    parts = [headline, latest, top, totals.quality_score(shared, incidents, checks)]
+    card = stack_rows([part.select(*(F.col(c).cast("double") for c in part.columns))
+                       for part in parts], EXECUTIVE_KPIS)
     card_rows = card.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value"))
-        for k in EXECUTIVE_KPIS])))
-    ranking = kpis.department_risk_index(incidents).withColumn(
-        "rank", F.rank().over(Window.orderBy(F.desc_nulls_last("department_risk_index"))))
-    return {"cards": card_rows, "kpi_monthly_trend": kpis.monthly_trend(incidents),
-            "department_ranking": ranking}
+        F.struct(F.lit(k).alias("kpi"), F.col(k).alias("value")) for k in EXECUTIVE_KPIS])))
+    return {"cards": card_rows, "kpi_monthly_trend": trend, "department_ranking": ranking}
 
 
 def _executive_sql() -> str:
@@ -364,7 +329,7 @@ def _executive_sql() -> str:
                  "+ 0.3 * (100.0 * sum(escalated) / count(*))", 2)
         + " AS r FROM ci GROUP BY department)), "
         "xt AS (SELECT month, " + _sql_r("100.0 * (n - prev) / NULLIF(prev, 0)", 1)
-        + " AS p FROM (SELECT month, n, lag(n) OVER (ORDER BY month ASC NULLS FIRST) AS prev "
+        + " AS p FROM (SELECT month, n, lag(n) OVER (PARTITION BY month IS NULL ORDER BY month) AS prev "
         "FROM (SELECT month, count(*) AS n FROM ci GROUP BY month))), "
         "xl AS (SELECT max(p) AS latest_mom_change_pct FROM xt "
         "WHERE month = (SELECT max(month) FROM xt)), "

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import count_where, pct, ratio_pct, rnd, rows
+from riskframe.functions.expressions import (
+    WHITE_SPACE, count_where, pct, ratio_pct, rnd, rows)
 from riskframe.operators.curate import with_curated
 
 # Relative error of the duration quantile sketch.
@@ -110,3 +111,33 @@ REPEAT_FINDING_RATE_SQL = with_curated(
     "CAST(ROUND(CAST(100.0 * count(*) FILTER (WHERE repeat_finding = 1) / count(*) "
     "AS DECIMAL(30,8)), 2) AS DOUBLE) AS repeat_finding_rate_pct FROM cc GROUP BY policy_area "
     "ORDER BY repeat_finding_rate_pct DESC NULLS LAST, policy_area ASC NULLS FIRST")
+
+
+def run_failure_causes(runs: DataFrame) -> DataFrame:
+    """Per pipeline and error cause: failed runs, their share, first and last day, records handled.
+
+    The cause is the error message up to its first colon, so traces and details
+    don't split it.  Every run that isn't a success counts as failed; the share
+    is that of the pipeline's failed runs.
+    """
+    cause = F.btrim(F.substring_index("error_message", ":", 1), F.lit(WHITE_SPACE))
+    failed = runs.where("success = 0").groupBy(
+        "pipeline_name", F.when(cause != "", cause).alias("cause")).agg(
+        rows().alias("failed_runs"), F.min("run_date").alias("first_date"),
+        F.max("run_date").alias("last_date"), F.sum("records_processed").alias("records_processed"))
+    of_pipeline = F.sum("failed_runs").over(Window.partitionBy("pipeline_name"))
+    return failed.select("pipeline_name", "cause", "failed_runs",
+                         pct(F.col("failed_runs"), of_pipeline).alias("share_pct"),
+                         "first_date", "last_date", "records_processed")
+
+
+RUN_FAILURE_CAUSES_SQL = with_curated(r"""
+, f AS (SELECT *, nullif(regexp_replace(split_part(error_message, ':', 1), '^\s+|\s+$', '', 'g'), '')
+                  AS cause FROM cp WHERE success = 0),
+g AS (SELECT pipeline_name, cause, count(*) AS failed_runs, min(run_date) AS first_date,
+             max(run_date) AS last_date, sum(records_processed) AS records_processed
+      FROM f GROUP BY pipeline_name, cause)
+SELECT pipeline_name, cause, failed_runs,
+       CAST(round(CAST(100.0 * failed_runs / sum(failed_runs) OVER (PARTITION BY pipeline_name)
+                       AS DECIMAL(30,8)), 2) AS DOUBLE) AS share_pct,
+       first_date, last_date, CAST(records_processed AS BIGINT) AS records_processed FROM g""")

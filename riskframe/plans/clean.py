@@ -21,10 +21,6 @@ from riskframe.sources.schemas import (
     DeclaredRules)
 from riskframe.sources.tables import TableStore
 
-# All characters with the Unicode property White_Space.
-WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-               "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-
 # Values whose listed spelling replaces any that differs from it in case only.
 SPELLINGS: Mapping[str, Mapping[str, Sequence[str]]] = {
     "incidents": {"severity": SEVERITIES, "status": STATUSES, "department": DEPARTMENTS},
@@ -43,7 +39,7 @@ BALANCE_SCHEMA = ("table_name string, rows_read bigint, rows_tidied bigint, copi
 
 def tidy_text(column: Column, spellings: Sequence[str] = ()) -> Column:
     """Text without white space around it, in its listed spelling if only case differs."""
-    trimmed = F.btrim(column, F.lit(WHITE_SPACE))
+    trimmed = F.btrim(column, F.lit(E.WHITE_SPACE))
     if not spellings:
         return trimmed
     return F.coalesce(E.lookup(F.lower(trimmed), {s.lower(): s for s in spellings}), trimmed)

@@ -18,7 +18,8 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import reports
+from riskframe.operators import reports, totals
+from riskframe.operators.totals import SharedTotals
 from riskframe.plans.etl import JobPaths, etl_run, read_curated
 from riskframe.plans.strategy import run_concurrently
 from riskframe.sources import tables
@@ -28,14 +29,12 @@ REFRESH_SCHEMA = ("rows_processed bigint, quality_score double, datasets_written
                   "etl_seconds double, report_seconds double")
 
 
-def bundle_datasets(curated: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    incidents = curated["incidents"]
-    checks = curated["compliance_checks"]
-    card = reports.scorecard(incidents, checks, curated["pipeline_runs"])
-    return {"kpi_summary": reports.kpi_summary(card),
-            "incidents": reports.incident_extract(incidents),
-            "compliance_checks": reports.compliance_extract(checks),
-            "department_risk": reports.department_risk(incidents)}
+def bundle_datasets(curated: dict[str, DataFrame], shared: SharedTotals) -> dict[str, DataFrame]:
+    """The four sheets; only the two listings read the curated tables again."""
+    return {"kpi_summary": reports.kpi_summary(totals.headline_values(shared)),
+            "incidents": reports.incident_extract(curated["incidents"]),
+            "compliance_checks": reports.compliance_extract(curated["compliance_checks"]),
+            "department_risk": reports.renamed_risk(totals.department_risk(shared.incidents))}
 
 
 def _new_folder(parent: str, stamp: str, first: DataFrame,
@@ -61,13 +60,15 @@ def report_run(spark: SparkSession, curated: dict[str, DataFrame], reports_root:
     """
     run_time = run_time or _dt.datetime.now()
     stamp = run_time.strftime("%Y%m%d_%H%M")
-    datasets = bundle_datasets(curated)
+    shared = SharedTotals.of(*(curated[name] for name in (
+        "incidents", "compliance_checks", "pipeline_runs")))
+    datasets = bundle_datasets(curated, shared)
     names = list(datasets)
     folder, first_count = _new_folder(reports_root, stamp, datasets[names[0]], names[0])
     chart_folder = folder.replace("/risk_report_", "/risk_charts_")
     writes = {name: partial(tables.write_counted, datasets[name], f"{folder}/{name}")
               for name in names[1:]}
-    charts = reports.chart_datasets(curated["incidents"], curated["compliance_checks"])
+    charts = reports.chart_datasets(shared)
     writes.update({f"chart:{name}": partial(tables.write_counted, df.coalesce(1),
                                             f"{chart_folder}/{name}")
                    for name, df in charts.items()})

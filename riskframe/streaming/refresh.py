@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import count_where, ratio_pct, rows
 from riskframe.operators.curate import curate_incidents, with_curated
 from riskframe.sources import tables
-from riskframe.sources.schemas import RAW_INCIDENTS
+from riskframe.sources.schemas import SOURCE_BY_NAME
 
 MEASURE_COLUMNS = ("month", "incident_count", "sla_breach_rate", "escalation_rate", "mttr_days")
 # Version of the stream's state layout (the monthly totals).  It names the
@@ -56,37 +56,50 @@ def monthly_measures(curated: DataFrame) -> DataFrame:
     return finish_measures(monthly_state(curated))
 
 
-def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt.datetime,
-                     file_glob: str = "incidents*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every raw incident file not yet seen and return the monthly measures.
+def raw_stream(spark: SparkSession, source_dir: str, source: str, file_glob: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw files of one export as an append-only stream.
 
-    A match of ``file_glob`` in ``source_dir`` may be a file or a folder of part
-    files.  ``root`` holds the stream's checkpoint and the monthly totals, apart
-    for each ``as_of``; use one root per source folder.
+    A match of ``file_glob`` in ``source_dir`` may be a file or a folder of part files.
     """
-    root = f"{root}/v{STATE_VERSION}/{as_of:%Y%m%dT%H%M%S}"
-    reader = spark.readStream.schema(RAW_INCIDENTS)
+    reader = spark.readStream.schema(SOURCE_BY_NAME[source].raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(f"{source_dir}/{file_glob}")
-    state = monthly_state(curate_incidents(stream, as_of))
-    store = tables.TableStore(spark, f"{root}/tables")
+    return reader.parquet(f"{source_dir}/{file_glob or source + '*.parquet'}")
+
+
+def keep_totals(totals: DataFrame, root: str) -> DataFrame:
+    """Consume everything a stream of totals has to offer; returns the stored totals table.
+
+    ``root`` holds the stream's checkpoint and the table, which each micro-batch
+    replaces whole: readers never see half a batch.
+    """
+    store = tables.TableStore(totals.sparkSession, f"{root}/tables")
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         store.commit({"monthly_totals": batch.coalesce(1)})
 
-    query = (state.writeStream.outputMode("complete")
+    query = (totals.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     stored = store.try_read("monthly_totals")
-    if stored is None:
-        stored = spark.createDataFrame([], monthly_state(curate_incidents(
-            spark.createDataFrame([], RAW_INCIDENTS), as_of)).schema)
-    return finish_measures(stored).select(*MEASURE_COLUMNS)
+    return totals.sparkSession.createDataFrame([], totals.schema) if stored is None else stored
+
+
+def refresh_measures(spark: SparkSession, source_dir: str, root: str, as_of: _dt.datetime,
+                     file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume every raw incident file not yet seen and return the monthly measures.
+
+    ``root`` is kept apart for each ``as_of``; use one root per source folder.
+    """
+    stream = raw_stream(spark, source_dir, "incidents", file_glob, max_files_per_trigger)
+    totals = keep_totals(monthly_state(curate_incidents(stream, as_of)),
+                         f"{root}/v{STATE_VERSION}/{as_of:%Y%m%dT%H%M%S}")
+    return finish_measures(totals).select(*MEASURE_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the measure table after all rows have arrived.

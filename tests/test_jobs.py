@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from riskframe import catalog
-from riskframe.operators import curate
+from riskframe.operators import curate, reports
 from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import DEFAULT_AS_OF
@@ -77,7 +77,10 @@ def test_report_bundle_reads_back_and_never_overwrites(spark, data_dir, scratch)
     folders = sorted(os.listdir(paths.root + "/reports"))
     assert folders == ["risk_charts_20250102_0304", "risk_charts_20250102_0304_2",
                        "risk_report_20250102_0304", "risk_report_20250102_0304_2"]
-    expected = report_plan.bundle_datasets(curated)
+    expected = {"kpi_summary": reports.kpi_summary(reports.scorecard(
+                    *(curated[n] for n in ("incidents", "compliance_checks", "pipeline_runs")))),
+                "incidents": curated["incidents"], "compliance_checks": curated["compliance_checks"],
+                "department_risk": reports.department_risk(curated["incidents"])}
     for name, df in expected.items():
         stored = spark.read.parquet(f"{paths.root}/reports/risk_report_20250102_0304/{name}")
         assert _sorted(stored) == _sorted(df)

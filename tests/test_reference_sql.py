@@ -7,9 +7,10 @@ import duckdb
 import pytest
 
 from riskframe import catalog
-from riskframe.operators import curate, history, insights, kpis, measure_views, model, quality, reports
+from riskframe.operators import (
+    curate, history, insights, kpis, measure_views, model, quality, reports, workload)
 from riskframe.plans import merge, publish
-from riskframe.streaming import refresh
+from riskframe.streaming import controls, refresh
 
 PAIRS = {
     "kpi_sla_breach_rate": kpis.SLA_BREACH_RATE_SQL,
@@ -49,6 +50,8 @@ PAIRS = {
     "status_transitions": history.STATUS_TRANSITIONS_SQL,
     "month_end_backlog": history.MONTH_END_BACKLOG_SQL,
     "restated_months": history.RESTATED_MONTHS_SQL,
+    "refresh_control_measures": controls.CONTROL_MEASURES_SQL,
+    "run_failure_causes": workload.RUN_FAILURE_CAUSES_SQL,
 }
 TABLES = ("incidents", "incident_exports", "compliance_checks", "pipeline_runs", "policy_weights")
 

@@ -53,8 +53,8 @@ def test_executive_page_stores_trend_and_ranking(spark, raw_incidents, raw_check
                         ("pipeline_runs", raw_runs([run("r1")]))):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     assert catalog.page_executive_summary(spark, str(tmp_path)).count() == 15
-    root = catalog.job_paths(spark, "executive_page", str(tmp_path)).root
-    ranking = spark.read.parquet(f"{root}/department_ranking")
+    store = catalog.job_paths(spark, "executive_page", str(tmp_path)).store(spark)
+    ranking = store.read("department_ranking")
     assert {r.department: r["rank"] for r in ranking.collect()} == {"HR": 1, "Legal": 1, "Risk": 3}
-    trend = spark.read.parquet(f"{root}/kpi_monthly_trend")
+    trend = store.read("kpi_monthly_trend")
     assert trend.collect() == catalog.kpi_monthly_trend(spark, str(tmp_path)).collect()
