@@ -10,6 +10,7 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,10 @@ UNIT = 16
 REMEMBERED_WORDS = 400_000
 # Characters of the texts whose new words are tokenised together.
 GROUP_CHARACTERS = 1 << 20
+# Lines of lower-case Latin letters with punctuation behind: (line, letters, punctuation).
+LATIN_WORDS = re.compile("^(([{}]+)([{}]*))$".format(
+    "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.islower()),
+    re.escape(string.punctuation)), re.MULTILINE)
 
 
 class WordTokenizer:
@@ -68,19 +73,14 @@ class WordTokenizer:
                 for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        known, latin = self.known, {}
-        for word in new:
-            stem = word.rstrip(string.punctuation)
-            if stem.isalpha() and stem.islower() and max(stem) < "\u0250":
-                latin[word] = stem
-        tails = {word[len(stem):] for word, stem in latin.items()}
-        other = list(new.difference(latin).union(tails).difference(known))
+        """Add the ids of new words: Latin stems in long rows, the punctuation behind them apart."""
+        known, latin = self.known, LATIN_WORDS.findall("\n".join(new))
+        tails = {tail for _, _, tail in latin}
+        other = list(new.difference([word for word, _, _ in latin]).union(tails).difference(known))
         known.update(zip(other, self._encode(other), strict=True))
-        stems = list(set(latin.values()).difference(known))
+        stems = list({stem for _, stem, _ in latin}.difference(known))
         known.update(zip(stems, self._encode_letters(stems), strict=True))
-        for word, stem in latin.items():
-            if word != stem:
-                known[word] = known[stem] + known[word[len(stem):]]
+        known.update([(word, known[stem] + known[tail]) for word, stem, tail in latin if tail])
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; new words of all of them are tokenised together."""
