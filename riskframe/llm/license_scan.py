@@ -22,17 +22,24 @@ NOTICES = (
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License 2.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files, to deal in the software without "
             "restriction."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty."),
 )
 
 _GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -126,6 +133,21 @@ def word_bigrams(text: Column) -> Column:
     return F.array_distinct(_neighbours(split_words(text), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def version_fits(bigrams: Column, template: Column, license_id: Column) -> Column:
+    """Whether a text that is like a notice also names the version of its licence.
+
+    The text needs a pair of words that the notice has and that holds the
+    version's first number, and no other number may follow as its second: the
+    wordings of two versions differ in little else.
+    """
+    version = F.regexp_extract(license_id, r"-(\d+)\.(\d+)$", 1)
+    minor = F.regexp_extract(license_id, r"-(\d+)\.(\d+)$", 2)
+    named = F.filter(template, lambda b: F.array_contains(F.split(b, " "), version))
+    other = F.exists(bigrams, lambda b: b.rlike("^[0-9]+ [0-9]$") & F.startswith(
+        b, F.concat(version, F.lit(" "))) & ~F.endswith(b, F.concat(F.lit(" "), minor)))
+    return (version == "") | (F.size(named) == 0) | (F.arrays_overlap(bigrams, named) & ~other)
+
+
 def may_hold(text: Column, notices: Sequence[tuple[str, str]], ratio: float) -> Column:
     """Whether a text has any of the words and bigrams that every likeness to a notice needs.
 
@@ -171,13 +193,13 @@ def _passages(docs: DataFrame, templates: DataFrame, similarity: float, ratio: f
             b["line"].alias("last")))).alias("at", "pair"))
     pairs = pairs.select("doc_id", "key", "at", "pair.*")
     wanted = templates.select("id", "license", "length", F.size("template").alias("size"),
-                              F.explode("template").alias("bigram"))
+                              "template", F.explode("template").alias("bigram"))
     # Half overlapping blocks, so that every passage lies within one of them.
     block = F.floor(F.col("at") / F.ceil(F.col("length") / ratio))
     hit = F.struct("at", "bigram", "first", "last")
     hits = (pairs.join(F.broadcast(wanted), "bigram")
             .withColumn("block", F.explode(F.array(block, block - 1)))
-            .groupBy("doc_id", "key", "id", "license", "length", "size", "block")
+            .groupBy("doc_id", "key", "id", "license", "length", "size", "template", "block")
             .agg(F.collect_set(hit).alias("hits"), F.collect_set("bigram").alias("held"))
             .where(F.size("held") >= F.col("size") * ratio - 1e-9))
     starts = hits.withColumn("start", F.explode("hits")).withColumn(
@@ -192,6 +214,7 @@ def _passages(docs: DataFrame, templates: DataFrame, similarity: float, ratio: f
     width = F.col("end") - F.col("start.at") + 1 - F.size("inside") + F.col("shared")
     found = found.withColumn("similarity", 2 * F.col("shared") / (width + F.col("size"))).where(
         F.col("similarity") >= similarity)
+    found = found.where(version_fits(F.col("inside.bigram"), F.col("template"), F.col("license")))
     passage = F.struct((-F.col("shared") * F.col("similarity")).alias("rank"), "license",
                        F.col("start.at").alias("at"), "end", "similarity",
                        F.col("start.first").alias("line"), F.array_max("inside.last").alias("last"))
@@ -244,7 +267,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES
     shared = F.size(F.array_intersect("bigrams", "template"))
     likeness = 2 * shared / (F.col("n") + F.size("template"))
     found = lines.join(F.broadcast(templates), "n").withColumn("similarity", likeness).where(
-        F.col("similarity") >= similarity)
+        F.col("similarity") >= similarity).where(
+        version_fits(F.col("bigrams"), F.col("template"), F.col("license")))
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "license", "text"))
     found = found.groupBy("doc_id", "line").agg(best.alias("best")).select(
         "doc_id", "line", F.lit(-1).alias("at"), "best.license",

@@ -10,7 +10,9 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template".split())
+HIDDEN = frozenset("head script style template title".split())
+# All that may stand in the head; anything else starts the body, whose tag may be left out.
+HEAD_ONLY = frozenset("base head html link meta noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end when the next one of the set begins.
@@ -53,7 +55,12 @@ class _Parser(HTMLParser):
     def close_to(self, at: int) -> None:
         del self.stack[at:]
 
+    def end_head(self) -> None:
+        self.stack = [x for x in self.stack if x.tag != "head"]
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_ONLY:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -65,8 +72,6 @@ class _Parser(HTMLParser):
                     break
                 if self.stack[at].tag not in INLINE:
                     break
-        if tag == "body":
-            self.stack = [x for x in self.stack if x.tag != "head"]
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             self.stack.append(_Open(tag, tuple(re.findall("[a-z]+", names.lower()))))
@@ -83,6 +88,8 @@ class _Parser(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.stack and self.stack[-1].tag == "head" and not data.isspace():
+            self.end_head()
         if any(x.tag in HIDDEN for x in self.stack):
             return
         if not self.path and not data.isspace():

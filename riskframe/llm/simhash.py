@@ -3,9 +3,9 @@
 Candidates come from the pigeonring principle.  Cut the 64 bits into a ring of
 eight segments: if two fingerprints differ in at most ``max_bits`` bits, some
 segment starts a chain of which the first n segments together differ in at
-most n * max_bits / 8 bits, for every n.  A chain that passes leaves half of
-the segments equal at ``max_bits`` of four, so a join on four segments finds
-every pair; the chain test discards most of the rest before the full count.
+most n * max_bits / 8 bits, for every n.  At least 8 - max_bits segments are equal,
+so a join on that many finds every pair; chains of four segments then discard
+most of the others before the full count.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from riskframe.plans.strategy import materialize
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEGMENTS = 8
+# Segments of a chain: longer ones cost more than the count that they save.
+CHAIN = 4
 BITS_OF_BYTE = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -63,14 +65,17 @@ def chain_passes(differ: np.ndarray, max_bits: int) -> np.ndarray:
     passes = np.zeros(len(ring), bool)
     for start in range(SEGMENTS):
         chain = np.ones(len(ring), bool)
-        for n in range(1, SEGMENTS + 1):
+        for n in range(1, CHAIN + 1):
             chain &= (sums[:, start + n] - sums[:, start]) * SEGMENTS <= n * max_bits
         passes |= chain
     return passes
 
 
-def near(prints: np.ndarray, to: np.uint64, max_bits: int) -> np.ndarray:
-    """Which fingerprints differ from one in at most ``max_bits`` bits: chain test, then the count."""
+def near(prints: np.ndarray, to: np.uint64 | np.ndarray, max_bits: int) -> np.ndarray:
+    """Which fingerprints differ from one, or from theirs, in at most ``max_bits`` bits.
+
+    Only those that pass the chain test are counted.
+    """
     differ = prints ^ to
     hit = np.zeros(len(prints), bool)
     maybe = np.flatnonzero(chain_passes(differ, max_bits))
@@ -107,8 +112,7 @@ def _bucket_links(max_bits: int):
             starts, ends = np.r_[0, cuts], np.r_[cuts, len(keys)]
             two = starts[ends - starts == 2]
             a, b = prints[two], prints[two + 1]
-            ok = BITS_OF_BYTE[(a ^ b).view(np.uint8).reshape(-1, SEGMENTS)].sum(1) <= max_bits
-            ok[ok] = chain_passes((a ^ b)[ok], max_bits)
+            ok = near(a, b, max_bits)
             pairs = [np.stack([a[ok], b[ok]], 1)]
             for s, e in zip(starts[ends - starts > 2], ends[ends - starts > 2], strict=True):
                 pairs.append(np.array(spanning_links(prints[s:e], max_bits),

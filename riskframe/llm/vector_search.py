@@ -160,7 +160,9 @@ def _search(k: int, beam: int, longest: float):
                                                     nodes, strict=True):
                         found = found[found >= 0]
                         scores = (vectors[found] * vector).sum(1)
-                        best = np.argsort(-scores, kind="stable")[:k + 1]
+                        # The last place may be shared; its smallest ids are found below.
+                        last = np.partition(-scores, min(k, len(scores) - 1))[min(k, len(scores) - 1)]
+                        best = np.flatnonzero(-scores <= last)
                         near = [ids[ends[i - 1] if i else 0:ends[i]] for i in found[best]]
                         scores = np.repeat(scores[best], [len(x) for x in near])
                         near = np.concatenate(near)
@@ -198,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS,
     longest = longest or 1.0
     index = materialize(
         nodes.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
-        .repartition(shards, "shard").groupBy("shard").applyInPandas(
+        .repartitionById(shards, F.col("shard")).groupBy("shard").applyInPandas(
             _index(longest), "shard int, start int, n int, vectors binary, rest binary, "
                              "graph binary, ends binary, ids binary"))
     queries = rows.where(is_query)
@@ -209,7 +211,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS,
                   _pack, "block int, query_ids binary, queries binary"))
     pairs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(
         packed, "block")
-    found = pairs.repartition(shards * blocks, "shard", "block").mapInArrow(
+    found = pairs.repartitionById(
+        shards * blocks, F.col("shard") * blocks + F.col("block")).mapInArrow(
         _search(k, beam, longest), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -74,6 +74,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(root)) < len(texts)
 
 
+def test_chains_discard_candidates_and_lose_no_near_pair():
+    rng = np.random.default_rng(6)
+    # Pairs with four equal segments, as the join finds them, and pairs that differ in a few bits.
+    equal = rng.permuted(np.tile([0, 1], (20_000, 4)), axis=1).repeat(8, 1)
+    joined, close = equal & rng.integers(0, 2, equal.shape), rng.random((5000, 64)) < 0.04
+    flips = np.concatenate([joined, close]).astype(np.uint8)
+    near = flips.sum(1) <= 4
+    passed = simhash.chain_passes(np.packbits(flips, 1).view(np.uint64)[:, 0], 4)
+    assert passed[near].all()
+    assert near.sum() < passed.sum() < len(close) + 0.3 * len(joined)
+
+
 def test_bucket_links_connect_a_dense_group():
     rng = np.random.default_rng(5)
     flips = np.uint64(1) << rng.integers(0, 20, (500, 3), dtype=np.uint64)

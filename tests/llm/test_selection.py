@@ -44,6 +44,17 @@ def test_license_notices(spark):
         (1, 1, "MIT"), (5, 0, "GPL-2.0")}
 
 
+def test_licenses_of_other_versions_are_not_named(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    lines = [gnu.format("Lesser ", "2.1"), gnu.format("Lesser ", "3"), gnu.format("Lesser ", "3.0"), gnu.format("", 1),
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+             "Licensed under the Apache License, Version 1.1.", "Licensed under CC BY 3.0.",
+             "Licensed under CC BY-NC-SA 4.0."]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id int, text string")
+    found = {r.doc_id: r.license for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {0: "LGPL-2.1", 1: "LGPL-3.0", 2: "LGPL-3.0", 7: "CC-BY-NC-SA-4.0"}
+
+
 def test_license_texts_over_lines(spark):
     texts = {name: text for name, text in license_scan.TEXTS}
     rows = [(name, "Copyright 2020 Some Body\n\n" + "\n".join(textwrap.wrap(text, 72)))
@@ -89,6 +100,28 @@ def test_hidden_and_broken_markup():
     assert [b.text for b in read_blocks("<p>a<br>b<p>c&nbsp;d<style>x")] == ["a b", "c d"]
 
 
+def test_tags_of_head_and_body_may_be_left_out():
+    whole = [b.text for b in read_blocks(PAGE)]
+    for tags in (["</head>"], ["</head>", "<body>"], ["<head>", "</head>", "<body>"], ["<html>", "</head>", "<body>"]):
+        page = PAGE
+        for tag in tags:
+            page = page.replace(tag, "")
+        assert [b.text for b in read_blocks(page)] == whole
+    assert [b.text for b in read_blocks("<head><title>T</title>Plain text")] == ["Plain text"]
+
+
+def test_shared_places_go_to_the_smallest_ids(spark):
+    signs = np.random.default_rng(8).choice([-1.0, 1.0], (120, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(signs)],
+                                  "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    for query, near in got.items():
+        order = np.lexsort((np.arange(120), -(signs @ signs[query])))
+        assert [near[i] for i in range(1, 21)] == [i for i in order if i != query][:20]
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
