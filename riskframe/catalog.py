@@ -13,14 +13,17 @@ under :func:`riskframe.session.work_root`.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.expressions import timestamp_ntz
 from riskframe.operators import (
-    curate, exports, history, insights, kpis, measure_views, model, quality, reports, workload)
-from riskframe.plans import clean, dashboard, etl, merge, publish
+    curate, exports, history, insights, kpis, measure_views, model, outlook, profile, quality,
+    reconcile, reports, workload)
+from riskframe.plans import clean, dashboard, etl, incremental, merge, publish, star
 from riskframe.plans import report as report_plan
 from riskframe.session import run_as_of, work_root
 from riskframe.sources import raw, tables
@@ -28,6 +31,10 @@ from riskframe.sources.schemas import SOURCE_BY_NAME
 from riskframe.streaming import controls, refresh
 
 
+# First day of the incidents that the breach forecast scores.
+FORECAST_FROM = dt.date(2024, 10, 1)
+
+
 def curated_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated incidents as plans over the raw export, as of the run's snapshot time."""
     as_of = run_as_of(spark)
@@ -409,6 +416,16 @@ def monthly_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.monthly_risk_trend(curated_incidents(spark, source_dir))
 
 
+def resolution_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of incidents still unresolved after each number of days, open ones counted."""
+    return outlook.resolution_curve(curated_incidents(spark, source_dir), run_as_of(spark))
+
+
+def sla_breach_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of an SLA breach for each incident of the last quarter, from what earlier ones did."""
+    return outlook.sla_breach_forecast(curated_incidents(spark, source_dir), FORECAST_FROM)
+
+
 def sla_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open, unresolved incidents past their SLA deadline, most overdue first."""
     return insights.sla_breach_alerts(curated_incidents(spark, source_dir), run_as_of(spark))
@@ -525,6 +542,30 @@ def clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
         name: raw.read_source(spark, source_dir, name) for name in SOURCE_BY_NAME})
 
 
+def incremental_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all raw files into new curated tables; rows and dates of each table.
+
+    Every call starts its own store.  A daily job keeps one and calls
+    :func:`incremental.load_new_files` on it.
+    """
+    root = job_paths(spark, "incremental_etl", source_dir).root
+    store = tables.TableStore(spark, f"{root}/{uuid.uuid4().hex}")
+    incremental.load_new_files(store, source_dir, run_as_of(spark))
+    return incremental.table_spans(store)
+
+
+def star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the BI model with shared department and month tables; facts linked to each member."""
+    return star.star_schema(job_paths(spark, "star_schema", source_dir).store(spark),
+                            _curated_frames(spark, source_dir))
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, distinct values, range and most frequent value of every raw column."""
+    return profile.profile_tables({
+        name: raw.read_source(spark, source_dir, name) for name in SOURCE_BY_NAME})
+
+
 # The nightly export log --------------------------------------------------------
 
 def incident_exports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -538,6 +579,13 @@ def merge_exports(spark: SparkSession, source_dir: str) -> DataFrame:
                                incident_exports(spark, source_dir))
 
 
+def reconcile_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the rows of the incident file compare with the export log: latest, outdated or missing."""
+    return reconcile.reconcile_exports(job_paths(spark, "reconcile_exports", source_dir).store(spark),
+                                       raw.read_source(spark, source_dir, "incidents"),
+                                       incident_exports(spark, source_dir))
+
+
 def stale_reexports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents exported again with another status, severity or cost: first and last version."""
     return exports.stale_reexports(incident_exports(spark, source_dir))

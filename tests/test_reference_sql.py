@@ -8,8 +8,9 @@ import pytest
 
 from riskframe import catalog
 from riskframe.operators import (
-    curate, history, insights, kpis, measure_views, model, quality, reports, workload)
-from riskframe.plans import merge, publish
+    curate, history, insights, kpis, measure_views, model, outlook, quality, reconcile, reports,
+    workload)
+from riskframe.plans import incremental, merge, publish
 from riskframe.streaming import controls, refresh
 
 PAIRS = {
@@ -51,6 +52,9 @@ PAIRS = {
     "month_end_backlog": history.MONTH_END_BACKLOG_SQL,
     "restated_months": history.RESTATED_MONTHS_SQL,
     "refresh_control_measures": controls.CONTROL_MEASURES_SQL,
+    "incremental_etl": incremental.TABLE_SPANS_SQL,
+    "reconcile_exports": reconcile.RECONCILE_EXPORTS_SQL,
+    "resolution_curve": outlook.RESOLUTION_CURVE_SQL,
     "run_failure_causes": workload.RUN_FAILURE_CAUSES_SQL,
 }
 TABLES = ("incidents", "incident_exports", "compliance_checks", "pipeline_runs", "policy_weights")
