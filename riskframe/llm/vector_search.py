@@ -20,7 +20,7 @@ from riskframe.plans.strategy import materialize
 
 NEIGHBOURS = 20
 # Vectors of a shard and queries of a block, on average.
-SHARD_ROWS = 8192
+SHARD_ROWS = 32_768
 BLOCK_ROWS = 4096
 DEGREE = 32
 BUILD_BEAM = 64
