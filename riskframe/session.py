@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "riskframe",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
+        # Checkpoints go once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -54,12 +56,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for staging, curated and report outputs.
 
     ``spark.riskframe.root`` wins; otherwise a subfolder of the cluster's
-    ``spark.checkpoint.dir``, which names storage every executor can reach,
-    and failing that of the session's table warehouse.
+    ``spark.checkpoint.dir``, which names storage every executor can reach.
+    A local session without either uses its table warehouse; a cluster needs one.
     """
     root = spark.conf.get(ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {ROOT_CONF} or spark.checkpoint.dir to a shared folder")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/riskframe"
