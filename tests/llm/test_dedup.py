@@ -29,7 +29,9 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, "en", 5) for i, t in enumerate(texts)], DOCS)
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("cells", [None, 64])
+def test_passages_match_brute_force(spark, cells):
+    """Also with a sketch so small that every window seems repeated."""
     texts = _texts(1)
     words = [(t or "").encode().split() for t in texts]
     first, expected = {}, {}
@@ -43,11 +45,32 @@ def test_passages_match_brute_force(spark):
                 gone.update(range(i, i + 50))
         kept = b" ".join(w for i, w in enumerate(ws) if i not in gone).decode()
         expected[doc] = (len(ws), len(gone), kept)
-    got = substring_dedup.remove_repeated_passages(_docs(spark, texts), cells=1 << 22)
+    got = substring_dedup.remove_repeated_passages(_docs(spark, texts), cells=cells)
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got.collect()} == expected
     assert any(n for _, n, _ in expected.values())
 
 
+def test_sketch_of_many_blocks_loses_no_repeated_passage(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=200)) for _ in range(60)]
+    docs = _docs(spark, texts + texts[:20]).select("doc_id", "text")
+    found = {r.doc_id: len(r["keys"]) for r in substring_dedup.repeated_representatives(
+        docs, 50, 40 * substring_dedup.BLOCK_CELLS).collect()}
+    assert set(range(20)) | set(range(60, 80)) <= set(found)
+    assert len(found) < 45
+
+
+def test_passages_of_rows_with_the_same_or_no_id(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame(
+        [(1, passage), (2, "start " + passage), (2, "short"), (2, passage + " end"), (None, passage)],
+        "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.n_removed, r.text)
+                 for r in substring_dedup.remove_repeated_passages(docs).collect())
+    assert got == [("1", 0, passage), ("2", 0, "short"), ("2", 60, "end"), ("2", 60, "start"),
+                   ("None", 0, passage)]
+
+
 def test_repeated_lines_match_brute_force(spark):
     texts = [None, "", "a\nb\nc", "x\na \nb\n\nc\ny", "a\nb", "d\nd\nd\nd\nd", "a\nb\nc", "q\nr\ns\nt"]
     got = line_dedup.remove_repeated_lines(_docs(spark, texts))
@@ -57,6 +80,35 @@ def test_repeated_lines_match_brute_force(spark):
         5: ("d", 4), 6: ("", 3), 7: ("q\nr\ns\nt", 0)}
 
 
+def test_repeated_lines_of_random_texts_match_plain_search(spark):
+    rng = random.Random(8)
+    texts = ["\n".join(rng.choices(["a", "b", " a", "c ", "", "d"], k=rng.randint(0, 14)))
+             for _ in range(50)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        lines = [x.strip(" ") for x in text.split("\n") if x.strip(" ")]
+        gone = set()
+        for i in range(len(lines) - 2):
+            run = tuple(lines[i:i + 3])
+            if run in seen:
+                gone.update(range(i, i + 3))
+            seen.add(run)
+        expected[doc] = [x for i, x in enumerate(lines) if i not in gone]
+    got = line_dedup.remove_repeated_lines(_docs(spark, texts))
+    assert {r.doc_id: [x.strip(" ") for x in r.text.split("\n") if x.strip(" ")]
+            for r in got.collect()} == expected
+
+
+def test_repeated_lines_of_rows_with_the_same_or_no_id(spark):
+    docs = spark.createDataFrame(
+        [(1, "a\nb\nc"), (2, "x\ny\nz\na\nb\nc"), (2, "short"), (None, "a\nb\nc")],
+        "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.n_removed, r.text)
+                 for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert got == [("1", 0, "a\nb\nc"), ("2", 0, "short"), ("2", 3, "x\ny\nz"),
+                   ("None", 0, "a\nb\nc")]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = _texts(3)
     texts += [t + " end" for t in texts if t and len(t) > 400]
