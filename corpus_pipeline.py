@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from riskframe.llm import decontaminate, line_dedup, packing, quality, queries, simhash
 from riskframe.session import work_root
 
+# Words of the shortest benchmark item whose documents go; common phrases are no leak.
+MIN_ITEM_WORDS = 5
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that do not resemble those labelled good."""
@@ -33,8 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    """Drop documents that hold a benchmark item of at least ``MIN_ITEM_WORDS`` words."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet").where(
+        F.regexp_count("text", F.lit(r"\S+")) >= MIN_ITEM_WORDS)
     leaks = decontaminate.find_leaks(docs, benchmark).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
