@@ -27,6 +27,19 @@ def test_quality_keeps_good_and_drops_junk(spark):
     assert quality.resample(docs.limit(0), labels).count() == 0
 
 
+def test_quality_of_documents_that_the_model_was_not_fitted_on(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet")
+                    for name in ("documents", "labels"))
+    fitted = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
+    ratios = spark.sparkContext.broadcast(quality.log_ratios(docs, labels.where(fitted)))
+    weight = quality.log_weight(F.col("text"), quality.language(docs), ratios)
+    kept = {r.quality: r.share for r in (
+        docs.join(labels.where(~fitted).select("doc_id", "quality"), "doc_id")
+        .select("quality", (weight > quality.LENIENCE).cast("int").alias("kept"))
+        .groupBy("quality").agg(F.avg("kept").alias("share")).collect())}
+    assert kept[1] > 0.9 and kept[0] < 0.1
+
+
 def test_cutoff_is_exact(spark):
     keys = spark.range(30_000).select(F.col("id").alias("doc_id"),
                                       F.pmod(F.hash("id"), F.lit(977)).cast("double").alias("key"))
