@@ -12,8 +12,11 @@ from riskframe.functions.expressions import WHITE_SPACE, nan_to_null
 
 
 def column_values(df: DataFrame) -> DataFrame:
-    """(column_name, kind, value, n): each distinct value of each column, as text, with its rows."""
-    cells = []
+    """(column_name, kind, value, n): each distinct value of each column, as text, with its rows.
+
+    Every column also has a null value with no rows, so that empty tables have columns too.
+    """
+    cells, columns = [], []
     for field in df.schema.fields:
         value, kind = F.col(field.name), "number"
         if isinstance(field.dataType, StringType):
@@ -25,8 +28,10 @@ def column_values(df: DataFrame) -> DataFrame:
             value = nan_to_null(value) + F.lit(0.0)
         cells.append(F.struct(F.lit(field.name).alias("column_name"), F.lit(kind).alias("kind"),
                               value.cast("string").alias("value")))
-    return df.select(F.inline(F.array(*cells))).groupBy("column_name", "kind", "value").agg(
+        columns.append((field.name, kind, None, 0))
+    counted = df.select(F.inline(F.array(*cells))).groupBy("column_name", "kind", "value").agg(
         F.count("*").alias("n"))
+    return counted.union(df.sparkSession.createDataFrame(columns, counted.schema))
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The profile of every column of several tables; a table without rows has none."""
+    """The profile of every column of several tables."""
     result = None
     for name, df in tables.items():
         part = profile(df).select(F.lit(name).alias("table_name"), "*")

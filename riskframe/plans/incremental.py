@@ -8,6 +8,7 @@ loads its files.
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ EVENT_DATES = {"incidents": "created_date", "compliance_checks": "check_date",
 def offered_files(spark: SparkSession, source_dir: str, source: str) -> list[str]:
     """Parquet files of an export in ``source_dir``: single files, or folders of part files."""
     try:
-        return spark.read.parquet(f"{source_dir}/{source}*.parquet").inputFiles()
+        files = spark.read.parquet(f"{source_dir}/{source}*.parquet").inputFiles()
+        return [unquote(file) for file in files]
     except Exception as exc:
         if not path_missing(exc):
             raise

@@ -35,6 +35,12 @@ def test_profile_equals_a_plain_count(spark, data_dir, name):
             assert r.top_value is r.top_count is r.blank_count is r.min_text is None
 
 
+def test_profile_of_a_table_without_rows(raw_runs):
+    out = {r.column_name: tuple(r)[1:] for r in profile.profile(raw_runs([])).collect()}
+    assert len(out) == 7 and out["status"] == (0, 0, 0, 0, *[None] * 6)
+    assert out["records_processed"] == (0, 0, 0, None, *[None] * 6)
+
+
 def test_open_incidents_count_in_the_resolution_curve(raw_incidents):
     rows = [incident("a", resolved="2024-01-17"), incident("b", resolved="2024-01-20"), incident("c"),
             incident("d", status="Closed"), incident("e", created=None), incident("f", resolved="2024-01-01")]
@@ -96,7 +102,7 @@ def test_each_file_is_loaded_once_whatever_the_runs(spark, data_dir, tmp_path, m
         raw.read_source(spark, source, name).repartition(4).write.parquet(f"{tmp_path}/parts/{name}")
     parts = [(name, f) for name in names for f in sorted((tmp_path / "parts" / name).glob("*.parquet"))]
     for at, (name, file) in enumerate(parts[::-1]):
-        file.rename(incoming / f"{name}-{at}.parquet")
+        file.rename(incoming / f"{name} {at}%.parquet")
         if at == 5:
             with monkeypatch.context() as m, pytest.raises(RuntimeError):
                 m.setattr(tables.TableStore, "commit", lambda *a, **k: (_ for _ in ()).throw(RuntimeError()))
