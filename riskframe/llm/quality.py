@@ -25,6 +25,9 @@ BUCKETS = 1 << 16
 LANGUAGES = 16
 # Labelled documents that the target model is fitted on, at most.
 TARGET_DOCUMENTS = 20_000
+# A language with fewer of them than this has no target model: its documents are neutral, as
+# one long text on one subject would otherwise count against all others.
+MIN_TARGET_DOCUMENTS = 10
 # Occurrences in either model that count as no evidence yet.
 PRIOR = 8.0
 # Documents whose log ratio is above this count as drawn from the target.
@@ -48,11 +51,16 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n-grams of a task's documents by bucket: of all, and of those in the target."""
-    raw, target = (np.zeros(LANGUAGES * 2 * BUCKETS, np.int64) for _ in range(2))
+    """n-grams of a task's documents by bucket: of all, and of those in the target.
+
+    The buckets after those of the last language count the documents of each.
+    """
+    raw, target = (np.zeros(LANGUAGES * 2 * BUCKETS + LANGUAGES, np.int64) for _ in range(2))
     for batch in batches:
         language = batch.column(1).to_numpy()
         wanted = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        raw[-LANGUAGES:] += np.bincount(language, minlength=LANGUAGES)
+        target[-LANGUAGES:] += np.bincount(language[wanted], minlength=LANGUAGES)
         for row, data, offsets in text_blocks(batch.column(0)):
             buckets, rows = gram_buckets(data, offsets)
             buckets += language[row + rows] * 2 * BUCKETS
@@ -84,14 +92,15 @@ def log_ratios(docs: DataFrame, labels: DataFrame, max_target: int = TARGET_DOCU
     marked = docs.select("doc_id", "text", language(docs).alias("language")).join(
         F.broadcast(target), "doc_id", "left").select(
         "text", "language", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = np.zeros((2, LANGUAGES * 2 * BUCKETS))
+    counts = np.zeros((2, LANGUAGES * 2 * BUCKETS + LANGUAGES))
     for row in (marked.mapInArrow(_count, "bucket long, raw long, target long")
                 .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()):
         counts[:, row[0]] = row[1:]
-    raw, wanted = np.maximum(counts - [[1], [0]], 0)
+    raw, wanted = np.maximum(counts[:, :-LANGUAGES] - [[1], [0]], 0)
+    modelled = np.repeat(counts[1, -LANGUAGES:] >= MIN_TARGET_DOCUMENTS, 2)
     ratios = np.zeros(len(raw))
-    for first in range(0, len(raw), BUCKETS):
-        model = slice(first, first + BUCKETS)
+    for number in np.flatnonzero(modelled):
+        model = slice(number * BUCKETS, (number + 1) * BUCKETS)
         if wanted[model].sum():
             expected = raw[model] * (wanted[model].sum() / raw[model].sum())
             ratios[model] = np.log((wanted[model] + PRIOR) / (expected + PRIOR))
@@ -140,7 +149,8 @@ def resample(docs: DataFrame, labels: DataFrame, lenience: float = LENIENCE, see
     document.  As many documents are drawn as have a log ratio above
     ``lenience``.  Noise depends on doc_id and ``seed`` alone, so a rerun draws
     the same.  Texts that are null or without any n-gram have ratio 1 and pass
-    as neutral; without labels every document does.
+    as neutral; so does every document without labels, or in a language with
+    fewer than ``MIN_TARGET_DOCUMENTS`` good ones.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, labels, max_target))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / 2.0**53
@@ -154,4 +164,6 @@ def resample(docs: DataFrame, labels: DataFrame, lenience: float = LENIENCE, see
         return scored.limit(0)
     key, doc_id = cutoff(keys, k)
     drawn = F.col("log_weight") + noise
-    return scored.where((drawn > key) | (drawn == key) & (F.col("doc_id") >= doc_id))
+    # Rows without a doc_id share their noise and come last among equals.
+    last = F.lit(True) if doc_id is None else F.coalesce(F.col("doc_id") >= doc_id, F.lit(False))
+    return scored.where((drawn > key) | (drawn == key) & last)

@@ -40,6 +40,16 @@ def test_quality_of_documents_that_the_model_was_not_fitted_on(spark, data_dir):
     assert kept[1] > 0.9 and kept[0] < 0.1
 
 
+def test_few_labels_in_a_language_count_against_no_text(spark):
+    rng = random.Random(5)
+    words = [f"{a}{b}o" for a in ("bar", "tel", "mun", "sil", "cor") for b in ("an", "er", "id", "ul")]
+    clean = [" ".join(rng.choices(words, k=80)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "es") for i, t in enumerate(["casa verde " * 5000, *clean])],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    assert quality.resample(docs, labels).count() == 41
+
+
 def test_cutoff_is_exact(spark):
     keys = spark.range(30_000).select(F.col("id").alias("doc_id"),
                                       F.pmod(F.hash("id"), F.lit(977)).cast("double").alias("key"))
