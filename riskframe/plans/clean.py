@@ -32,6 +32,10 @@ SPELLINGS: Mapping[str, Mapping[str, Sequence[str]]] = {
 DATES = {"incidents": ("created_date", "sla_deadline"), "compliance_checks": ("check_date",),
          "pipeline_runs": ("run_date",)}
 OPTIONAL_DATES = {"incidents": ("resolved_date",)}
+# Rows that a task compares for copies, up to the number of partitions that Spark's shuffle
+# writes straight to files; past it, each writer would hold its rows in memory.
+ROWS_PER_TASK = 100_000
+MAX_PARTITIONS = 200
 
 BALANCE_SCHEMA = ("table_name string, rows_read bigint, rows_tidied bigint, copies_dropped bigint, "
                   "rows_quarantined bigint, rows_loaded bigint")
@@ -45,11 +49,8 @@ def tidy_text(column: Column, spellings: Sequence[str] = ()) -> Column:
     return F.coalesce(E.lookup(F.lower(trimmed), {s.lower(): s for s in spellings}), trimmed)
 
 
-def distinct_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Tidied rows without exact copies; ``_rows`` were read for each, ``_tidied`` of them changed.
-
-    Copies meet in an aggregate, so thousands of them collapse within each task.
-    """
+def tidied_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The rows with tidy values; ``_changed`` is 1 where that changed their text."""
     tidied, changed = {}, F.lit(False)
     for field in raw.schema.fields:
         column = F.col(field.name)
@@ -62,10 +63,29 @@ def distinct_rows(raw: DataFrame, table: str) -> DataFrame:
             tidied[field.name] = E.nan_to_null(column)
         else:
             tidied[field.name] = column
-    return (raw.select(*(value.alias(name) for name, value in tidied.items()),
-                       changed.cast("bigint").alias("_changed"))
-            .groupBy(*raw.columns).agg(F.count("*").alias("_rows"),
-                                       F.sum("_changed").alias("_tidied")))
+    return raw.select(*(value.alias(name) for name, value in tidied.items()),
+                      changed.cast("bigint").alias("_changed"))
+
+
+def distinct_rows(raw: DataFrame, spec: DeclaredRules) -> DataFrame:
+    """Tidied rows without exact copies; ``_rows`` were read for each, ``_tidied`` of them changed.
+
+    Most rows have no copy, so a task that looked for copies in its part of a file
+    would hold nearly all of it in memory: rows are dealt out to small partitions first.
+    Rows of a key with more rows than such a partition collapse where they are read instead.
+    """
+    tidied = tidied_rows(raw, spec.table)
+    key = F.coalesce(F.col(spec.primary_key), F.lit(""))
+    frequent = tidied.select(key.alias("key")).freqItems(["key"], 1 / MAX_PARTITIONS).first()[0]
+    is_frequent = key.isin(list(frequent or ()))
+    partitions = min(MAX_PARTITIONS, raw.count() // ROWS_PER_TASK + 1)
+    # Grouping rewrites doubles (-0.0 becomes 0.0), so dealing by them would cost a second shuffle.
+    dealt_by = [f.name for f in raw.schema.fields if not isinstance(f.dataType, DoubleType)]
+    parts = (tidied.where(is_frequent), tidied.where(~is_frequent).repartition(partitions, *dealt_by))
+    frequent_rows, other_rows = (
+        part.groupBy(*raw.columns).agg(F.count("*").alias("_rows"), F.sum("_changed").alias("_tidied"))
+        for part in parts)
+    return frequent_rows.union(other_rows)
 
 
 def broken_rules(spec: DeclaredRules) -> Column:
@@ -112,7 +132,7 @@ def clean_load(store: TableStore, raw: Mapping[str, DataFrame],
     add up to the first.
     """
     distinct = run_concurrently({
-        spec.table: partial(lambda name: materialize(distinct_rows(raw[name], name)), spec.table)
+        spec.table: partial(lambda spec: materialize(distinct_rows(raw[spec.table], spec)), spec)
         for spec in declared})
     frames = {}
     for spec in declared:

@@ -8,7 +8,8 @@ import pytest
 
 from builders import check, incident, run
 from riskframe import catalog
-from riskframe.plans.clean import clean_load
+from riskframe.plans.clean import clean_load, distinct_rows
+from riskframe.sources.schemas import DECLARED_RULES
 from riskframe.sources.tables import TableStore
 
 LISTED = {"severity": "Low Medium High Critical".split(),
@@ -91,3 +92,13 @@ def test_each_rule_sets_its_rows_aside(spark, raw_incidents, raw_checks, raw_run
     assert {(*r.broken_rules,) for r in store.read("quarantine/compliance_checks").collect()} == {
         ("range:score",), ("accepted:result",)}
     assert [r.status for r in store.read("clean/pipeline_runs").collect()] == ["Failed"]
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, raw_runs):
+    runs = [run(str(i)) for i in range(1000)] + [run("7 "), run(None), run(None)] + [run("often")] * 500
+    spec = next(s for s in DECLARED_RULES if s.table == "pipeline_runs")
+    found = distinct_rows(raw_runs(runs), spec)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+    assert Counter((r["_rows"], r["_tidied"]) for r in found.collect()) == {
+        (1, 0): 999, (2, 1): 1, (2, 0): 1, (500, 0): 1}
