@@ -12,7 +12,7 @@ join where null ids are spread and AQE splits a skewed id partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,16 +115,27 @@ def count_names(rules: Sequence[Rule]) -> list[str]:
     return [f"_v{i}" for i in range(len(rules))]
 
 
-def run_suite(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def row_rule_counts(rules: Sequence[Rule]) -> list[Column]:
+    """Aggregates that count the violations of each row rule."""
+    return [violations(rule.ok()).cast("bigint").alias(name)
+            for name, rule in zip(count_names(rules), rules, strict=True) if rule.ok]
+
+
+def run_suite(df: DataFrame, rules: Sequence[Rule],
+              counted: Mapping[str, int] | None = None) -> DataFrame:
     """The :func:`check_ledger` of a table.
 
     Row rules are counted in one aggregate over the scan; each uniqueness
     rule counts its repeated keys in its own lean aggregate.  An empty table
-    passes every check.
+    passes every check.  ``counted`` holds the :func:`row_rule_counts` of the
+    table if they are known, so that only its keys are read.
     """
     names = count_names(rules)
-    parts = [df.agg(*[violations(r.ok()).cast("bigint").alias(names[i])
-                      for i, r in enumerate(rules) if r.unique_key is None])]
+    if counted is None:
+        parts = [df.agg(*row_rule_counts(rules))]
+    else:
+        parts = [df.sparkSession.range(1).select(
+            *(F.lit(n).cast("bigint").alias(name) for name, n in counted.items()))]
     for i, rule in enumerate(rules):
         if rule.unique_key is not None:
             parts.append(repeated_rows(df, rule.unique_key)
@@ -147,14 +158,15 @@ def check_ledger(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def validate_incidents(incidents: DataFrame) -> DataFrame:
+def validate_incidents(incidents: DataFrame,
+                       counted: Mapping[str, int] | None = None) -> DataFrame:
     """The eight incident checks over curated incidents."""
-    return run_suite(incidents, INCIDENT_RULES)
+    return run_suite(incidents, INCIDENT_RULES, counted)
 
 
-def validate_compliance(checks: DataFrame) -> DataFrame:
+def validate_compliance(checks: DataFrame, counted: Mapping[str, int] | None = None) -> DataFrame:
     """The four compliance-check checks over curated checks."""
-    return run_suite(checks, CHECK_RULES)
+    return run_suite(checks, CHECK_RULES, counted)
 
 
 def _suite_sql(table: str, rules: Sequence[Rule]) -> str:

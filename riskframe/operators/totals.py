@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import count_where, pct, rnd, rows, violations
+from riskframe.functions.expressions import count_where, pct, rnd, rows
 from riskframe.operators import kpis, quality
 from riskframe.plans.strategy import materialize, stack_rows
 from riskframe.sources.schemas import HIGH_SEVERITIES, POLICY_AREAS, RESOLVED_STATUSES
@@ -23,11 +23,6 @@ INCIDENT_KEYS = ("month", "severity", "department", "incident_type")
 CHECK_KEYS = ("department", "policy_area")
 
 
-def _rule_counts(rules: Sequence[quality.Rule]) -> list[Column]:
-    return [violations(rule.ok()).cast("bigint").alias(name)
-            for name, rule in zip(quality.count_names(rules), rules, strict=True) if rule.ok]
-
-
 def _total(name: str, value: Column) -> Column:
     """A sum of whole numbers; null if no row has a value."""
     return value.cast("bigint").alias(name)
@@ -53,13 +48,13 @@ class SharedTotals:
                 _total("days", F.sum("days_to_resolve")), F.count("days_to_resolve").alias("timed"),
                 F.sum(cost).alias("cost"), F.count(cost).alias("priced"),
                 _total("severities", F.sum("severity_score")), F.count("severity_score").alias("rated"),
-                *_rule_counts(quality.INCIDENT_RULES))),
+                *quality.row_rule_counts(quality.INCIDENT_RULES))),
             materialize(checks.groupBy(*CHECK_KEYS).agg(
                 rows().alias("n"), count_where(F.col("result") == "Pass").alias("passed"),
                 count_where(F.col("result") == "Fail").alias("failed"),
                 _total("findings", F.sum("findings_count")),
                 F.sum(F.col("score").cast(kpis.MONEY)).alias("scores"), F.count("score").alias("scored"),
-                *_rule_counts(quality.CHECK_RULES))),
+                *quality.row_rule_counts(quality.CHECK_RULES))),
             runs.agg(rows().alias("n"), count_where(F.col("success") == 1).alias("succeeded")))
 
 

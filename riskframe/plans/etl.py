@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import timestamp_ntz
@@ -84,10 +85,18 @@ def curated_frame(spark: SparkSession, paths: JobPaths, source: str, as_of: _dt.
 
 
 def curate_all(spark: SparkSession, paths: JobPaths, as_of: _dt.datetime,
-               load_time: _dt.datetime) -> DataFrame:
-    """Write the three curated tables from staging; returns rows written per table."""
-    return write_curated(spark, {src.curated: curated_frame(spark, paths, src.source, as_of,
-                                                            load_time) for src in SOURCES}, paths)
+               load_time: _dt.datetime, checked: Mapping[str, Observation] | None = None
+               ) -> DataFrame:
+    """Write the three curated tables from staging; returns rows written per table.
+
+    The observations in ``checked``, by table, count the rows that break each row
+    rule while the table is written.
+    """
+    frames = {src.curated: curated_frame(spark, paths, src.source, as_of, load_time)
+              for src in SOURCES}
+    for name, broken in (checked or {}).items():
+        frames[name] = frames[name].observe(broken, *quality.row_rule_counts(quality.SUITES[name]))
+    return write_curated(spark, frames, paths)
 
 
 def write_curated(spark: SparkSession, frames: dict[str, DataFrame], paths: JobPaths
@@ -105,12 +114,18 @@ def read_curated(spark: SparkSession, paths: JobPaths) -> dict[str, DataFrame]:
             if curated(src.curated) in stored}
 
 
-def validate_curated(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """Run both suites over the stored curated tables and store the check ledger."""
+def validate_curated(spark: SparkSession, paths: JobPaths,
+                     checked: Mapping[str, Observation] | None = None) -> DataFrame:
+    """Run both suites over the stored curated tables and store the check ledger.
+
+    Tables whose writing was ``checked`` by :func:`curate_all` are only read for repeated ids.
+    """
     frames = read_curated(spark, paths)
-    ledger = (quality.validate_incidents(frames["incidents"])
+    counted = {name: broken.get for name, broken in (checked or {}).items()}
+    ledger = (quality.validate_incidents(frames["incidents"], counted.get("incidents"))
               .select(F.lit("incidents").alias("suite"), "*")
-              .unionByName(quality.validate_compliance(frames["compliance_checks"])
+              .unionByName(quality.validate_compliance(frames["compliance_checks"],
+                                                       counted.get("compliance_checks"))
                            .select(F.lit("compliance_checks").alias("suite"), "*")))
     paths.store(spark).commit({LEDGER: ledger.coalesce(1)})
     return paths.store(spark).read(LEDGER)
@@ -127,8 +142,9 @@ def etl_run(spark: SparkSession, source_dir: str, paths: JobPaths, as_of: _dt.da
     load_time = load_time or as_of
     manifest = ingest_all(spark, source_dir, paths, load_time, fmt).collect()
     processed = sum(r["row_count"] for r in manifest if r["status"] == "loaded")
-    curate_all(spark, paths, as_of, load_time).collect()
-    ledger = validate_curated(spark, paths)
+    checked = {name: Observation() for name in quality.SUITES}
+    curate_all(spark, paths, as_of, load_time, checked).collect()
+    ledger = validate_curated(spark, paths, checked)
     score = quality.quality_overall([ledger.drop("suite")]).first()["overall_score"]
     duration = time.perf_counter() - started
     return spark.createDataFrame([(processed, float(score), float(duration))], ETL_RESULT_SCHEMA)

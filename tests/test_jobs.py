@@ -1,11 +1,13 @@
 import os
+import re
 import shutil
 import tempfile
 
 import pytest
 
+from builders import check, incident
 from riskframe import catalog
-from riskframe.operators import curate, reports
+from riskframe.operators import curate, quality, reports
 from riskframe.plans import etl, publish
 from riskframe.plans import report as report_plan
 from riskframe.session import DEFAULT_AS_OF
@@ -64,6 +66,36 @@ def test_rerun_writes_identical_tables(spark, data_dir, scratch):
     assert ledger.count() == 12
 
 
+def test_validation_reads_only_ids_of_the_tables_just_written(
+        spark, raw_incidents, raw_checks, raw_runs, tmp_path, monkeypatch):
+    source, paths = str(tmp_path / "source"), etl.JobPaths(str(tmp_path / "job"))
+    incidents = [incident(None), incident("a", severity="high"), incident("b", cost=float("nan")),
+                 incident("b", status=None, department=None), incident(None, created=None)]
+    checks = [check("a", score=None), check("a", result="pass"), check(None, score=101.0)]
+    for name, df in {"incidents": raw_incidents(incidents), "compliance_checks": raw_checks(checks),
+                     "pipeline_runs": raw_runs([])}.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    plans, run_suite = [], quality.run_suite
+
+    def seen(*args):
+        ledger = run_suite(*args)
+        plans.append(ledger._jdf.queryExecution().executedPlan().toString())
+        return ledger
+
+    monkeypatch.setattr(quality, "run_suite", seen)
+    etl.etl_run(spark, source, paths, DEFAULT_AS_OF)
+    monkeypatch.undo()
+    assert [re.findall(r"ReadSchema: struct<(.*?)>", plan) for plan in plans] == [
+        ["incident_id:string"], ["check_id:string"]]
+    curated = etl.read_curated(spark, paths)
+    ledger = paths.store(spark).read(etl.LEDGER)
+    for suite, validate in (("incidents", quality.validate_incidents),
+                            ("compliance_checks", quality.validate_compliance)):
+        stored = ledger.where(f"suite = '{suite}'").drop("suite")
+        assert _sorted(stored) == _sorted(validate(curated[suite]))
+        assert stored.where("status = 'FAIL'").count() > 3
+
+
 def test_report_bundle_reads_back_and_never_overwrites(spark, data_dir, scratch):
     import datetime as dt
     paths = etl.JobPaths(tempfile.mkdtemp(prefix="job-", dir=scratch))
