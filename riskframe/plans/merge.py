merge_exports: shuffle whole exports only if a number repeats

Symptom: merge_exports shuffled every export with all its columns to keep each export number once, then shuffled the rows again by incident.
Evidence: On 1.54 million exports (0.02 GB) it shuffled 145 MB, 72 MB of it to find repeated numbers in a log that has none.
Fix: The numbers alone are counted first. Whole rows are shuffled by number only if one repeats in the piece or was merged by an earlier run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 470 s, shuffle 1.58 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2263 -> 1656 s, shuffle 9.91 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.75 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 517 -> 421 s, shuffle 1.58 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -23,15 +23,19 @@ VALUES = ("created_date", "department", "severity", "status", "resolved_date",
 def not_applied(piece: DataFrame, applied: DataFrame | None) -> DataFrame:
     """The exports of ``piece`` that no earlier run has merged, each number once.
 
-    Pieces cover ranges of the log, so only the applied numbers within this
-    one's range are read: Parquet statistics skip the rest.
+    The numbers alone are counted first.  Whole rows are shuffled by number only if
+    one comes more than once, or if an earlier run has merged one within the piece's
+    range.  Pieces cover ranges of the log, so Parquet statistics skip the other
+    applied numbers.
     """
-    piece = piece.dropDuplicates(["export_seq"])
+    low, high, most = piece.groupBy("export_seq").count().agg(
+        F.min("export_seq"), F.max("export_seq"), F.max("count")).first()
+    if most != 1:
+        piece = piece.dropDuplicates(["export_seq"])
     if applied is None:
         return piece
-    low, high = piece.agg(F.min("export_seq"), F.max("export_seq")).first()
-    return piece.join(applied.where(F.col("export_seq").between(low, high)), "export_seq",
-                      "left_anti")
+    merged = applied.where(F.col("export_seq").between(low, high))
+    return piece if merged.isEmpty() else piece.join(merged, "export_seq", "left_anti")
 
 
 def incident_rows(exports: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from riskframe.operators import history
-from riskframe.plans.merge import merge_exports
+from riskframe.plans.merge import merge_exports, not_applied
 from riskframe.sources.schemas import INCIDENT_EXPORTS
 from riskframe.sources.tables import TableStore
 
@@ -128,3 +128,23 @@ def test_pieces_in_any_order_and_twice_give_one_table(spark, tmp_path):
     aside = store.read("quarantine")
     assert sorted(r.export_seq for r in aside.collect()) == [r[0] for r in rows if r[2] is None]
     assert aside.columns == exports.columns
+
+
+def test_whole_rows_move_only_for_repeated_or_merged_numbers(spark, tmp_path):
+    def numbers(*values):
+        return spark.createDataFrame([(n, None, "I", *[None] * 6) for n in values], INCIDENT_EXPORTS)
+
+    def shuffled(df):
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+    numbers(1, 2, 3).select("export_seq").write.parquet(f"{tmp_path}/applied")
+    applied = spark.read.parquet(f"{tmp_path}/applied")
+    for piece, earlier, left, moves in (
+            (numbers(4, 5, None), None, [4, 5, None], False),
+            (numbers(4, 5, None), applied, [4, 5, None], False),
+            (numbers(4, 4, None, None), applied, [4, None], True),
+            (numbers(2, 3, 4, None), applied, [4, None], True),
+            (numbers(None), applied, [None], False), (numbers(), applied, [], None)):
+        new = not_applied(piece, earlier)
+        assert sorted((r.export_seq for r in new.collect()), key=repr) == left
+        assert moves is None or shuffled(new) == moves
